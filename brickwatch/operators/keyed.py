@@ -1,0 +1,56 @@
+"""Unions, joins and deduplication that stay balanced when one key holds much of a table."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from brickwatch.functions.headers import column
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, matched by column name. Columns that a part lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """Join many ``facts`` per key to the few ``dimension`` rows of that key.
+
+    Dimensions here grow with the data, so there is no broadcast hint: Spark broadcasts one only if
+    its size allows. Otherwise adaptive execution splits a hot key over many tasks, but only if
+    both sides come straight from a shuffle. A dimension that was just aggregated by ``keys``
+    would be joined in place and rule the split out. Joining on the keys' hash as well gives it a
+    shuffle of its own.
+
+    Args:
+        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        match_nulls: Whether null is a key like any other. By default it matches nothing.
+    """
+    key_types = dict(facts.dtypes)
+    twins = {key: F.col(f"_{key}").cast(key_types[key]) for key in keys}
+    conditions = [F.xxhash64(*keys) == F.xxhash64(*twins.values())]
+    conditions += [
+        F.col(key).eqNullSafe(twin) if match_nulls else F.col(key) == twin
+        for key, twin in twins.items()
+    ]
+    renamed = {key: f"_{key}" for key in keys}
+    joined = facts.join(dimension.withColumnsRenamed(renamed), conditions, how)
+    return joined.drop(*renamed.values())
+
+
+def first_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """The row of each ``key`` that sorts first by ``order``, ascending.
+
+    Being an aggregate, this shrinks any number of copies to one row per task before the shuffle.
+    """
+    row = F.struct(*(column(name) for name in df.columns if name != key))
+    firsts = df.groupBy(key).agg(F.min_by(row, F.struct(*order)).alias("_first"))
+    return firsts.select(key, "_first.*")
