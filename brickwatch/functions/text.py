@@ -31,12 +31,13 @@ def blank_to_null(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalize every run of letters: ``o'vel a-b 3rd`` becomes ``O'Vel A-B 3Rd``.
 
-    ``initcap`` starts a word only after a space. Where a run of letters follows anything else,
-    each run borrows a space for the call and gives it back afterwards.
+    ``initcap`` starts a word only after a space, so each run borrows a space for the call and
+    gives it back afterwards. That is slow, and is skipped for text that is right already.
     """
+    has_wrong_case = text.rlike(r"(?:\A|\P{L})\p{Ll}|\p{L}[\p{Lu}\p{Lt}]")
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    general = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(text.rlike(r"[^\p{L} ]\p{L}"), general).otherwise(F.initcap(text))
+    corrected = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(has_wrong_case, corrected).otherwise(text)
 
 
 def label_by_keywords(text: Column, keywords: Mapping[str, Sequence[str]]) -> Column:

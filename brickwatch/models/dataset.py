@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickwatch.operators.features import FEATURES, LABEL
-from brickwatch.operators.keyed import first_per_key
-from brickwatch.operators.quantiles import exact_quantiles, value_counts
+from brickwatch.operators.relational import first_per_key
+from brickwatch.operators.quantiles import quantiles_of_counts, value_counts
 from brickwatch.operators.ranking import with_position
 
 SEED = 42
@@ -89,7 +89,7 @@ def feature_values(
 def training_medians(train: DataFrame, names: Sequence[str] = FEATURES) -> dict[str, float]:
     """The exact median of each feature; 0 for a feature that is always null."""
     counts = value_counts(feature_values(train, names=names), ["feature_name"], "value")
-    medians = exact_quantiles(counts, ["feature_name"], "value", {"median": 0.5})
+    medians = quantiles_of_counts(counts, ["feature_name"], "value", {"median": 0.5})
     return dict.fromkeys(names, 0.0) | dict(medians.collect())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brickwatch.functions.numbers import ratio_or_zero
 from brickwatch.operators.features import LABEL
-from brickwatch.operators.keyed import union_all
+from brickwatch.operators.relational import union_all
 from brickwatch.operators.ranking import with_running_totals
 from brickwatch.runtime import small_table
 

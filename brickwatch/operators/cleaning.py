@@ -16,7 +16,7 @@ from brickwatch.functions.headers import column, distinct_names, normalize_heade
 from brickwatch.functions.housing import MAX_UNIT_PRICE, MIN_UNIT_PRICE, has_plausible_price
 from brickwatch.functions.numbers import parse_amount, parse_count
 from brickwatch.functions.text import blank_to_null, label_by_keywords, strip, title_case
-from brickwatch.operators.keyed import first_per_key
+from brickwatch.operators.relational import compute_once, first_per_key
 from brickwatch.sources import layouts
 from brickwatch.sources.layouts import Layout
 
@@ -50,18 +50,6 @@ def _map_columns(
     return df.withColumns({name: convert(column(name)) for name in names})
 
 
-def _compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly values that a later filter tests.
-
-    Catalyst pushes a filter below a projection by copying the projected expressions into each of
-    its conditions, which would parse one amount several times. It stops at a generator.
-    """
-    row = F.struct(*(value.alias(name) for name, value in values.items()))
-    computed = df.withColumn("_computed", F.explode(F.array(row)))
-    unpacked = {name: F.col("_computed")[name] for name in values}
-    return computed.withColumns(unpacked).drop("_computed")
-
-
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Put column names in snake case. Of names that become equal, the leftmost keeps the name."""
     return df.toDF(*distinct_names(map(normalize_header, df.columns)))
@@ -105,7 +93,7 @@ def parse_dates(
 
 def parse_amounts(df: DataFrame, precisions: Mapping[str, int] = AMOUNT_PRECISIONS) -> DataFrame:
     """Turn rupee amounts and areas into decimals; unreadable values become null."""
-    return _compute_once(
+    return compute_once(
         df, {name: parse_amount(column(name), digits) for name, digits in precisions.items()}
     )
 
@@ -133,7 +121,7 @@ def normalize_status(
 def derive_unit_price(df: DataFrame) -> DataFrame:
     """Set ``price_per_sqft`` to total over area, rounded half to even, whatever was quoted."""
     price = F.bround(F.try_divide("total_price_inr", "area_sqft"), 2)
-    return _compute_once(df, {"price_per_sqft": price.cast("decimal(20,2)")})
+    return compute_once(df, {"price_per_sqft": price.cast("decimal(20,2)")})
 
 
 def sale_defect(low: int = MIN_UNIT_PRICE, high: int = MAX_UNIT_PRICE) -> Column:
@@ -157,8 +145,8 @@ def filter_valid_sales(
 
 def has_id(layout: Layout) -> Column:
     """Whether a conformed record has a usable key."""
-    key = strip(F.col(layout.key))
-    return key.isNotNull() & ~key.isin("", *PLACEHOLDER_IDS.get(layout.dataset, ()))
+    is_void = strip(F.col(layout.key)).isin("", *PLACEHOLDER_IDS.get(layout.dataset, ()))
+    return is_void.eqNullSafe(False)
 
 
 def dedupe_by_key(df: DataFrame, layout: Layout, order: Sequence[str] = LINE_ORDER) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brickwatch.functions.housing import HIGH_RISK_TIERS, builder_key, inventory_band
 from brickwatch.functions.numbers import plain_mean
 from brickwatch.functions.text import label_by_number
-from brickwatch.operators.keyed import lookup, union_all
+from brickwatch.operators.relational import lookup, union_all
 from brickwatch.operators.market import MARKET_CELL
 from brickwatch.operators.ranking import nulls_last, top_ranked
 from brickwatch.operators.staging import BUILDER_IDENTITY

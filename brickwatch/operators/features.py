@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brickwatch.functions.housing import builder_key, delay_days, is_delayed, planned_duration_days
 from brickwatch.functions.numbers import percent, plain_mean, rounded_ratio
-from brickwatch.operators.keyed import lookup
+from brickwatch.operators.relational import lookup
 from brickwatch.operators.market import latest_market_snapshot
 from brickwatch.operators.ranking import with_tiles
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brickwatch.functions.dates import parse_date
 from brickwatch.functions.text import strip
 from brickwatch.operators import cleaning
-from brickwatch.operators.keyed import first_per_key, lookup
+from brickwatch.operators.relational import first_per_key, lookup
 from brickwatch.runtime import checkpoint
 from brickwatch.sources import layouts
 from brickwatch.sources.layouts import Layout

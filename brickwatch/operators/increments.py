@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickwatch.operators import market
-from brickwatch.operators.keyed import lookup
+from brickwatch.operators.relational import lookup
 from brickwatch.operators.market import DEMAND_MEASURES, MARKET_CELL, SUPPLY_MEASURES
 from brickwatch.runtime import checkpoint
 

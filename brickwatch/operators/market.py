@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brickwatch.functions.dates import quarter_start, quarters_through
 from brickwatch.functions.housing import OVERSUPPLY_INVENTORY, inventory_band
 from brickwatch.functions.numbers import CRORE, percent, rounded, rounded_ratio
-from brickwatch.operators.quantiles import exact_quantiles, value_counts
+from brickwatch.operators.quantiles import exact_quantiles
 from brickwatch.operators.ranking import nulls_last
 from brickwatch.operators.staging import stg_projects, stg_transactions
 
@@ -40,7 +40,7 @@ def quarterly_supply(
 def quarterly_sales_counts(staged_sales: DataFrame) -> DataFrame:
     """Units sold per locality and quarter: demand for readers that need no price.
 
-    Unlike :func:`quarterly_demand`, this shuffles one row per task and cell, not one per price.
+    Unlike :func:`quarterly_demand`, this shuffles a count per task and cell, not every price.
     """
     quarter = F.col("registration_quarter").alias("report_quarter")
     return staged_sales.groupBy("locality", quarter).agg(F.count("*").alias("units_sold"))
@@ -49,17 +49,15 @@ def quarterly_sales_counts(staged_sales: DataFrame) -> DataFrame:
 def quarterly_demand(staged_sales: DataFrame) -> DataFrame:
     """Units sold, exact median unit price and total value per locality and quarter."""
     sales = staged_sales.withColumnRenamed("registration_quarter", "report_quarter")
-    value = F.sum("total_price_inr").alias("value")
     cells = exact_quantiles(
-        value_counts(sales, MARKET_CELL, "price_per_sqft", value),
-        MARKET_CELL,
-        "price_per_sqft",
-        {"median": 0.5},
-        F.sum("occurrences").alias("units_sold"),
-        F.zeroifnull(F.sum("value")).cast("decimal(26,2)").alias("total_transaction_value_inr"),
+        sales, MARKET_CELL, "price_per_sqft", {"median": 0.5}, sums={"value": "total_price_inr"}
+    )
+    return cells.select(
+        *MARKET_CELL,
+        F.col("row_count").alias("units_sold"),
+        rounded(F.col("median"), 0).alias("median_price_per_sqft"),
+        F.zeroifnull("value").cast("decimal(26,2)").alias("total_transaction_value_inr"),
     )
-    cells = cells.withColumn("median_price_per_sqft", rounded(F.col("median"), 0))
-    return cells.select(*MARKET_CELL, *DEMAND_MEASURES)
 
 
 def market_panel(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brickwatch.functions.housing import CRITICAL_TIER, HIGH_RISK_TIERS
 from brickwatch.functions.numbers import plain_mean, ratio_or_zero
-from brickwatch.operators.keyed import union_all
+from brickwatch.operators.relational import union_all
 
 Grouping = Sequence[Column | str]
 

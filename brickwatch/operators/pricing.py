@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from brickwatch.functions.dates import quarter_start, quarters_through
 from brickwatch.functions.housing import has_plausible_price
 from brickwatch.functions.numbers import percent, rounded, rounded_ratio
-from brickwatch.operators.keyed import lookup
-from brickwatch.operators.quantiles import exact_quantiles, value_counts
+from brickwatch.operators.relational import lookup
+from brickwatch.operators.quantiles import exact_quantiles
 
 TRAILING_QUARTERS = 4
 MIN_COMPARABLE_SALES = 10
@@ -37,16 +37,15 @@ _LAUNCH_CELL = ("locality", "launch_quarter")
 
 def quarterly_price_stats(staged_sales: DataFrame) -> DataFrame:
     """Count, exact median, mean, lowest and highest unit price per locality and quarter."""
-    sales = F.sum("occurrences")
-    return exact_quantiles(
-        value_counts(staged_sales, _PRICE_CELL, _PRICE),
-        _PRICE_CELL,
-        _PRICE,
-        {"median_price": 0.5},
-        sales.alias("transaction_count"),
-        (F.sum(F.col(_PRICE) * F.col("occurrences")).cast("double") / sales).alias("avg_price"),
-        F.min(_PRICE).alias("min_price"),
-        F.max(_PRICE).alias("max_price"),
+    fractions = {"min_price": 0, "median_price": 0.5, "max_price": 1}
+    cells = exact_quantiles(staged_sales, _PRICE_CELL, _PRICE, fractions, {"price_sum": _PRICE})
+    return cells.select(
+        *_PRICE_CELL,
+        F.col("row_count").alias("transaction_count"),
+        "median_price",
+        (F.col("price_sum").cast("double") / F.col("row_count")).alias("avg_price"),
+        F.col("min_price").cast("decimal(10,2)"),
+        F.col("max_price").cast("decimal(10,2)"),
     )
 
 
@@ -131,17 +130,17 @@ def quarter_spine(sales: DataFrame, as_of: dt.date | None = None) -> DataFrame:
 
 
 def comparable_sales(sales: DataFrame) -> DataFrame:
-    """The dated sales with a plausible unit price, with their ``registration_quarter``."""
+    """The dated sales with a plausible unit price, under their own ``benchmark_quarter``."""
     dated = sales.where(has_plausible_price() & F.col("registration_date").isNotNull())
-    return dated.withColumn("registration_quarter", quarter_start("registration_date"))
+    return dated.withColumn("benchmark_quarter", quarter_start("registration_date"))
 
 
 def spread_over_pools(quarterly: DataFrame, sales: DataFrame, as_of: dt.date | None) -> DataFrame:
-    """Repeat each row for every ``benchmark_quarter`` whose trailing year holds its quarter.
+    """Repeat each row under every ``benchmark_quarter`` whose trailing year holds its own.
 
     This takes the place of a range join with the :func:`quarter_spine` of ``sales``.
     """
-    pools = [F.add_months("registration_quarter", 3 * ahead) for ahead in range(TRAILING_QUARTERS)]
+    pools = [F.add_months("benchmark_quarter", 3 * ahead) for ahead in range(TRAILING_QUARTERS)]
     last_quarter = _spine_bounds(sales, as_of).select("last").scalar()
     spread = quarterly.withColumn("benchmark_quarter", F.explode(F.array(*pools)))
     return spread.where(F.col("benchmark_quarter") <= last_quarter)
@@ -151,22 +150,21 @@ def trailing_price_benchmark(
     sales: DataFrame, as_of: dt.date | None = None, min_sales: int = MIN_COMPARABLE_SALES
 ) -> DataFrame:
     """Exact price statistics of each locality's trailing year, if it has ``min_sales`` sales."""
-    counts = value_counts(comparable_sales(sales), _PRICE_CELL, _PRICE)
     pools = exact_quantiles(
-        spread_over_pools(counts, sales, as_of),
+        comparable_sales(sales),
         BENCHMARK_POOL,
         _PRICE,
         {"p10": 0.1, "median": 0.5, "p90": 0.9},
-        F.sum("occurrences").alias("sales"),
-        F.sum(F.col(_PRICE) * F.col("occurrences")).alias("price_sum"),
+        sums={"price_sum": _PRICE},
+        pool=lambda quarterly: spread_over_pools(quarterly, sales, as_of),
     )
-    return pools.where(F.col("sales") >= min_sales).select(
+    return pools.where(F.col("row_count") >= min_sales).select(
         *BENCHMARK_POOL,
         rounded(F.col("median"), 0).alias("market_median_psf"),
-        rounded_ratio(F.col("price_sum"), F.col("sales"), 0).alias("market_avg_psf"),
+        rounded_ratio(F.col("price_sum"), F.col("row_count"), 0).alias("market_avg_psf"),
         rounded(F.col("p10"), 0).alias("market_p10_psf"),
         rounded(F.col("p90"), 0).alias("market_p90_psf"),
-        F.col("sales").alias("comparable_txn_count"),
+        F.col("row_count").alias("comparable_txn_count"),
     )
 
 

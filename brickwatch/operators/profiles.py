@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brickwatch.functions.housing import HIGH_RISK_TIERS, builder_key
 from brickwatch.functions.numbers import plain_mean
-from brickwatch.operators.keyed import lookup
+from brickwatch.operators.relational import lookup
 from brickwatch.operators.market import latest_market_snapshot
 
 _MARKET_STATE = ("locality", "months_of_inventory", "oversupply_flag")

@@ -1,76 +1,157 @@
 """Data checks. They report what is wrong and remove nothing."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickwatch.operators.keyed import union_all
+from brickwatch.functions.text import label_by_number
+from brickwatch.operators.relational import union_all
 from brickwatch.tables import LOADED_AT
 
+Tables = Mapping[str, DataFrame]
+
+
+class Check(NamedTuple):
+    """A rule for one column: ``not_null``, or ``unique`` or ``accepted_values``, which nulls pass."""
+
+    table_name: str
+    column_name: str
+    check_name: str
+    accepted: Sequence = ()
 
-@dataclass(frozen=True)
-class Checks:
-    """What must hold for one table. Nulls pass ``unique`` and ``accepted_values``."""
 
-    not_null: Sequence[str] = ()
-    unique: Sequence[str] = ()
-    accepted_values: Mapping[str, Sequence] = field(default_factory=dict)
+def _key(table: str, column: str) -> tuple[Check, Check]:
+    return Check(table, column, "not_null"), Check(table, column, "unique")
 
 
 # The 30 checks that guard every build.
-DECLARED_CHECKS = {
-    "registered_projects": Checks(
-        not_null=["project_id", "builder_name", "registration_date"], unique=["project_id"]
-    ),
-    "builder_complaints": Checks(not_null=["complaint_id"], unique=["complaint_id"]),
-    "property_registrations": Checks(not_null=["transaction_id"]),
-    "stg_projects": Checks(
-        not_null=["project_id", "builder_name_raw", "registration_date"], unique=["project_id"]
-    ),
-    "stg_builders": Checks(
-        not_null=["builder_id", "builder_key"], unique=["builder_id", "builder_key"]
-    ),
-    "stg_complaints": Checks(not_null=["complaint_id"], unique=["complaint_id"]),
-    "stg_transactions": Checks(
-        not_null=["transaction_id", "price_per_sqft"], unique=["transaction_id"]
-    ),
-    "mart_builder_scorecard": Checks(
-        not_null=["builder_key"],
-        unique=["builder_key"],
-        accepted_values={"risk_tier": [1, 2, 3, 4]},
-    ),
-    "mart_supply_demand": Checks(not_null=["locality", "report_quarter"]),
-    "mart_price_fairness": Checks(
-        not_null=["project_id", "market_median_per_sqft"], unique=["project_id"]
-    ),
-    "mart_delay_features": Checks(not_null=["project_id"], unique=["project_id"]),
-}
+DECLARED_CHECKS = (
+    *_key("registered_projects", "project_id"),
+    Check("registered_projects", "builder_name", "not_null"),
+    Check("registered_projects", "registration_date", "not_null"),
+    *_key("builder_complaints", "complaint_id"),
+    Check("property_registrations", "transaction_id", "not_null"),
+    *_key("stg_projects", "project_id"),
+    Check("stg_projects", "builder_name_raw", "not_null"),
+    Check("stg_projects", "registration_date", "not_null"),
+    *_key("stg_builders", "builder_id"),
+    *_key("stg_builders", "builder_key"),
+    *_key("stg_complaints", "complaint_id"),
+    *_key("stg_transactions", "transaction_id"),
+    Check("stg_transactions", "price_per_sqft", "not_null"),
+    *_key("mart_builder_scorecard", "builder_key"),
+    Check("mart_builder_scorecard", "risk_tier", "accepted_values", (1, 2, 3, 4)),
+    Check("mart_supply_demand", "locality", "not_null"),
+    Check("mart_supply_demand", "report_quarter", "not_null"),
+    *_key("mart_price_fairness", "project_id"),
+    Check("mart_price_fairness", "market_median_per_sqft", "not_null"),
+    *_key("mart_delay_features", "project_id"),
+)
 
 # The documented values of the register's coded columns.
-DOCUMENTED_VALUES = {
-    "registered_projects": Checks(
-        accepted_values={
-            "project_type": ["residential", "commercial", "mixed"],
-            "project_status": ["completed", "ongoing", "new_launch", "lapsed"],
-        }
-    ),
-    "builder_complaints": Checks(
-        accepted_values={"resolution_status": ["resolved", "pending", "dismissed"]}
-    ),
-}
+PROJECT_TYPES = ("residential", "commercial", "mixed")
+PROJECT_STATUSES = ("completed", "ongoing", "new_launch", "lapsed")
+COMPLAINT_OUTCOMES = ("resolved", "pending", "dismissed")
+
+DOCUMENTED_VALUES = (
+    Check("registered_projects", "project_type", "accepted_values", PROJECT_TYPES),
+    Check("registered_projects", "project_status", "accepted_values", PROJECT_STATUSES),
+    Check("builder_complaints", "resolution_status", "accepted_values", COMPLAINT_OUTCOMES),
+)
+
+
+def _named(df: DataFrame, table: str) -> DataFrame:
+    return df.select(F.lit(table).alias("table_name"), "*")
+
+
+def _may_offend(check: Check) -> Column:
+    value = F.col(check.column_name)
+    match check.check_name:
+        case "not_null":
+            return value.isNull()
+        case "unique":
+            return value.isNotNull()
+        case "accepted_values":
+            return value.isNotNull() & ~value.isin(list(check.accepted))
+    raise ValueError(f"Unknown check {check.check_name!r}")
+
+
+def _violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Each offending ``value`` and its ``occurrences``, by ``check_no`` counted from 1.
+
+    Every table is read once for all its checks, and all checks share one shuffle.
+    """
+    probes: dict[str, list[Column]] = {}
+    for check_no, check in enumerate(checks, start=1):
+        probe = F.struct(
+            F.when(_may_offend(check), check_no).alias("check_no"),
+            F.when(_may_offend(check), F.col(check.column_name).cast("string")).alias("value"),
+        )
+        probes.setdefault(check.table_name, []).append(probe)
+    suspects = union_all(tables[name].select(F.inline(F.array(*p))) for name, p in probes.items())
+    uniques = [no for no, check in enumerate(checks, start=1) if check.check_name == "unique"]
+    return (
+        suspects.where(F.col("check_no").isNotNull())
+        .groupBy("check_no", "value")
+        .agg(F.count("*").alias("occurrences"))
+        .where(~F.col("check_no").isin(uniques) | (F.col("occurrences") > 1))
+    )
 
-Tables = Mapping[str, DataFrame]
+
+def _describe(checks: Sequence[Check], *fields: str) -> list[Column]:
+    """Fields of the check that ``check_no`` stands for."""
+    return [
+        label_by_number(F.col("check_no"), [getattr(check, name) for check in checks]).alias(name)
+        for name in fields
+    ]
+
+
+def _offending_values(tables: Tables, checks: Sequence[Check], kind: str, alias: str) -> DataFrame:
+    chosen = [check for check in checks if check.check_name == kind]
+    return _violations(tables, chosen).select(
+        *_describe(chosen, "table_name", "column_name"), F.col("value").alias(alias), "occurrences"
+    )
 
 
-def _labeled(df: DataFrame, **labels: str) -> DataFrame:
-    return df.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
+def duplicate_keys(tables: Tables, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
+    """The values behind every failed ``unique`` check."""
+    return _offending_values(tables, checks, "unique", "key_value")
+
+
+def unaccepted_values(tables: Tables, checks: Sequence[Check] = DOCUMENTED_VALUES) -> DataFrame:
+    """The values behind every failed ``accepted_values`` check."""
+    return _offending_values(tables, checks, "accepted_values", "bad_value")
+
+
+def quality_report(tables: Tables, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
+    """One row per check. ``failures`` counts null rows, or else distinct offending values."""
+    violations = _violations(tables, checks)
+    weight = F.when(F.col("value").isNull(), F.col("occurrences")).otherwise(1)
+    clean_slate = violations.sparkSession.range(1, len(checks) + 1, numPartitions=1).select(
+        F.col("id").cast("int").alias("check_no"), F.lit(0).alias("failures")
+    )
+    return (
+        union_all([violations.select("check_no", weight.alias("failures")), clean_slate])
+        .groupBy("check_no")
+        .agg(F.sum("failures").alias("failures"))
+        .select(
+            *_describe(checks, "table_name", "column_name", "check_name"),
+            "failures",
+            (F.col("failures") == 0).alias("passed"),
+        )
+    )
+
+
+def check_unique(df: DataFrame, name: str) -> DataFrame:
+    """Each non-null ``value`` of one column that occurs more than once."""
+    return _violations({"": df}, [Check("", name, "unique")]).drop("check_no")
 
 
-def _occurrences(df: DataFrame, name: str, where: Column, alias: str) -> DataFrame:
-    counts = df.where(where).groupBy(name).agg(F.count("*").alias("occurrences"))
-    return counts.select(F.col(name).cast("string").alias(alias), "occurrences")
+def check_accepted_values(df: DataFrame, name: str, values: Sequence) -> DataFrame:
+    """Each non-null ``value`` of one column that is not among ``values``."""
+    return _violations({"": df}, [Check("", name, "accepted_values", values)]).drop("check_no")
 
 
 def check_not_null(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -86,75 +167,15 @@ def check_not_null(df: DataFrame, names: Sequence[str] | None = None) -> DataFra
     return df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def check_unique(df: DataFrame, name: str) -> DataFrame:
-    """Each non-null ``key_value`` of a column that occurs more than once."""
-    counts = _occurrences(df, name, F.col(name).isNotNull(), "key_value")
-    return counts.where(F.col("occurrences") > 1)
-
-
-def check_accepted_values(df: DataFrame, name: str, values: Sequence) -> DataFrame:
-    """Each non-null ``bad_value`` of a column that is not among ``values``."""
-    return _occurrences(df, name, ~F.col(name).isin(list(values)), "bad_value")
-
-
 def null_counts(tables: Tables) -> DataFrame:
     """:func:`check_not_null` for every column of every table."""
-    return union_all(_labeled(check_not_null(df), table_name=name) for name, df in tables.items())
-
-
-def duplicate_keys(tables: Tables, checks: Mapping[str, Checks] = DECLARED_CHECKS) -> DataFrame:
-    """The values behind every failed ``unique`` check."""
-    return union_all(
-        _labeled(check_unique(tables[table], name), table_name=table, column_name=name)
-        for table, declared in checks.items()
-        for name in declared.unique
-    )
-
-
-def unaccepted_values(
-    tables: Tables, checks: Mapping[str, Checks] = DOCUMENTED_VALUES
-) -> DataFrame:
-    """The values behind every failed ``accepted_values`` check."""
-    return union_all(
-        _labeled(
-            check_accepted_values(tables[table], name, values), table_name=table, column_name=name
-        )
-        for table, declared in checks.items()
-        for name, values in declared.accepted_values.items()
-    )
-
-
-def _table_report(df: DataFrame, checks: Checks) -> DataFrame:
-    offenders = [("unique", name, check_unique(df, name)) for name in checks.unique]
-    offenders += [
-        ("accepted_values", name, check_accepted_values(df, name, values))
-        for name, values in checks.accepted_values.items()
-    ]
-    results = [
-        _labeled(values.agg(F.count("*").alias("failures")), column_name=name, check_name=check)
-        for check, name, values in offenders
-    ]
-    if checks.not_null:
-        nulls = check_not_null(df, checks.not_null).withColumnRenamed("null_count", "failures")
-        results.append(_labeled(nulls, check_name="not_null"))
-    return union_all(results).select("column_name", "check_name", "failures")
-
-
-def quality_report(tables: Tables, checks: Mapping[str, Checks] = DECLARED_CHECKS) -> DataFrame:
-    """One row per check. ``failures`` counts null rows, or else distinct offending values."""
-    report = union_all(
-        _labeled(_table_report(tables[table], declared), table_name=table)
-        for table, declared in checks.items()
-    )
-    return report.withColumn("passed", F.col("failures") == 0)
+    return union_all(_named(check_not_null(df), name) for name, df in tables.items())
 
 
 def row_counts(tables: Tables) -> DataFrame:
     """The ``row_count`` of each table."""
-    return union_all(
-        _labeled(df.agg(F.count("*").alias("row_count")), table_name=name)
-        for name, df in tables.items()
-    )
+    count = F.count("*").alias("row_count")
+    return union_all(_named(df.agg(count), name) for name, df in tables.items())
 
 
 def reconcile_sales(sales: DataFrame) -> DataFrame:

@@ -1,53 +1,138 @@
 """Exact, interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in memory and interpolates in floating
-point. Here rows are first counted per group *and value*, which spreads a hot group over all tasks.
-What reaches the per-group sort is one row per distinct value, a number that the value's domain
-bounds however many rows there are, and that sort can spill.
+Spark's ``percentile`` holds a whole group in one task's memory and interpolates in floating point.
+Here groups are counted first. Those proven to be small are sorted as arrays, which is several
+times faster than sorting rows. The others are reduced to one row per distinct value, which spreads
+them over all tasks; the value's domain then bounds what reaches their sort, and that can spill.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickwatch.operators.relational import union_all
+
+# The most values of one group that are gathered into an array: 2 MB.
+MAX_ARRAY_SIZE = 250_000
+
+# With more large groups than this, all groups are treated as large instead of listing them.
+MAX_LISTED_GROUPS = 50_000
+
+Fractions = Mapping[str, float]
+
+
+def _position(size: Column, fraction: float) -> tuple[Column, int]:
+    """Where a quantile lies among ``size`` sorted values, from 0, as ``steps / steps_per_value``."""
+    numerator, steps_per_value = Decimal(str(fraction)).as_integer_ratio()
+    return (size - 1) * numerator, steps_per_value
+
+
+def _interpolate(below: Column, above: Column, size: Column, fraction: float) -> Column:
+    steps, steps_per_value = _position(size, fraction)
+    weight = (steps % steps_per_value).cast("decimal(7,0)") * F.lit(1 / Decimal(steps_per_value))
+    return below + (above - below) * weight
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str, *partials: Column) -> DataFrame:
     """One row per group and ``value``, with its ``occurrences`` and any partial aggregates."""
     return df.groupBy(*keys, value).agg(F.count("*").alias("occurrences"), *partials)
 
 
-def _quantile(value: str, fraction: float) -> Column:
-    """Aggregate: the value at position ``fraction × (n − 1)``, counted from 0."""
-    exact = Decimal(str(fraction))
-    # Positions are compared as whole multiples of 1 / denominator.
-    numerator, denominator = exact.as_integer_ratio()
-    position = (F.col("_size") - 1) * numerator
-    below = F.min(F.when(F.col("_through") * denominator > position, F.col(value)))
-    above = F.min(F.when((F.col("_through") - 1) * denominator >= position, F.col(value)))
-    return below + (above - below) * ((F.max("_size") - 1) * F.lit(exact) % 1)
-
-
-def exact_quantiles(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    *aggregates: Column,
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, fractions: Fractions, *aggregates: Column
 ) -> DataFrame:
-    """One row per group with the named quantiles of ``value``, and any further ``aggregates``.
+    """One row per group with the named quantiles, for groups that are known to be large.
 
     Args:
         counts: :func:`value_counts` of non-null values. A value may take several rows.
-        fractions: Output column to quantile, such as ``{"median": 0.5}``. Quantiles of integers
-            and decimals are exact decimals.
+        fractions: Output column to quantile, such as ``{"median": 0.5}``.
     """
+
+    def quantile(fraction: float) -> Column:
+        steps, steps_per_value = _position(F.col("_size"), fraction)
+        below = F.when(F.col("_through") * steps_per_value > steps, F.col(value))
+        above = F.when((F.col("_through") - 1) * steps_per_value >= steps, F.col(value))
+        return _interpolate(F.min(below), F.min(above), F.max("_size"), fraction)
+
     ascending = Window.partitionBy(*keys).orderBy(value)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = counts.withColumns(
         {"_through": F.sum("occurrences").over(so_far), "_size": F.sum("occurrences").over(whole)}
     )
-    quantiles = [_quantile(value, fraction).alias(name) for name, fraction in fractions.items()]
+    quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
     return ranked.groupBy(*keys).agg(*quantiles, *aggregates)
+
+
+def _quantile_of_array(values: Column, fraction: float, value_type: str) -> Column:
+    size = F.array_size(values).cast("bigint")
+    steps, steps_per_value = _position(size, fraction)
+    below, above = (
+        F.get(values, nearest(steps / steps_per_value).cast("int")).cast(value_type)
+        for nearest in (F.floor, F.ceil)
+    )
+    return _interpolate(below, above, size, fraction)
+
+
+def _split_by_size(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows whose first key has only small groups, and the others; None in place of no rows."""
+    family = F.xxhash64(keys[0])
+    large_groups = rows.groupBy(*keys).count().where(F.col("count") > MAX_ARRAY_SIZE)
+    listed = large_groups.select(family).take(MAX_LISTED_GROUPS + 1)
+    if not listed:
+        return rows, None
+    if len(listed) > MAX_LISTED_GROUPS:
+        return None, rows
+    is_large = family.isin(sorted({group[0] for group in listed}))
+    return rows.where(~is_large), rows.where(is_large)
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Fractions,
+    sums: Mapping[str, str] | None = None,
+    pool: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """One row per group with its ``row_count``, the named quantiles and the named sums.
+
+    Args:
+        value: A non-null number of up to 15 digits. Quantiles of integers and decimals are exact
+            decimals.
+        fractions: Output column to quantile, such as ``{"median": 0.5}``.
+        sums: Output column to the column that it sums.
+        pool: Repeats each row of a partial result under the keys of all groups that it counts in,
+            such as overlapping periods. It must leave the first key as it is.
+    """
+    sums = sums or {}
+    partials = [F.sum(source).alias(name) for name, source in sums.items()]
+    totals = [F.sum("occurrences").alias("occurrences"), *(F.sum(n).alias(n) for n in sums)]
+
+    def by_array(small: DataFrame) -> DataFrame:
+        # These aggregates sort by their keys, and a leading hash settles most comparisons.
+        hashed = [F.xxhash64(*keys).alias("_hash"), *keys]
+        values = F.collect_list(F.col(value).cast("double")).alias("_values")
+        groups = small.groupBy(*hashed).agg(F.count("*").alias("occurrences"), *partials, values)
+        if pool:
+            pooled = F.flatten(F.collect_list("_values")).alias("_values")
+            groups = pool(groups).groupBy(*hashed).agg(*totals, pooled)
+        value_type = dict(rows.dtypes)[value]
+        quantiles = {
+            name: _quantile_of_array(F.col("_values"), fraction, value_type)
+            for name, fraction in fractions.items()
+        }
+        ordered = groups.withColumn("_values", F.sort_array("_values"))
+        return ordered.withColumns(quantiles).drop("_hash", "_values")
+
+    def by_counts(large: DataFrame) -> DataFrame:
+        counts = value_counts(large, keys, value, *partials)
+        return quantiles_of_counts(pool(counts) if pool else counts, keys, value, fractions, *totals)
+
+    parts = zip(_split_by_size(rows, keys), (by_array, by_counts), strict=True)
+    results = union_all(summarize(part) for part, summarize in parts if part is not None)
+    return results.withColumnRenamed("occurrences", "row_count")

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickwatch.operators.keyed import lookup
+from brickwatch.operators.relational import lookup
 from brickwatch.runtime import checkpoint
 
 _SLICE_KEYS = ["_group", "_slice"]

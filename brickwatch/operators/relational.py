@@ -1,6 +1,6 @@
-"""Unions, joins and deduplication that stay balanced when one key holds much of a table."""
+"""General relational steps, written to stay fast and balanced when one key dominates a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly values that a later filter tests.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into each of
+    its conditions, which would parse one text several times. It stops at a generator.
+    """
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    computed = df.withColumn("_computed", F.explode(F.array(row)))
+    unpacked = {name: F.col("_computed")[name] for name in values}
+    return computed.withColumns(unpacked).drop("_computed")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -52,5 +64,6 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> Dat
     Being an aggregate, this shrinks any number of copies to one row per task before the shuffle.
     """
     row = F.struct(*(column(name) for name in df.columns if name != key))
-    firsts = df.groupBy(key).agg(F.min_by(row, F.struct(*order)).alias("_first"))
-    return firsts.select(key, "_first.*")
+    # The aggregate sorts by its keys, and hashes compare faster than ids with a common prefix.
+    copies = df.groupBy(F.xxhash64(key), key)
+    return copies.agg(F.min_by(row, F.struct(*order)).alias("_first")).select(key, "_first.*")

@@ -9,7 +9,7 @@ from brickwatch import tables
 from brickwatch.functions.housing import CRITICAL_TIER
 from brickwatch.operators import dashboard, measures, quality
 from brickwatch.operators.dashboard import Localities
-from brickwatch.operators.keyed import union_all
+from brickwatch.operators.relational import union_all
 from brickwatch.operators.measures import Grouping
 from brickwatch.plans.marts import materialize_marts
 from brickwatch.plans.register import Register

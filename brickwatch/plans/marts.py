@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brickwatch import tables
 from brickwatch.operators import features, quality
-from brickwatch.operators.keyed import union_all
+from brickwatch.operators.relational import union_all
 from brickwatch.plans import ingestion
 from brickwatch.plans.register import Register
 from brickwatch.runtime import run_concurrently

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brickwatch.functions.csv_text import csv_fields, csv_header, csv_records, unquote
 from brickwatch.functions.headers import header_position, normalize_header_value
 from brickwatch.functions.text import label_by_number
+from brickwatch.operators.relational import compute_once
 from brickwatch.sources.layouts import DEEDS, Layout
 
 # The order in which records were delivered.
@@ -55,23 +56,17 @@ def choose_files(files: DataFrame, layout: Layout = DEEDS) -> DataFrame:
 
 def download_records(files: DataFrame, layout: Layout = DEEDS) -> DataFrame:
     """The uncleaned records of ``files`` under the layout's target columns."""
-
-    def target(index: int) -> Column:
-        return unquote(F.try_element_at("fields", F.col("positions")[index]))
-
     records = _with_headers(files, layout).select(
         "file_id",
         "positions",
         F.posexplode(csv_records(F.col("content"))).alias("record_no", "record"),
     )
-    return (
-        records.where(F.col("record_no") > 0)
-        .withColumn("fields", csv_fields(F.col("record")))
-        .select(
-            *DOWNLOAD_ORDER,
-            *(target(index).alias(name) for index, name in enumerate(layout.aliases)),
-        )
-    )
+    split = records.where(F.col("record_no") > 0).withColumn("fields", csv_fields(F.col("record")))
+    targets = {
+        name: unquote(F.try_element_at("fields", F.col("positions")[index]))
+        for index, name in enumerate(layout.aliases)
+    }
+    return compute_once(split, targets).select(*DOWNLOAD_ORDER, *targets)
 
 
 def delivery_problems(files: DataFrame, layout: Layout = DEEDS) -> DataFrame:

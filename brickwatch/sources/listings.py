@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brickwatch.functions.headers import header_position, normalize_header_value
 from brickwatch.functions.html_tables import first_table
-from brickwatch.operators.keyed import lookup
+from brickwatch.operators.relational import lookup
 from brickwatch.runtime import checkpoint
 from brickwatch.sources import layouts
 from brickwatch.sources.layouts import Layout
