@@ -1,9 +1,11 @@
 """Number parsing and exact arithmetic.
 
 Quartiles and flags are derived from rounded figures, so a last-digit error would move a row into
-another category. Everything that is rounded is therefore computed in decimals.
+another category. Everything that is rounded is therefore computed without floating point.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,13 +27,12 @@ def parse_amount(text: Column, precision: int) -> Column:
 
     A final ``L`` means lakh. Other units, words and values that do not fit give null.
     """
-    number = _number_text(F.regexp_replace(text, "[₹,]", ""), suffix="[Ll]?")
+    number = _number_text(F.replace(F.replace(text, F.lit(",")), F.lit("₹")), suffix="[Ll]?")
     # Seven places of a lakh are two places of a rupee, so both branches are rounded only once.
     from_lakh = number.try_cast(f"decimal({precision},7)") * LAKH
     amount_type = f"decimal({precision},2)"
-    return F.when(text.rlike("[Ll]"), from_lakh.try_cast(amount_type)).otherwise(
-        number.try_cast(amount_type)
-    )
+    is_lakh = text.contains("L") | text.contains("l")
+    return F.when(is_lakh, from_lakh.try_cast(amount_type)).otherwise(number.try_cast(amount_type))
 
 
 def parse_count(text: Column, *, allow_commas: bool, truncate: bool) -> Column:
@@ -48,12 +49,16 @@ def rounded(value: Column, places: int) -> Column:
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The exactly rounded quotient of two numbers of up to three places; null on a zero divisor.
+    """The exactly rounded quotient of two integers or decimals; null on a zero divisor.
 
-    Operands of these widths leave the quotient 16 places. Wider ones would leave it as few as 6.
+    One digit more than ``places`` decides the rounding, and integer division yields it at a
+    fraction of the cost of a full decimal quotient.
     """
-    quotient = F.try_divide(numerator.cast("decimal(22,3)"), denominator.cast("decimal(20,3)"))
-    return rounded(quotient, places)
+    scale = 10 ** (places + 1)
+    digits = F.call_function(
+        "div", numerator * F.lit(scale).cast("bigint"), F.when(denominator != 0, denominator)
+    )
+    return rounded(digits * F.lit(1 / Decimal(scale)), places)
 
 
 def percent(part: Column, whole: Column, places: int = 1) -> Column:

@@ -1,37 +1,49 @@
 """A first look at the feature mart, before any model is fitted. Copies of a project all count."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from brickwatch.models.dataset import feature_values
 from brickwatch.models.evaluation import roc_auc
 from brickwatch.operators.features import FEATURES, LABEL
 from brickwatch.operators.quantiles import quantiles_of_counts, value_counts
-from brickwatch.runtime import checkpoint
+from brickwatch.operators.relational import union_all
+from brickwatch.runtime import checkpoint, small_table
 
 # How far a box plot's whiskers may reach beyond the box, in interquartile ranges.
 WHISKER_REACH = 1.5
 
 
-def _label_measures() -> list[Column]:
-    labeled, delayed = F.count(LABEL), F.count_if(F.col(LABEL) == 1)
-    return [
-        labeled.alias("labelled_rows"),
-        (F.count("*") - labeled).alias("active_rows"),
-        delayed.alias("delayed_rows"),
-        F.try_divide(delayed * 100, labeled).alias("delay_rate_pct"),
-    ]
+def _outcome_counts() -> dict[str, Column]:
+    return {
+        "labelled_rows": F.count(LABEL),
+        "active_rows": F.count_if(F.col(LABEL).isNull()),
+        "delayed_rows": F.count_if(F.col(LABEL) == 1),
+    }
+
+
+def _summarize(groups: GroupedData, counts: Mapping[str, Column]) -> DataFrame:
+    totals = groups.agg(*(count.alias(name) for name, count in counts.items()))
+    rate = F.try_divide(F.col("delayed_rows") * 100, "labelled_rows")
+    return totals.withColumn("delay_rate_pct", rate)
 
 
 def label_summary(features: DataFrame) -> DataFrame:
     """The rows with and without an outcome, and the delay rate of those that have one."""
-    return features.agg(*_label_measures())
+    return _summarize(features.groupBy(), _outcome_counts())
 
 
 def delay_rate_by_tier(features: DataFrame) -> DataFrame:
     """:func:`label_summary` per builder risk tier, and under a null tier for the whole mart."""
-    tiered = features.withColumnRenamed("feat_builder_risk_tier", "risk_tier")
-    return tiered.rollup("risk_tier").agg(*_label_measures())
+    counts = _outcome_counts()
+    tiers = _summarize(features.groupBy(F.col("feat_builder_risk_tier").alias("risk_tier")), counts)
+    twice = tiers.withColumn("risk_tier", F.explode(F.array("risk_tier", F.lit(None))))
+    # Unlike a rollup, this keeps the overall row of an empty mart.
+    blank = small_table(features.sparkSession, [(None,)], "risk_tier int")
+    totals = {name: F.zeroifnull(F.sum(name)) for name in counts}
+    return _summarize(union_all([twice, blank]).groupBy("risk_tier"), totals)
 
 
 def feature_box_stats(features: DataFrame, name: str = "feat_builder_avg_delay_days") -> DataFrame:

@@ -90,7 +90,7 @@ def train_logistic(
         standardization=False,
         weightCol="weight",
         maxIter=max_iterations,
-        tol=1e-12,
+        tol=1e-7,
     ).fit(examples)
     coefficients = dict(zip(names, fit.coefficients.toArray().tolist(), strict=True))
     return LogisticModel(fit.intercept, coefficients, medians, scales)

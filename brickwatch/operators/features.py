@@ -3,14 +3,15 @@
 Builder signals are combined per builder first, so that projects are joined to them only once.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickwatch.functions.housing import builder_key, delay_days, is_delayed, planned_duration_days
 from brickwatch.functions.numbers import percent, plain_mean, rounded_ratio
-from brickwatch.operators.relational import lookup
-from brickwatch.operators.market import latest_market_snapshot
 from brickwatch.operators.ranking import with_tiles
+from brickwatch.operators.relational import lookup
 
 LABEL = "is_delayed"
 MODELED_STATUSES = ("ongoing", "completed", "new_launch")
@@ -115,7 +116,7 @@ def _with_market_signals(projects: DataFrame, conditions: DataFrame | None) -> D
 def delay_features(
     staged_projects: DataFrame,
     scorecard: DataFrame,
-    market: DataFrame,
+    market_snapshot: DataFrame,
     approval_date: str | None = None,
 ) -> DataFrame:
     """The feature mart: the label and eleven features of every project that is still valid.
@@ -124,7 +125,7 @@ def delay_features(
     project's own outcome; :func:`point_in_time_features` is the variant for real forecasts.
 
     Args:
-        market: The supply and demand mart.
+        market_snapshot: Each locality's latest row of the supply and demand mart.
         approval_date: A date column of the projects. The approval lag is the days from it to the
             registration. The register has no such date, so by default the lag is 0.
     """
@@ -133,7 +134,7 @@ def delay_features(
     return (
         delay_label(staged_projects.where(_is_modeled()))
         .withColumns({"builder_name": F.col("builder_name_raw"), "approval_lag_days": lag})
-        .transform(_with_market_signals, latest_market_snapshot(market))
+        .transform(_with_market_signals, market_snapshot)
         .transform(_with_builder_signals, builder_history(staged_projects), tiers)
         .select(*_PROJECT_COLUMNS, "expected_completion_date", LABEL, *map(_feature, FEATURES))
     )
@@ -201,18 +202,22 @@ def registration_offset(projects: DataFrame) -> DataFrame:
 
 
 def delay_features_report(
-    projects: DataFrame, complaints: DataFrame, sales: DataFrame | None = None
+    projects: DataFrame,
+    complaints: DataFrame,
+    sales: DataFrame | None = None,
+    complaint_rate: Literal["paired_rate", "true_rate"] = "paired_rate",
 ) -> DataFrame:
     """The label and eleven features straight from the loaded tables, without the marts.
 
     A project gets one row per spelling of its builder's name. The market features are
     placeholders; ``sales`` changes them only for a locality whose sales all lack an id.
+    ``complaint_rate`` chooses between the two rates of :func:`complaint_density`.
     """
     keyed = projects.withColumn("builder_key", builder_key())
     dates = ("registration_date", "expected_completion_date")
     dated = keyed.where(_is_modeled() & F.col(dates[0]).isNotNull() & F.col(dates[1]).isNotNull())
     rates = complaint_density(complaints, projects).select(
-        "builder_key", F.col("paired_rate").alias("complaints_per_100_units")
+        "builder_key", F.col(complaint_rate).alias("complaints_per_100_units")
     )
     tiers = builder_delay_tier(projects).select(
         "builder_key", F.col("delay_tier").alias("risk_tier")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from brickwatch.functions.dates import quarter_start, quarters_through
 from brickwatch.functions.housing import has_plausible_price
 from brickwatch.functions.numbers import percent, rounded, rounded_ratio
-from brickwatch.operators.relational import lookup
 from brickwatch.operators.quantiles import exact_quantiles
+from brickwatch.operators.relational import lookup
 
 TRAILING_QUARTERS = 4
 MIN_COMPARABLE_SALES = 10
@@ -80,6 +80,12 @@ def launch_market_lookup(
     return lookup(launches, market.withColumnRenamed(quarter, "launch_quarter"), _LAUNCH_CELL, how)
 
 
+def priced_projects(staged_projects: DataFrame, staged_sales: DataFrame) -> DataFrame:
+    """The projects of :func:`price_fairness`, for readers that need none of its prices."""
+    markets = staged_sales.select(*_PRICE_CELL).distinct()
+    return launch_market_lookup(staged_projects, markets, "registration_quarter", "left_semi")
+
+
 def price_fairness(
     staged_projects: DataFrame, staged_sales: DataFrame, threshold: int = OVERPRICED_PREMIUM_PCT
 ) -> DataFrame:

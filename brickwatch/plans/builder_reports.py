@@ -46,8 +46,7 @@ def scorecard_per_builder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_builder_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the scorecard's quartiles and risk tiers without sorting the builders."""
-    register = Register(spark, data_dir)
-    measures = builders.scorecard_measures(register.stg_projects, register.stg_complaints)
+    measures = Register(spark, data_dir).scorecard_measures
     return approximate.approx_risk_tiers(
         measures.select(*BUILDER_IDENTITY, "avg_delay_days", "complaints_per_100_units")
     )

@@ -9,8 +9,8 @@ from brickwatch import tables
 from brickwatch.functions.housing import CRITICAL_TIER
 from brickwatch.operators import dashboard, measures, quality
 from brickwatch.operators.dashboard import Localities
-from brickwatch.operators.relational import union_all
 from brickwatch.operators.measures import Grouping
+from brickwatch.operators.relational import union_all
 from brickwatch.plans.marts import materialize_marts
 from brickwatch.plans.register import Register
 from brickwatch.sources.warehouse import Warehouse
@@ -67,7 +67,7 @@ def overview_kpis(
     """Give the overview page's four measures, by default per district."""
     register = Register(spark, data_dir)
     return measures.overview_kpis(
-        register.scorecard, register.market_volumes, register.price_fairness, where, by
+        register.scorecard_measures, register.market_volumes, register.priced_projects, where, by
     )
 
 
@@ -107,17 +107,17 @@ def delay_kpis(
 
 def projects_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the priced projects of each locality, for the overview map."""
-    return dashboard.projects_by_locality(Register(spark, data_dir).price_fairness)
+    return dashboard.projects_by_locality(Register(spark, data_dir).priced_projects)
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number and share of priced projects in each status."""
-    return dashboard.status_distribution(Register(spark, data_dir).price_fairness)
+    return dashboard.status_distribution(Register(spark, data_dir).priced_projects)
 
 
 def registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count project registrations per month and per quarter, each with a trend line."""
-    return dashboard.registration_trend(Register(spark, data_dir).price_fairness)
+    return dashboard.registration_trend(Register(spark, data_dir).priced_projects)
 
 
 def top_delayed_builders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +179,11 @@ def builder_drillthrough(
 ) -> DataFrame:
     """Carry a scorecard filter, by default the worst tier, to the price and feature marts."""
     register = Register(spark, data_dir)
-    marts = {"price": register.price_fairness, "features": register.delay_features}
-    projects = union_all(rows.withColumn("source_mart", F.lit(name)) for name, rows in marts.items())
+    prices, signals = register.derive("price_fairness", "delay_features")
+    projects = union_all(
+        rows.withColumn("source_mart", F.lit(name))
+        for name, rows in {"price": prices, "features": signals}.items()
+    )
     predicate = F.col("risk_tier") == CRITICAL_TIER if where is None else where
     return dashboard.builder_drillthrough(register.scorecard, projects, predicate).select(
         "source_mart",

@@ -1,24 +1,46 @@
-"""Jobs that check the loaded tables, the staging layer and the marts."""
+"""Jobs that check the loaded tables, the staging layer and the marts.
+
+With a ``marts_dir`` they check the marts that are stored there. Without one they derive the marts,
+which shows what a build would yield before anything is replaced.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brickwatch import tables
 from brickwatch.operators import quality
 from brickwatch.plans.register import Register
+from brickwatch.runtime import run_concurrently
+from brickwatch.sources.warehouse import Warehouse
+
+
+def _marts(spark: SparkSession, data_dir: str, marts_dir: str | None) -> dict[str, DataFrame]:
+    if marts_dir is None:
+        return Register(spark, data_dir).marts()
+    return {table.name: Warehouse(spark, marts_dir).read(table) for table in tables.MARTS}
 
 
-def _all_relations(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _all_layers(spark: SparkSession, data_dir: str, marts_dir: str | None) -> dict[str, DataFrame]:
     register = Register(spark, data_dir)
-    return register.loaded() | register.staging() | register.marts()
+    layers = run_concurrently(
+        spark, {"staging": register.staging, "marts": partial(_marts, spark, data_dir, marts_dir)}
+    )
+    return register.loaded() | layers["staging"] | layers["marts"]
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, *, marts_dir: str | None = None
+) -> DataFrame:
     """Run all 30 declared checks, whichever fail, and report the failures of each."""
-    return quality.quality_report(_all_relations(spark, data_dir))
+    return quality.quality_report(_all_layers(spark, data_dir, marts_dir))
 
 
-def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_duplicate_keys(
+    spark: SparkSession, data_dir: str, *, marts_dir: str | None = None
+) -> DataFrame:
     """List the key values that break a declared uniqueness check."""
-    return quality.duplicate_keys(_all_relations(spark, data_dir))
+    return quality.duplicate_keys(_all_layers(spark, data_dir, marts_dir))
 
 
 def check_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +53,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unaccepted_values(Register(spark, data_dir).loaded())
 
 
-def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each mart would have, without storing any."""
-    return quality.row_counts(Register(spark, data_dir).marts())
+def mart_row_counts(
+    spark: SparkSession, data_dir: str, *, marts_dir: str | None = None
+) -> DataFrame:
+    """Count the rows of each mart."""
+    return quality.row_counts(_marts(spark, data_dir, marts_dir))

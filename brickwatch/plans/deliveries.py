@@ -1,6 +1,7 @@
 """Jobs that apply a delivery of filings to stored tables instead of rebuilding them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from brickwatch.operators.staging import stg_transactions
 from brickwatch.plans.register import Register
 from brickwatch.runtime import checkpoint, run_concurrently
 from brickwatch.sources import layouts
-from brickwatch.sources.warehouse import Warehouse, incoming, stored
+from brickwatch.sources.keyed_tables import KeyedTable, incoming, stored
+from brickwatch.sources.warehouse import Warehouse
 
 # The columns of a project that a filing states.
 FILED_COLUMNS = tuple(name for name in layouts.PROJECTS.aliases if name != layouts.PROJECTS.key)
@@ -22,28 +24,27 @@ def _any_differs(names: Sequence[str]) -> Column:
     return F.struct(*map(incoming, names)) != F.struct(*map(stored, names))
 
 
-def merge_project_filings(filings: DataFrame, warehouse: Warehouse) -> None:
+def merge_project_filings(filings: DataFrame, projects: KeyedTable) -> None:
     """Insert the new projects of ``filings`` and update the changed ones, with a new load time."""
     changes = cleaning.clean_projects(filings).select(
         layouts.PROJECTS.key, *FILED_COLUMNS, load_time().alias(tables.LOADED_AT)
     )
-    warehouse.merge(tables.PROJECTS, changes, update_when=_any_differs(FILED_COLUMNS))
+    projects.merge(changes, update_when=_any_differs(FILED_COLUMNS))
 
 
-def add_deed_filings(filings: DataFrame, warehouse: Warehouse) -> None:
+def add_deed_filings(filings: DataFrame, sales: KeyedTable, mart: KeyedTable) -> None:
     """Add the deeds of ``filings`` that have new ids, and bring the stored market mart up to date.
 
     The mart is updated first. A deed counts as new until it is stored, so a run that stops in
     between repeats the same update next time rather than missing it.
     """
-    sales = warehouse.read(tables.SALES)
     deeds = cleaning.clean_transactions(filings).withColumn(tables.LOADED_AT, load_time())
-    new_sales = checkpoint(deeds.join(sales, "transaction_id", "left_anti"))
+    new_sales = sales.new_rows(deeds)
     rows = increments.refreshed_market_rows(
-        warehouse.read(tables.SUPPLY_DEMAND), stg_transactions(sales), stg_transactions(new_sales)
+        mart.read(), stg_transactions(sales.read()), stg_transactions(new_sales)
     )
-    warehouse.merge(tables.SUPPLY_DEMAND, rows, update_when=_any_differs(rows.columns))
-    warehouse.append(tables.SALES, new_sales)
+    mart.merge(rows, update_when=_any_differs(rows.columns))
+    sales.append(new_sales)
 
 
 def upsert_project_filings(
@@ -57,9 +58,10 @@ def upsert_project_filings(
     loaded = source.read(tables.PROJECTS)
     if warehouse.root == source.root:
         loaded = checkpoint(loaded)
-    warehouse.start_with(tables.PROJECTS, loaded)
-    merge_project_filings(source.read(tables.PROJECT_FILINGS), warehouse)
-    merged = warehouse.read(tables.PROJECTS).drop(tables.LOADED_AT)
+    projects = KeyedTable(warehouse, tables.PROJECTS)
+    projects.start_with(lambda: loaded)
+    merge_project_filings(source.read(tables.PROJECT_FILINGS), projects)
+    merged = projects.read().drop(tables.LOADED_AT)
     return increments.describe_changes(loaded, merged, layouts.PROJECTS.key, FILED_COLUMNS)
 
 
@@ -71,10 +73,11 @@ def refresh_market_with_new_deeds(
     A target without them starts from the loaded sales and their mart.
     """
     register, warehouse = Register(spark, data_dir), Warehouse(spark, target)
+    sales, mart = KeyedTable(warehouse, tables.SALES), KeyedTable(warehouse, tables.SUPPLY_DEMAND)
     starts = {
-        "sales": lambda: warehouse.start_with(tables.SALES, register.sales),
-        "mart": lambda: warehouse.start_with(tables.SUPPLY_DEMAND, register.supply_demand),
+        "sales": partial(sales.start_with, lambda: register.sales),
+        "mart": partial(mart.start_with, lambda: register.supply_demand),
     }
     run_concurrently(spark, starts)
-    add_deed_filings(register.source.read(tables.DEED_FILINGS), warehouse)
-    return warehouse.read(tables.SUPPLY_DEMAND)
+    add_deed_filings(register.source.read(tables.DEED_FILINGS), sales, mart)
+    return mart.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brickwatch.operators import approximate, builders, features, market, pricing, profiles
 from brickwatch.plans.register import REPORTING_DATE, Register
+from brickwatch.runtime import run_concurrently
 
 
 def quarterly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +94,8 @@ def report_price_fairness(
 
 def locality_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each locality: its market, its price premiums and its exposure to risky builders."""
-    register = Register(spark, data_dir)
-    return profiles.locality_profiles(
-        register.market_volumes, register.price_fairness, register.model_rows
-    )
+    marts = Register(spark, data_dir).derive("market_volumes", "price_fairness", "model_rows")
+    return profiles.locality_profiles(*marts)
 
 
 def buyer_project_brief(
@@ -104,10 +103,11 @@ def buyer_project_brief(
 ) -> DataFrame:
     """Give a home buyer one line per active project: its builder, its market and its price."""
     register = Register(spark, data_dir)
-    return profiles.buyer_briefs(
-        pricing.price_fairness_report(register.projects, register.sales, as_of),
-        builders.scorecard_per_builder(register.stg_projects, register.stg_complaints),
-        builders.complaint_summary(register.complaints),
-        market.dense_supply_demand(register.stg_projects, register.stg_transactions),
-        as_of,
-    )
+    projects, complaints = register.stg_projects, register.stg_complaints
+    parts = {
+        "launches": lambda: pricing.price_fairness_report(register.projects, register.sales, as_of),
+        "scorecard": lambda: builders.scorecard_per_builder(projects, complaints),
+        "complaint_summary": lambda: builders.complaint_summary(complaints),
+        "calendar": lambda: market.dense_supply_demand(projects, register.stg_transactions),
+    }
+    return profiles.buyer_briefs(**run_concurrently(spark, parts), as_of=as_of)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brickwatch import tables
 from brickwatch.operators import features, quality
+from brickwatch.operators.market import latest_market_snapshot
 from brickwatch.operators.relational import union_all
 from brickwatch.plans import ingestion
 from brickwatch.plans.register import Register
@@ -26,14 +27,16 @@ def publish_staging(register: Register) -> dict[str, DataFrame]:
 
 def _store_feature_marts(register: Register, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Store the scorecard and the market, and then the feature mart that reads them back."""
-    scorecard, market, feature_mart = tables.SCORECARD, tables.SUPPLY_DEMAND, tables.DELAY_FEATURES
     writes = {
-        scorecard.name: lambda: warehouse.replace(scorecard, register.scorecard),
-        market.name: lambda: warehouse.replace(market, register.supply_demand),
+        tables.SCORECARD.name: lambda: warehouse.replace(tables.SCORECARD, register.scorecard),
+        tables.SUPPLY_DEMAND.name: lambda: warehouse.replace(
+            tables.SUPPLY_DEMAND, register.supply_demand
+        ),
     }
     marts = run_concurrently(warehouse.spark, writes)
-    rows = features.delay_features(register.stg_projects, marts[scorecard.name], marts[market.name])
-    return {**marts, feature_mart.name: warehouse.replace(feature_mart, rows)}
+    scorecard, market = marts.values()
+    rows = features.delay_features(register.stg_projects, scorecard, latest_market_snapshot(market))
+    return {**marts, tables.DELAY_FEATURES.name: warehouse.replace(tables.DELAY_FEATURES, rows)}
 
 
 def materialize_marts(register: Register, warehouse: Warehouse) -> dict[str, DataFrame]:

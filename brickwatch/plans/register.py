@@ -1,12 +1,13 @@
 """The dependency graph from the loaded tables to the marts."""
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brickwatch import tables
 from brickwatch.operators import builders, features, market, pricing, staging
+from brickwatch.runtime import checkpoint, run_concurrently
 from brickwatch.sources.warehouse import Warehouse
 
 # The end of the period that reports cover unless they are given another ``as_of``.
@@ -68,19 +69,36 @@ class Register:
         """The supply and demand mart without its two price columns, at a fraction of the cost."""
         return market.supply_demand(self.stg_projects, self.stg_transactions, with_prices=False)
 
+    @cached_property
+    def market_snapshot(self) -> DataFrame:
+        """Each locality's latest state, computed now so that it can overlap with the scorecard."""
+        return checkpoint(market.latest_market_snapshot(self.market_volumes))
+
     @cached_property
     def price_fairness(self) -> DataFrame:
         return pricing.price_fairness(self.stg_projects, self.stg_transactions)
 
+    @cached_property
+    def priced_projects(self) -> DataFrame:
+        """The price fairness mart without its price columns, at a fraction of the cost."""
+        return pricing.priced_projects(self.stg_projects, self.stg_transactions)
+
     @cached_property
     def delay_features(self) -> DataFrame:
-        return features.delay_features(self.stg_projects, self.scorecard, self.market_volumes)
+        scorecard, snapshot = self.derive("scorecard", "market_snapshot")
+        return features.delay_features(self.stg_projects, scorecard, snapshot)
 
     @cached_property
     def model_rows(self) -> DataFrame:
         """The feature mart with only the riskiest copy of each project."""
-        riskiest = features.riskiest_scorecard_rows(self.scorecard)
-        return features.delay_features(self.stg_projects, riskiest, self.market_volumes)
+        scorecard, snapshot = self.derive("scorecard", "market_snapshot")
+        riskiest = features.riskiest_scorecard_rows(scorecard)
+        return features.delay_features(self.stg_projects, riskiest, snapshot)
+
+    def derive(self, *names: str) -> list[DataFrame]:
+        """Several independent relations at once, so that the Spark jobs they start with overlap."""
+        getters = {name: partial(getattr, self, name) for name in names}
+        return list(run_concurrently(self.source.spark, getters).values())
 
     def loaded(self) -> dict[str, DataFrame]:
         """The loaded tables by name."""
@@ -100,10 +118,11 @@ class Register:
         }
 
     def marts(self) -> dict[str, DataFrame]:
-        """The marts by name, derived but not stored."""
+        """The marts by name, derived but not stored, and the market without its prices."""
+        volumes, prices, signals = self.derive("market_volumes", "price_fairness", "delay_features")
         return {
             tables.SCORECARD.name: self.scorecard,
-            tables.SUPPLY_DEMAND.name: self.supply_demand,
-            tables.PRICE_FAIRNESS.name: self.price_fairness,
-            tables.DELAY_FEATURES.name: self.delay_features,
+            tables.SUPPLY_DEMAND.name: volumes,
+            tables.PRICE_FAIRNESS.name: prices,
+            tables.DELAY_FEATURES.name: signals,
         }

@@ -1,9 +1,8 @@
-"""A folder of Parquet tables that jobs read, replace, append to and merge into.
+"""A folder of Parquet tables that jobs read and replace.
 
-Tables with a key are partitioned by ``segment``, one per writing task, so the number of segments
-follows the size of the data. New rows only add segments, and a merge rewrites just the segments
-that hold a changed row, through Spark's dynamic partition overwrite. A table takes one writer at
-a time.
+Tables with a key are partitioned by ``segment``, one per writing task, so that
+:mod:`brickwatch.sources.keyed_tables` can later change some rows without rewriting the others.
+A table takes one writer at a time.
 """
 
 import datetime as dt
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwatch.functions.dates import load_time
-from brickwatch.runtime import checkpoint, new_folder, run_concurrently
+from brickwatch.runtime import new_folder, run_concurrently
 from brickwatch.sources import paths
 from brickwatch.tables import LOADED_AT, Table
 
@@ -24,24 +23,14 @@ logger = logging.getLogger(__name__)
 
 SEGMENT = "segment"
 
+# To test a pushed-down price range against a row group's dictionary, Parquet hashes every price in
+# it, which takes several times as long as the scan. Row groups are still skipped by min and max.
+SCAN_OPTIONS = {"parquet.filter.dictionary.enabled": False}
 
-def incoming(name: str) -> Column:
-    """In a merge, a column of the arriving row."""
-    return F.col("incoming")[name]
 
-
-def stored(name: str) -> Column:
-    """In a merge, a column of the stored row with the same key."""
-    return F.col("stored")[name]
-
-
-def _fresh_segment() -> Column:
-    return F.concat(F.lit(f"w{uuid.uuid4().hex[:16]}-"), F.spark_partition_id().cast("string"))
-
-
-def _packed(rows: DataFrame, table: Table, name: str) -> DataFrame:
-    """``rows`` as the struct ``name`` beside the struct ``_key``, whose nulls match in joins."""
-    return rows.select(F.struct(*table.key).alias("_key"), F.struct("*").alias(name))
+def new_segment() -> Column:
+    """A segment number that is the same within a task, and new for every task and write."""
+    return F.xxhash64(F.lit(uuid.uuid4().int >> 65), F.spark_partition_id())
 
 
 class Warehouse:
@@ -74,7 +63,8 @@ class Warehouse:
         if not table.columns:
             return self.read_as_stored(table)
         columns = f"{table.columns}, {also}" if also else table.columns
-        return self.spark.read.schema(columns).parquet(self.path(table)).drop(SEGMENT)
+        reader = self.spark.read.schema(columns).options(**SCAN_OPTIONS)
+        return reader.parquet(self.path(table)).drop(SEGMENT)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """All the columns that ``table`` was written with, declared or not."""
@@ -84,13 +74,12 @@ class Warehouse:
         """Make ``rows`` the whole content of ``table`` and return them as stored."""
         path = self.path(table)
         if table.key:
-            self._finish_merges(table)
-            segmented = rows.withColumn(SEGMENT, _fresh_segment())
+            segmented = rows.withColumn(SEGMENT, new_segment())
             writer = segmented.write.option("partitionOverwriteMode", "static")
             writer.parquet(path, mode="overwrite", partitionBy=SEGMENT)
             if not self.exists(table):
                 # A partitioned write of no rows leaves no file to read the columns from.
-                rows.limit(0).write.parquet(f"{path}/{SEGMENT}=empty")
+                rows.limit(0).write.parquet(f"{path}/{SEGMENT}=0")
         else:
             rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path).drop(SEGMENT)
@@ -100,11 +89,6 @@ class Warehouse:
         writes = {name: partial(self.replace, Table(name), rows) for name, rows in tables.items()}
         return run_concurrently(self.spark, writes)
 
-    def start_with(self, table: Table, rows: DataFrame) -> None:
-        """Store ``rows`` as ``table`` unless it exists, so that a rerun keeps its later changes."""
-        if not self.exists(table):
-            self.replace(table, rows)
-
     def load(self, table: Table, rows: DataFrame, loaded_at: dt.datetime | None = None) -> bool:
         """Replace ``table`` with ``rows`` under one load time, and tell whether that happened.
 
@@ -115,81 +99,3 @@ class Warehouse:
             return False
         self.replace(table, rows.withColumn(LOADED_AT, load_time(loaded_at)))
         return True
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` whose keys are new. Stored columns that they lack are null."""
-        layout = self.read_as_stored(table).limit(0)
-        conformed = layout.unionByName(rows, allowMissingColumns=True).to(layout.schema)
-        self._write_segments(table, conformed.withColumn(SEGMENT, _fresh_segment()))
-
-    def merge(
-        self,
-        table: Table,
-        changes: DataFrame,
-        update_when: Column,
-        updates: Mapping[str, Column] | None = None,
-    ) -> None:
-        """Insert the ``changes`` with new keys and update the others, like SQL's ``MERGE``.
-
-        Args:
-            changes: At most one row per key. Stored columns that it lacks keep their values.
-            update_when: Whether a stored row is updated, over :func:`incoming` and :func:`stored`.
-            updates: New values of an updated row, where they are not simply the incoming ones.
-        """
-        self._finish_merges(table)
-        if not self.exists(table):
-            self.replace(table, changes)
-            return
-        current = self.spark.read.parquet(self.path(table))
-        if missing := {SEGMENT, *changes.columns} - set(current.columns):
-            raise ValueError(f"Cannot merge into {table.name}: it lacks {sorted(missing)}")
-
-        is_new = stored(SEGMENT).isNull()
-        values = {name: stored(name) for name in current.columns}
-        values |= {name: incoming(name) for name in changes.columns}
-        for name, update in (updates or {}).items():
-            values[name] = F.when(is_new, incoming(name)).otherwise(update)
-        written = checkpoint(
-            _packed(changes, table, "incoming")
-            .join(_packed(current, table, "stored"), "_key", "left")
-            .where(is_new | update_when)
-            .select(*(values[name].cast(kind).alias(name) for name, kind in current.dtypes))
-        )
-
-        # One name per rewritten folder, which is less than Spark's own listing of the table.
-        touched = written.agg(F.collect_set(SEGMENT)).first()[0]
-        placed = written.withColumn(SEGMENT, F.coalesce(SEGMENT, _fresh_segment()))
-        if not touched:
-            self._write_segments(table, placed)
-            return
-        updated_keys = _packed(written.where(F.col(SEGMENT).isNotNull()), table, "incoming")
-        bystanders = current.where(F.col(SEGMENT).isin(touched)).join(
-            updated_keys, F.struct(*table.key) == F.col("_key"), "left_anti"
-        )
-        self._rewrite_segments(table, bystanders.unionByName(placed))
-
-    def _write_segments(self, table: Table, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=SEGMENT)
-
-    def _rewrite_segments(self, table: Table, rows: DataFrame) -> None:
-        """Swap segments in from a staged copy, which saves their rows if the swap is cut short."""
-        staged = self.folder("_staged", table.name, uuid.uuid4().hex)
-        rows.write.parquet(staged)
-        paths.touch(self.spark, f"{staged}/_READY")
-        self._publish(table, staged)
-        file_system, location = paths.resolve(self.spark, staged)
-        file_system.delete(paths.resolve(self.spark, f"{staged}/_READY")[1], False)
-        file_system.delete(location, True)
-
-    def _publish(self, table: Table, staged: str) -> None:
-        self._write_segments(table, self.spark.read.parquet(staged))
-        paths.touch(self.spark, f"{staged}/_PUBLISHED")
-
-    def _finish_merges(self, table: Table) -> None:
-        """Complete the swap of a merge that an earlier run staged but did not publish."""
-        for staged in paths.children(self.spark, self.folder("_staged", table.name)):
-            is_ready = paths.exists(self.spark, f"{staged}/_READY")
-            if is_ready and not paths.exists(self.spark, f"{staged}/_PUBLISHED"):
-                logger.warning("Completing an interrupted merge into %s", table.name)
-                self._publish(table, staged)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from brickwatch.sources import paths
-from brickwatch.sources.warehouse import Warehouse
+from brickwatch.sources.warehouse import SCAN_OPTIONS, Warehouse
 from brickwatch.tables import Table
 
 
@@ -17,7 +17,7 @@ def read_arrivals(
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     # Spark would otherwise skip a file that is a week older than the newest one it has seen.
     options["maxFileAge"] = "36500d"
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**SCAN_OPTIONS, **options).parquet(folder)
 
 
 def replay(source: Warehouse, table: Table, target: Warehouse, batches: int = 3) -> DataFrame:
@@ -34,4 +34,4 @@ def replay(source: Warehouse, table: Table, target: Warehouse, batches: int = 3)
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
             writer.parquet(folder, mode="overwrite")
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, rows.schema, max(files // batches, 1))
+    return read_arrivals(spark, folder, rows.schema, math.ceil(files / batches))

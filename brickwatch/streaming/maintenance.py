@@ -22,7 +22,8 @@ from brickwatch.operators import builders, cleaning, pricing
 from brickwatch.operators.staging import stg_transactions
 from brickwatch.runtime import checkpoint
 from brickwatch.sources import layouts
-from brickwatch.sources.warehouse import Warehouse, incoming, stored
+from brickwatch.sources.keyed_tables import KeyedTable, incoming, stored
+from brickwatch.sources.warehouse import Warehouse
 from brickwatch.tables import Table
 
 # The last batch that went into a row of running totals.
@@ -48,27 +49,24 @@ def _extreme(choose: Callable[[Column, Column], Column], name: str) -> Column:
 
 
 def _accumulate(
-    warehouse: Warehouse,
-    table: Table,
-    totals: DataFrame,
-    batch_id: int,
-    updates: Mapping[str, Column],
+    target: KeyedTable, totals: DataFrame, batch_id: int, updates: Mapping[str, Column]
 ) -> None:
     """Merge one batch's ``totals``, skipping the rows that have had this batch already."""
     is_unseen = stored(BATCH_ID) < incoming(BATCH_ID)
     marked = totals.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-    warehouse.merge(table, marked, is_unseen, updates)
+    target.merge(marked, is_unseen, updates)
 
 
 def maintain_sales(
     deed_filings: DataFrame, warehouse: Warehouse, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep the sales table at one row per deed, from its valid line with the lowest number."""
+    sales = KeyedTable(warehouse, tables.SALES)
 
     def merge_batch(lines: DataFrame, _batch_id: int) -> None:
         deeds = cleaning.clean(lines.drop("received_at"), layouts.DEEDS)
         is_earlier = incoming("line_no") < stored("line_no")
-        warehouse.merge(tables.SALES, deeds.withColumn(tables.LOADED_AT, load_time()), is_earlier)
+        sales.merge(deeds.withColumn(tables.LOADED_AT, load_time()), is_earlier)
 
     writer = deed_filings.writeStream.foreachBatch(merge_batch)
     return _start(writer, warehouse, tables.SALES, trigger)
@@ -79,6 +77,7 @@ def maintain_quarterly_demand(
 ) -> StreamingQuery:
     """Keep the number, value and price levels of sales current per locality and quarter."""
     table = tables.QUARTERLY_DEMAND
+    target = KeyedTable(warehouse, table)
     summed = ("units_sold", "total_transaction_value_inr", "price_sum")
     updates = {
         **{name: _sum(name) for name in summed},
@@ -96,7 +95,7 @@ def maintain_quarterly_demand(
             F.max("price_per_sqft").alias("max_price"),
             F.sum("price_per_sqft").alias("price_sum"),
         )
-        _accumulate(warehouse, table, totals, batch_id, updates)
+        _accumulate(target, totals, batch_id, updates)
 
     staged = stg_transactions(sales).select(*table.key, "total_price_inr", "price_per_sqft")
     return _start(staged.writeStream.foreachBatch(merge_batch), warehouse, table, trigger)
@@ -107,6 +106,7 @@ def maintain_complaint_rates(
 ) -> StreamingQuery:
     """Keep each builder's complaint counts, and its complaints per 100 approved units, current."""
     table = tables.COMPLAINT_RATES
+    target = KeyedTable(warehouse, table)
     units = checkpoint(
         staged_projects.groupBy("builder_key").agg(F.sum("approved_units").alias("total_units"))
     )
@@ -127,7 +127,7 @@ def maintain_complaint_rates(
             .fillna(0, ["total_units"])
             .withColumn("complaints_per_100_units", rate)
         )
-        _accumulate(warehouse, table, totals, batch_id, updates)
+        _accumulate(target, totals, batch_id, updates)
 
     return _start(complaints.writeStream.foreachBatch(merge_batch), warehouse, table, trigger)
 
@@ -142,7 +142,9 @@ def raise_launch_price_alerts(
     """
     table = tables.LAUNCH_PRICE_ALERTS
     judged = pricing.judge_launch_prices(projects, benchmarks)
-    alerts = judged.where(F.col("price_classification") == "overpriced").select(
+    # Requiring a benchmark makes the join an inner one, which can broadcast a small batch.
+    comparable = judged.where(F.col("market_median_psf").isNotNull())
+    alerts = comparable.where(F.col("price_classification") == "overpriced").select(
         "project_id",
         "builder_name",
         "locality",
