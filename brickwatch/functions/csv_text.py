@@ -13,7 +13,7 @@ from brickwatch.functions.text import has_content
 # off the call stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?:\A﻿)?+({_FIELD}(?:,{_FIELD})*+)[\r\n]*+"
+_RECORD = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)[\r\n]*+"
 
 
 def csv_records(document: Column) -> Column:
@@ -34,6 +34,6 @@ def unquote(field: Column) -> Column:
 
 def csv_header(document: Column) -> Column:
     """An array of the texts in the first non-blank record; null if there is no such record."""
-    first_record = rf"(?U)\A﻿?+(?:[^\S\r\n]*+[\r\n])*+({_FIELD}(?:,{_FIELD})*+)"
+    first_record = rf"(?U)\A\ufeff?+(?:[^\S\r\n]*+[\r\n])*+({_FIELD}(?:,{_FIELD})*+)"
     record = F.regexp_extract(document, first_record, 1)
     return F.when(has_content(record), F.transform(csv_fields(record), unquote))

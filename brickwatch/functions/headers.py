@@ -21,7 +21,7 @@ def normalize_header_value(header: Column) -> Column:
 
 
 def distinct_names(names: Iterable[str | None]) -> list[str]:
-    """Make column names usable: of equal names the leftmost stays, the others get their position."""
+    """Make names usable: of equal names the leftmost stays, the others get their position."""
     result, taken = [], set()
     for position, name in enumerate(names, start=1):
         name = name or f"col_{position}"

@@ -63,7 +63,7 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
 
 def percent(part: Column, whole: Column, places: int = 1) -> Column:
     """``100 × part / whole``, exactly rounded; null if ``whole`` is zero."""
-    return rounded_ratio(part * 100, whole, places)
+    return rounded_ratio(part * F.lit(100).cast("bigint"), whole, places)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickwatch.operators.features import FEATURES, LABEL
-from brickwatch.operators.relational import first_per_key
 from brickwatch.operators.quantiles import quantiles_of_counts, value_counts
 from brickwatch.operators.ranking import with_position
+from brickwatch.operators.relational import first_per_key
+from brickwatch.runtime import checkpoint
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -53,16 +54,20 @@ def stratified_split(rows: DataFrame, test: float = TEST_SHARE, seed: int = SEED
     """Add ``split_name``: ``active`` without a label, otherwise ``train`` or ``test``.
 
     Each class is ordered by a seeded hash of the project id and cut at exactly its ``test`` share,
-    so the split does not depend on how the rows are ordered or stored.
+    so the split does not depend on how the rows are ordered or stored. Only ids are sorted, to find
+    the two cuts. The result is checkpointed and cheap to read again.
     """
-    order = [F.xxhash64(F.lit(seed), "project_id"), F.col("project_id")]
-    split_name = (
-        F.when(F.col(LABEL).isNull(), "active")
-        .when(F.col("position") <= F.round(F.col("group_size") * test), "test")
-        .otherwise("train")
-    )
-    ranked = with_position(rows, order, groups=[LABEL])
-    return ranked.select(*rows.columns, split_name.alias("split_name"))
+    pinned = checkpoint(rows)
+    draw = F.xxhash64(F.lit(seed), "project_id")
+    labeled = pinned.where(F.col(LABEL).isNotNull()).select(LABEL, draw.alias("draw"), "project_id")
+    ranked = with_position(labeled, [F.col("draw"), F.col("project_id")], groups=[LABEL])
+    last_test_rows = ranked.where(F.col("position") == F.round(F.col("group_size") * test))
+    split_name = F.when(F.col(LABEL).isNull(), "active")
+    for last in last_test_rows.collect():
+        is_tied = (draw == last.draw) & (F.col("project_id") <= last.project_id)
+        is_test = (F.col(LABEL) == last[LABEL]) & ((draw < last.draw) | is_tied)
+        split_name = split_name.when(is_test, "test")
+    return pinned.withColumn("split_name", split_name.otherwise("train"))
 
 
 def class_sizes(train: DataFrame) -> ClassSizes:
@@ -100,7 +105,12 @@ def impute_median(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
 
 def training_scales(filled_train: DataFrame, names: Sequence[str] = FEATURES) -> dict[str, Scale]:
     """The mean and population standard deviation of each filled feature."""
-    moments = filled_train.agg(*(F.struct(F.avg(n), F.stddev_pop(n)) for n in names)).first()
+
+    def stddev(name: str) -> Column:
+        # Merging partial moments can leave a constant feature a deviation of rounding noise.
+        return F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+
+    moments = filled_train.agg(*(F.struct(F.avg(name), stddev(name)) for name in names)).first()
     return {name: Scale(*moment) for name, moment in zip(names, moments, strict=True)}
 
 

@@ -59,7 +59,7 @@ class LogisticModel:
             intercept=features.pop("intercept").coefficient,
             coefficients={name: row.coefficient for name, row in features.items()},
             medians={name: row.fill_value for name, row in features.items()},
-            scales={name: Scale(row.train_mean, row.train_stddev) for name, row in features.items()},
+            scales={row.term: Scale(row.train_mean, row.train_stddev) for row in features.values()},
         )
 
 

@@ -63,7 +63,7 @@ def base_value(leaves: Sequence[Leaf]) -> float:
 
 
 def _contribution_table(leaf: Leaf, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``table[i, pattern]``: what condition ``i`` earns in a row that meets the bits of ``pattern``.
+    """``table[i, pattern]``: what condition ``i`` earns if a row meets the bits of ``pattern``.
 
     If each other feature is present with chance ``t``, a row reaches the leaf with the product of
     ``t × met + (1 − t) × share``. The Shapley value is the integral over ``t`` of the difference

@@ -38,7 +38,7 @@ class DelayStudy:
         self.spark = model_rows.sparkSession
         self.folder = folder or shared_folder(self.spark)
         self.settings = settings
-        self.rows = checkpoint(dataset.stratified_split(model_rows))
+        self.rows = dataset.stratified_split(model_rows)
         self.train = self.rows.where(F.col("split_name") == "train")
         self.test = self.rows.where(F.col("split_name") == "test")
 

@@ -14,7 +14,7 @@ Tables = Mapping[str, DataFrame]
 
 
 class Check(NamedTuple):
-    """A rule for one column: ``not_null``, or ``unique`` or ``accepted_values``, which nulls pass."""
+    """A column's rule: ``not_null``, or one that nulls pass (``unique``, ``accepted_values``)."""
 
     table_name: str
     column_name: str

@@ -24,7 +24,7 @@ Fractions = Mapping[str, float]
 
 
 def _position(size: Column, fraction: float) -> tuple[Column, int]:
-    """Where a quantile lies among ``size`` sorted values, from 0, as ``steps / steps_per_value``."""
+    """A quantile's index among ``size`` sorted values, from 0, as ``steps / steps_per_value``."""
     numerator, steps_per_value = Decimal(str(fraction)).as_integer_ratio()
     return (size - 1) * numerator, steps_per_value
 
@@ -131,7 +131,8 @@ def exact_quantiles(
 
     def by_counts(large: DataFrame) -> DataFrame:
         counts = value_counts(large, keys, value, *partials)
-        return quantiles_of_counts(pool(counts) if pool else counts, keys, value, fractions, *totals)
+        pooled = pool(counts) if pool else counts
+        return quantiles_of_counts(pooled, keys, value, fractions, *totals)
 
     parts = zip(_split_by_size(rows, keys), (by_array, by_counts), strict=True)
     results = union_all(summarize(part) for part, summarize in parts if part is not None)

@@ -138,7 +138,7 @@ class KeyedTable:
 
 
 def _in_new_segments(rows: DataFrame, like: DataFrame) -> DataFrame:
-    """``rows`` under the columns and types of the stored rows ``like``, in segments of their own."""
+    """``rows`` under the columns and types of the stored rows ``like``, in new segments."""
     columns = [
         (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
         for name, kind in like.dtypes
