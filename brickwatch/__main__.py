@@ -15,7 +15,6 @@ from brickwatch.runtime import create_session
 # The job parameters that can be set from the command line. Each job offers those that it has.
 JOB_OPTIONS = {
     "target": {"metavar": "FOLDER", "help": "where the job stores its tables and models"},
-    "marts_dir": {"metavar": "FOLDER", "help": "use the marts stored here"},
     "layer": {"choices": LAYERS, "help": "build only this layer"},
     "as_of": {"type": dt.date.fromisoformat, "metavar": "DATE", "help": "the reporting date"},
     "max_pages": {"type": int, "metavar": "N", "help": "read at most N pages of each crawl"},

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from brickwatch.operators.features import FEATURES, LABEL
 from brickwatch.operators.quantiles import quantiles_of_counts, value_counts
 from brickwatch.operators.ranking import with_position
-from brickwatch.operators.relational import first_per_key
 from brickwatch.runtime import checkpoint
 
 SEED = 42
@@ -44,12 +43,6 @@ class SingleClassError(ValueError):
     """The training rows do not hold both delayed and on-time projects."""
 
 
-def one_row_per_project(features: DataFrame) -> DataFrame:
-    """Of a project's copies in the feature mart, the one with the riskiest builder signals."""
-    riskiest_first = [-F.col("feat_builder_risk_tier"), -F.col("feat_complaints_per_100_units")]
-    return first_per_key(features, "project_id", riskiest_first)
-
-
 def stratified_split(rows: DataFrame, test: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split_name``: ``active`` without a label, otherwise ``train`` or ``test``.
 

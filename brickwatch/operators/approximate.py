@@ -32,7 +32,7 @@ def approx_price_benchmark(
         .agg(F.count("*").alias("sales"), F.kll_sketch_agg_double(price, sketch_size).alias("kll"))
     )
     pools = (
-        pricing.spread_over_pools(quarterly, sales, as_of)
+        pricing.spread_over_pools(quarterly, pricing.last_benchmark_quarter(sales, as_of))
         .groupBy(*pricing.BENCHMARK_POOL)
         .agg(
             F.sum("sales").alias("comparable_txn_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brickwatch.functions.housing import builder_key, delay_days, is_delayed, planned_duration_days
 from brickwatch.functions.numbers import percent, plain_mean, rounded_ratio
 from brickwatch.operators.ranking import with_tiles
-from brickwatch.operators.relational import lookup
+from brickwatch.operators.relational import first_per_key, lookup
 
 LABEL = "is_delayed"
 MODELED_STATUSES = ("ongoing", "completed", "new_launch")
@@ -140,10 +140,16 @@ def delay_features(
     )
 
 
+def one_row_per_project(mart: DataFrame) -> DataFrame:
+    """Of a project's copies in the feature mart, the one with the riskiest builder signals."""
+    riskiest_first = [-F.col("feat_builder_risk_tier"), -F.col("feat_complaints_per_100_units")]
+    return first_per_key(mart, "project_id", riskiest_first)
+
+
 def riskiest_scorecard_rows(scorecard: DataFrame) -> DataFrame:
     """Per builder key, the highest tier and, within it, the highest complaint rate.
 
-    :func:`delay_features` of these rows has each project once, without ever building its copies.
+    :func:`delay_features` of these rows equals :func:`one_row_per_project`, but builds no copies.
     """
     riskiest = F.max(F.struct("risk_tier", "complaints_per_100_units")).alias("riskiest")
     return scorecard.groupBy("builder_key").agg(riskiest).select("builder_key", "riskiest.*")

@@ -7,8 +7,9 @@ trailing year.
 
 import datetime as dt
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickwatch.functions.dates import quarter_start, quarters_through
@@ -121,18 +122,30 @@ def price_fairness(
     )
 
 
-def _spine_bounds(sales: DataFrame, as_of: dt.date | None) -> DataFrame:
-    """The ``first`` and ``last`` benchmark quarter; no row if no sale has a date."""
-    first = quarter_start(F.min("registration_date"))
-    current = quarter_start(F.lit(as_of) if as_of else F.current_date())
-    bounds = sales.agg(first.alias("first"), F.greatest(first, current).alias("last"))
-    return bounds.where(F.col("first").isNotNull())
+def _reporting_quarter(as_of: dt.date | None) -> Column:
+    return quarter_start(F.lit(as_of or dt.date.today()))
 
 
 def quarter_spine(sales: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """Every quarter from the earliest sale's through that of ``as_of``, by default today."""
-    quarters = quarters_through(F.col("first"), F.col("last"))
-    return _spine_bounds(sales, as_of).select(F.explode(quarters).alias("benchmark_quarter"))
+    """Every quarter from the earliest sale's through that of ``as_of``, by default today.
+
+    If all sales are later than that, only the earliest one's quarter is listed.
+    """
+    first = F.col("first")
+    quarters = quarters_through(first, F.greatest(first, _reporting_quarter(as_of)))
+    return (
+        sales.agg(quarter_start(F.min("registration_date")).alias("first"))
+        .where(first.isNotNull())
+        .select(F.explode(quarters).alias("benchmark_quarter"))
+    )
+
+
+def last_benchmark_quarter(sales: DataFrame, as_of: dt.date | None = None) -> Column:
+    """The end of the :func:`quarter_spine`. One earlier sale settles it, without a full scan."""
+    reporting = _reporting_quarter(as_of)
+    if sales.where(F.col("registration_date") < reporting).isEmpty():
+        return quarter_spine(sales, as_of).agg(F.max("benchmark_quarter")).scalar()
+    return reporting
 
 
 def comparable_sales(sales: DataFrame) -> DataFrame:
@@ -141,13 +154,12 @@ def comparable_sales(sales: DataFrame) -> DataFrame:
     return dated.withColumn("benchmark_quarter", quarter_start("registration_date"))
 
 
-def spread_over_pools(quarterly: DataFrame, sales: DataFrame, as_of: dt.date | None) -> DataFrame:
+def spread_over_pools(quarterly: DataFrame, last_quarter: Column) -> DataFrame:
     """Repeat each row under every ``benchmark_quarter`` whose trailing year holds its own.
 
-    This takes the place of a range join with the :func:`quarter_spine` of ``sales``.
+    This takes the place of a range join with the :func:`quarter_spine`.
     """
     pools = [F.add_months("benchmark_quarter", 3 * ahead) for ahead in range(TRAILING_QUARTERS)]
-    last_quarter = _spine_bounds(sales, as_of).select("last").scalar()
     spread = quarterly.withColumn("benchmark_quarter", F.explode(F.array(*pools)))
     return spread.where(F.col("benchmark_quarter") <= last_quarter)
 
@@ -162,7 +174,7 @@ def trailing_price_benchmark(
         _PRICE,
         {"p10": 0.1, "median": 0.5, "p90": 0.9},
         sums={"price_sum": _PRICE},
-        pool=lambda quarterly: spread_over_pools(quarterly, sales, as_of),
+        pool=partial(spread_over_pools, last_quarter=last_benchmark_quarter(sales, as_of)),
     )
     return pools.where(F.col("row_count") >= min_sales).select(
         *BENCHMARK_POOL,
@@ -238,3 +250,18 @@ def price_fairness_report(
 ) -> DataFrame:
     """Each active project's quoted price against its locality's trailing year of sales."""
     return judge_launch_prices(projects, trailing_price_benchmark(sales, as_of), price_column)
+
+
+def overpriced_launch_share(report: DataFrame) -> DataFrame:
+    """Per launch year of :func:`price_fairness_report`, how common overpricing is.
+
+    The share is of the launches that have both a quoted price and a benchmark.
+    """
+    compared = F.count("premium_over_market_pct")
+    overpriced = F.count_if(F.col("price_classification") == "overpriced")
+    return report.groupBy(F.year("launch_quarter").alias("launch_year")).agg(
+        F.count("*").alias("active_launches"),
+        compared.alias("compared_launches"),
+        overpriced.alias("overpriced_launches"),
+        percent(overpriced, compared).alias("overpriced_pct"),
+    )

@@ -2,27 +2,51 @@
 
 Spark's ``percentile`` holds a whole group in one task's memory and interpolates in floating point.
 Here groups are counted first. Those proven to be small are sorted as arrays, which is several
-times faster than sorting rows. The others are reduced to one row per distinct value, which spreads
-them over all tasks; the value's domain then bounds what reaches their sort, and that can spill.
+times faster than sorting rows. Large ones are never sorted or shuffled whole: a histogram shows in
+which narrow bands their quantiles lie, and only the values in those bands are looked at.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickwatch.operators.relational import union_all
+from brickwatch.operators.relational import broadcast_if_small, lookup, union_all
+from brickwatch.runtime import checkpoint
 
-# The most values of one group that are gathered into an array: 2 MB.
+# The most values of one group that are gathered into an array.
 MAX_ARRAY_SIZE = 250_000
 
 # With more large groups than this, all groups are treated as large instead of listing them.
 MAX_LISTED_GROUPS = 50_000
 
+# The width of a histogram band, relative to the values in it.
+BAND_WIDTH = 0.01
+
 Fractions = Mapping[str, float]
 
 
+class _Request(NamedTuple):
+    """The arguments of :func:`exact_quantiles`."""
+
+    keys: Sequence[str]
+    value: str
+    fractions: Fractions
+    sums: Mapping[str, str]
+    pool: Callable[[DataFrame], DataFrame] | None
+
+    def partial_sums(self) -> list[Column]:
+        sums = [F.sum(source).alias(name) for name, source in self.sums.items()]
+        return [F.count("*").alias("occurrences"), *sums]
+
+    def merged_sums(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in ("occurrences", *self.sums)]
+
+
 def _position(size: Column, fraction: float) -> tuple[Column, int]:
     """A quantile's index among ``size`` sorted values, from 0, as ``steps / steps_per_value``."""
     numerator, steps_per_value = Decimal(str(fraction)).as_integer_ratio()
@@ -31,19 +55,31 @@ def _position(size: Column, fraction: float) -> tuple[Column, int]:
 
 def _interpolate(below: Column, above: Column, size: Column, fraction: float) -> Column:
     steps, steps_per_value = _position(size, fraction)
+    if steps_per_value == 1:
+        return below
     weight = (steps % steps_per_value).cast("decimal(7,0)") * F.lit(1 / Decimal(steps_per_value))
     return below + (above - below) * weight
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: str, *partials: Column) -> DataFrame:
-    """One row per group and ``value``, with its ``occurrences`` and any partial aggregates."""
-    return df.groupBy(*keys, value).agg(F.count("*").alias("occurrences"), *partials)
+def _with_running_count(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``_through``, the occurrences up to and including a row, and the group's ``_size``."""
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {"_through": F.sum("occurrences").over(so_far), "_size": F.sum("occurrences").over(whole)}
+    )
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and ``value``, with its ``occurrences``."""
+    return df.groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
 
 
 def quantiles_of_counts(
     counts: DataFrame, keys: Sequence[str], value: str, fractions: Fractions, *aggregates: Column
 ) -> DataFrame:
-    """One row per group with the named quantiles, for groups that are known to be large.
+    """One row per group with the named quantiles, for values from a small domain such as days.
 
     Args:
         counts: :func:`value_counts` of non-null values. A value may take several rows.
@@ -56,14 +92,8 @@ def quantiles_of_counts(
         above = F.when((F.col("_through") - 1) * steps_per_value >= steps, F.col(value))
         return _interpolate(F.min(below), F.min(above), F.max("_size"), fraction)
 
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumns(
-        {"_through": F.sum("occurrences").over(so_far), "_size": F.sum("occurrences").over(whole)}
-    )
     quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return ranked.groupBy(*keys).agg(*quantiles, *aggregates)
+    return _with_running_count(counts, keys, value).groupBy(*keys).agg(*quantiles, *aggregates)
 
 
 def _quantile_of_array(values: Column, fraction: float, value_type: str) -> Column:
@@ -76,19 +106,48 @@ def _quantile_of_array(values: Column, fraction: float, value_type: str) -> Colu
     return _interpolate(below, above, size, fraction)
 
 
-def _split_by_size(
-    rows: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows whose first key has only small groups, and the others; None in place of no rows."""
-    family = F.xxhash64(keys[0])
-    large_groups = rows.groupBy(*keys).count().where(F.col("count") > MAX_ARRAY_SIZE)
-    listed = large_groups.select(family).take(MAX_LISTED_GROUPS + 1)
-    if not listed:
-        return rows, None
-    if len(listed) > MAX_LISTED_GROUPS:
-        return None, rows
-    is_large = family.isin(sorted({group[0] for group in listed}))
-    return rows.where(~is_large), rows.where(is_large)
+def _by_sorted_arrays(rows: DataFrame, request: _Request) -> DataFrame:
+    keys, value, fractions, _, pool = request
+    # These aggregates sort by their keys, and a leading hash settles most comparisons.
+    hashed = [F.xxhash64(*keys).alias("_hash"), *keys]
+    values = F.collect_list(F.col(value).cast("double")).alias("_values")
+    groups = rows.groupBy(*hashed).agg(*request.partial_sums(), values)
+    if pool:
+        pooled = F.flatten(F.collect_list("_values")).alias("_values")
+        groups = pool(groups).groupBy(*hashed).agg(*request.merged_sums(), pooled)
+    value_type = dict(rows.dtypes)[value]
+    quantiles = {
+        name: _quantile_of_array(F.col("_values"), fraction, value_type)
+        for name, fraction in fractions.items()
+    }
+    ordered = groups.withColumn("_values", F.sort_array("_values"))
+    return ordered.withColumns(quantiles).drop("_hash", "_values")
+
+
+def _is_next_to(fraction: float) -> Column:
+    """Whether a histogram band holds one of the two values around a quantile."""
+    steps, steps_per_value = _position(F.col("_size"), fraction)
+    index_before, index_after = F.col("_through") - F.col("occurrences") - 1, F.col("_through")
+    return (index_before * steps_per_value < steps) & (steps < index_after * steps_per_value)
+
+
+def _by_histogram(rows: DataFrame, request: _Request) -> DataFrame:
+    keys, value, fractions, _, pool = request
+    number, cell = F.col(value).cast("double"), [*keys, "_band"]
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) / BAND_WIDTH)
+    banded, lowest = rows.withColumn("_band", band), F.min(value).alias(value)
+    bands = banded.groupBy(*cell).agg(*request.partial_sums(), lowest)
+    if pool:
+        bands, banded = pool(bands).groupBy(*cell).agg(*request.merged_sums(), lowest), pool(banded)
+    is_decisive = reduce(operator.or_, map(_is_next_to, fractions.values()))
+    histogram = checkpoint(_with_running_count(bands, keys, value))
+
+    decisive = broadcast_if_small(histogram.where(is_decisive).select(*cell))
+    in_detail = lookup(banded, decisive, cell, "left_semi", match_nulls=True)
+    # In all other bands only the number of values matters, so they count as their lowest one.
+    in_outline = histogram.withColumn("occurrences", F.when(~is_decisive, F.col("occurrences")))
+    counts = union_all([in_outline, value_counts(in_detail, keys, value)])
+    return quantiles_of_counts(counts, keys, value, fractions, *request.merged_sums())
 
 
 def exact_quantiles(
@@ -102,38 +161,23 @@ def exact_quantiles(
     """One row per group with its ``row_count``, the named quantiles and the named sums.
 
     Args:
-        value: A non-null number of up to 15 digits. Quantiles of integers and decimals are exact
-            decimals.
+        value: A non-null number of up to 15 digits. Quantiles of integers and decimals are exact.
         fractions: Output column to quantile, such as ``{"median": 0.5}``.
         sums: Output column to the column that it sums.
         pool: Repeats each row of a partial result under the keys of all groups that it counts in,
             such as overlapping periods. It must leave the first key as it is.
     """
-    sums = sums or {}
-    partials = [F.sum(source).alias(name) for name, source in sums.items()]
-    totals = [F.sum("occurrences").alias("occurrences"), *(F.sum(n).alias(n) for n in sums)]
-
-    def by_array(small: DataFrame) -> DataFrame:
-        # These aggregates sort by their keys, and a leading hash settles most comparisons.
-        hashed = [F.xxhash64(*keys).alias("_hash"), *keys]
-        values = F.collect_list(F.col(value).cast("double")).alias("_values")
-        groups = small.groupBy(*hashed).agg(F.count("*").alias("occurrences"), *partials, values)
-        if pool:
-            pooled = F.flatten(F.collect_list("_values")).alias("_values")
-            groups = pool(groups).groupBy(*hashed).agg(*totals, pooled)
-        value_type = dict(rows.dtypes)[value]
-        quantiles = {
-            name: _quantile_of_array(F.col("_values"), fraction, value_type)
-            for name, fraction in fractions.items()
-        }
-        ordered = groups.withColumn("_values", F.sort_array("_values"))
-        return ordered.withColumns(quantiles).drop("_hash", "_values")
-
-    def by_counts(large: DataFrame) -> DataFrame:
-        counts = value_counts(large, keys, value, *partials)
-        pooled = pool(counts) if pool else counts
-        return quantiles_of_counts(pooled, keys, value, fractions, *totals)
-
-    parts = zip(_split_by_size(rows, keys), (by_array, by_counts), strict=True)
-    results = union_all(summarize(part) for part, summarize in parts if part is not None)
-    return results.withColumnRenamed("occurrences", "row_count")
+    request = _Request(keys, value, fractions, sums or {}, pool)
+    # Groups that share their first key may be pooled, so they are all treated alike.
+    family = F.xxhash64(keys[0])
+    large_groups = rows.groupBy(*keys).count().where(F.col("count") > MAX_ARRAY_SIZE)
+    listed = large_groups.select(family).take(MAX_LISTED_GROUPS + 1)
+    if not listed:
+        result = _by_sorted_arrays(rows, request)
+    elif len(listed) > MAX_LISTED_GROUPS:
+        result = _by_histogram(rows, request)
+    else:
+        is_large = family.isin(sorted({group[0] for group in listed}))
+        small, large = rows.where(~is_large), rows.where(is_large)
+        result = _by_sorted_arrays(small, request).unionByName(_by_histogram(large, request))
+    return result.withColumnRenamed("occurrences", "row_count")

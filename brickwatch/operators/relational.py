@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from brickwatch.functions.headers import column
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by column name. Columns that a part lacks are null."""
@@ -26,6 +28,15 @@ def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return computed.withColumns(unpacked).drop("_computed")
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure ``df``, which should be cheap to read, and mark it for broadcast if it is small.
+
+    Left alone, Spark learns such a size only after it has shuffled the other side of the join.
+    """
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

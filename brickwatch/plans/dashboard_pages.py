@@ -1,4 +1,7 @@
-"""Jobs that feed the dashboard: its measures, the data behind each visual, and a full refresh."""
+"""Jobs that feed the dashboard: its measures, the data behind each visual, and a full refresh.
+
+They read the marts that are stored in ``data_dir``, and derive them where none have been built.
+"""
 
 import logging
 
@@ -12,7 +15,7 @@ from brickwatch.operators.dashboard import Localities
 from brickwatch.operators.measures import Grouping
 from brickwatch.operators.relational import union_all
 from brickwatch.plans.marts import materialize_marts
-from brickwatch.plans.register import Register
+from brickwatch.plans.register import Register, open_marts
 from brickwatch.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -65,7 +68,7 @@ def overview_kpis(
     spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = ("district",)
 ) -> DataFrame:
     """Give the overview page's four measures, by default per district."""
-    register = Register(spark, data_dir)
+    register = open_marts(spark, data_dir)
     return measures.overview_kpis(
         register.scorecard_measures, register.market_volumes, register.priced_projects, where, by
     )
@@ -75,14 +78,14 @@ def builder_kpis(
     spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = ("district",)
 ) -> DataFrame:
     """Give the builder page's five measures, by default per district."""
-    return measures.builder_kpis(Register(spark, data_dir).scorecard, where, by)
+    return measures.builder_kpis(open_marts(spark, data_dir).scorecard, where, by)
 
 
 def market_kpis(
     spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = ("district",)
 ) -> DataFrame:
     """Give the market page's six measures, by default per district."""
-    return measures.market_kpis(Register(spark, data_dir).market_volumes, where, by)
+    return measures.market_kpis(open_marts(spark, data_dir).market_volumes, where, by)
 
 
 def price_kpis(
@@ -93,7 +96,7 @@ def price_kpis(
     by: Grouping = ("launch_year",),
 ) -> DataFrame:
     """Give the price page's five measures, by default per launch year."""
-    prices = Register(spark, data_dir).price_fairness
+    prices = open_marts(spark, data_dir).price_fairness
     by_year = prices.withColumn("launch_year", F.year("launch_quarter"))
     return measures.price_kpis(by_year, where, by)
 
@@ -102,44 +105,44 @@ def delay_kpis(
     spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = ("district",)
 ) -> DataFrame:
     """Give the delay page's four measures, by default per district."""
-    return measures.delay_kpis(Register(spark, data_dir).delay_features, where, by)
+    return measures.delay_kpis(open_marts(spark, data_dir).delay_features, where, by)
 
 
 def projects_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the priced projects of each locality, for the overview map."""
-    return dashboard.projects_by_locality(Register(spark, data_dir).priced_projects)
+    return dashboard.projects_by_locality(open_marts(spark, data_dir).priced_projects)
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number and share of priced projects in each status."""
-    return dashboard.status_distribution(Register(spark, data_dir).priced_projects)
+    return dashboard.status_distribution(open_marts(spark, data_dir).priced_projects)
 
 
 def registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count project registrations per month and per quarter, each with a trend line."""
-    return dashboard.registration_trend(Register(spark, data_dir).priced_projects)
+    return dashboard.registration_trend(open_marts(spark, data_dir).priced_projects)
 
 
 def top_delayed_builders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten builders with the longest mean delay."""
-    return dashboard.top_delayed_builders(Register(spark, data_dir).scorecard_measures)
+    return dashboard.top_delayed_builders(open_marts(spark, data_dir).scorecard_measures)
 
 
 def risk_tier_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the builders of each risk tier in every district."""
-    return dashboard.risk_tier_by_district(Register(spark, data_dir).scorecard)
+    return dashboard.risk_tier_by_district(open_marts(spark, data_dir).scorecard)
 
 
 def builder_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all scored builders with a readable risk tier, the worst first."""
-    return dashboard.builder_table(Register(spark, data_dir).scorecard)
+    return dashboard.builder_table(open_marts(spark, data_dir).scorecard)
 
 
 def supply_vs_demand_trend(
     spark: SparkSession, data_dir: str, *, localities: Localities = None
 ) -> DataFrame:
     """Set units approved against units sold per quarter, overall and where supply ran too high."""
-    market = dashboard.in_localities(Register(spark, data_dir).market_volumes, localities)
+    market = dashboard.in_localities(open_marts(spark, data_dir).market_volumes, localities)
     return dashboard.oversupply_comparison(market)
 
 
@@ -147,13 +150,13 @@ def absorption_trend(
     spark: SparkSession, data_dir: str, *, localities: Localities = None
 ) -> DataFrame:
     """Follow each locality's absorption rate over the quarters."""
-    return dashboard.absorption_trend(Register(spark, data_dir).market_volumes, localities)
+    return dashboard.absorption_trend(open_marts(spark, data_dir).market_volumes, localities)
 
 
 def inventory_heatmap(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the locality by quarter matrix of inventory, and give its cells with health bands."""
     visuals = Warehouse(spark, target).section("dashboard")
-    heatmap = dashboard.inventory_heatmap(Register(spark, data_dir).market_volumes)
+    heatmap = dashboard.inventory_heatmap(open_marts(spark, data_dir).market_volumes)
     cells = visuals.replace(tables.Table("inventory_heatmap"), heatmap)
     visuals.replace(tables.Table("inventory_matrix"), dashboard.inventory_matrix(cells))
     return cells
@@ -161,24 +164,24 @@ def inventory_heatmap(spark: SparkSession, data_dir: str, target: str | None = N
 
 def price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every priced project's launch price against its market price."""
-    return dashboard.price_scatter(Register(spark, data_dir).price_fairness)
+    return dashboard.price_scatter(open_marts(spark, data_dir).price_fairness)
 
 
 def top_overpriced_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fifteen overpriced projects with the highest premium."""
-    return dashboard.top_overpriced(Register(spark, data_dir).price_fairness)
+    return dashboard.top_overpriced(open_marts(spark, data_dir).price_fairness)
 
 
 def high_risk_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delay signals of all projects whose builder is in the two worst tiers."""
-    return dashboard.high_risk_projects(Register(spark, data_dir).delay_features)
+    return dashboard.high_risk_projects(open_marts(spark, data_dir).delay_features)
 
 
 def builder_drillthrough(
     spark: SparkSession, data_dir: str, *, where: Column | None = None
 ) -> DataFrame:
     """Carry a scorecard filter, by default the worst tier, to the price and feature marts."""
-    register = Register(spark, data_dir)
+    register = open_marts(spark, data_dir)
     prices, signals = register.derive("price_fairness", "delay_features")
     projects = union_all(
         rows.withColumn("source_mart", F.lit(name))

@@ -1,46 +1,30 @@
 """Jobs that check the loaded tables, the staging layer and the marts.
 
-With a ``marts_dir`` they check the marts that are stored there. Without one they derive the marts,
-which shows what a build would yield before anything is replaced.
+They check the marts that are stored in ``data_dir``. Where none have been built they derive them,
+which shows what a build would yield.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from brickwatch import tables
 from brickwatch.operators import quality
-from brickwatch.plans.register import Register
+from brickwatch.plans.register import Register, open_marts
 from brickwatch.runtime import run_concurrently
-from brickwatch.sources.warehouse import Warehouse
-
-
-def _marts(spark: SparkSession, data_dir: str, marts_dir: str | None) -> dict[str, DataFrame]:
-    if marts_dir is None:
-        return Register(spark, data_dir).marts()
-    return {table.name: Warehouse(spark, marts_dir).read(table) for table in tables.MARTS}
 
 
-def _all_layers(spark: SparkSession, data_dir: str, marts_dir: str | None) -> dict[str, DataFrame]:
-    register = Register(spark, data_dir)
-    layers = run_concurrently(
-        spark, {"staging": register.staging, "marts": partial(_marts, spark, data_dir, marts_dir)}
-    )
+def _all_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    register = open_marts(spark, data_dir)
+    layers = run_concurrently(spark, {"staging": register.staging, "marts": register.marts})
     return register.loaded() | layers["staging"] | layers["marts"]
 
 
-def quality_report(
-    spark: SparkSession, data_dir: str, *, marts_dir: str | None = None
-) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 30 declared checks, whichever fail, and report the failures of each."""
-    return quality.quality_report(_all_layers(spark, data_dir, marts_dir))
+    return quality.quality_report(_all_layers(spark, data_dir))
 
 
-def check_duplicate_keys(
-    spark: SparkSession, data_dir: str, *, marts_dir: str | None = None
-) -> DataFrame:
+def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the key values that break a declared uniqueness check."""
-    return quality.duplicate_keys(_all_layers(spark, data_dir, marts_dir))
+    return quality.duplicate_keys(_all_layers(spark, data_dir))
 
 
 def check_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +37,6 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unaccepted_values(Register(spark, data_dir).loaded())
 
 
-def mart_row_counts(
-    spark: SparkSession, data_dir: str, *, marts_dir: str | None = None
-) -> DataFrame:
+def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each mart."""
-    return quality.row_counts(_marts(spark, data_dir, marts_dir))
+    return quality.row_counts(open_marts(spark, data_dir).marts())

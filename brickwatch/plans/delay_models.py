@@ -9,12 +9,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickwatch import tables
 from brickwatch.models import dataset, evaluation, explanations, exploration
 from brickwatch.models.study import MODELS, DelayStudy, backtest
 from brickwatch.operators import features
 from brickwatch.operators.features import LABEL
 from brickwatch.plans import marts
-from brickwatch.plans.register import Register
+from brickwatch.plans.register import Register, open_marts
 from brickwatch.sources.warehouse import Warehouse
 
 # The day from which the backtest pretends to know nothing.
@@ -22,32 +23,32 @@ BACKTEST_CUT = dt.date(2023, 1, 1)
 
 
 def _study(spark: SparkSession, data_dir: str, target: str | None = None) -> DelayStudy:
-    return DelayStudy(Register(spark, data_dir).model_rows, target)
+    return DelayStudy(open_marts(spark, data_dir).model_rows, target)
 
 
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feature mart's rows with and without an outcome, and give the delay rate."""
-    return exploration.label_summary(Register(spark, data_dir).delay_features)
+    return exploration.label_summary(open_marts(spark, data_dir).delay_features)
 
 
 def delay_rate_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the delay rate of each builder risk tier and of the whole feature mart."""
-    return exploration.delay_rate_by_tier(Register(spark, data_dir).delay_features)
+    return exploration.delay_rate_by_tier(open_marts(spark, data_dir).delay_features)
 
 
 def builder_delay_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box plots of the builder's mean past delay for on-time and for delayed projects."""
-    return exploration.feature_box_stats(Register(spark, data_dir).delay_features)
+    return exploration.feature_box_stats(open_marts(spark, data_dir).delay_features)
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each feature alone separates delayed from on-time projects."""
-    return exploration.single_feature_auc(Register(spark, data_dir).delay_features)
+    return exploration.single_feature_auc(open_marts(spark, data_dir).delay_features)
 
 
 def delay_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the finished projects 80/20, reproducibly and with equal shares of delays."""
-    rows = Register(spark, data_dir).model_rows.select(
+    rows = open_marts(spark, data_dir).model_rows.select(
         "project_id", LABEL, "feat_builder_risk_tier", "feat_complaints_per_100_units"
     )
     return dataset.stratified_split(rows)
@@ -143,13 +144,17 @@ def delay_risk_watchlist(
 
 
 def delay_model_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run the whole study: store the feature mart, train both models on it and compare them.
+    """Run the whole study: train both models on the stored feature mart and compare them.
 
-    Reports, curves, importances, explanations and the watchlist go to ``<target>/delay_study``.
+    The mart is built first if ``data_dir`` has none. Reports, curves, importances, explanations and
+    the watchlist go to ``<target>/delay_study``.
     """
-    warehouse = Warehouse(spark, target)
-    stored_mart = marts.mart_delay_features(spark, data_dir, warehouse.root)
-    study = DelayStudy(dataset.one_row_per_project(stored_mart), target)
+    source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
+    if source.exists(tables.DELAY_FEATURES):
+        stored_mart = source.read(tables.DELAY_FEATURES)
+    else:
+        stored_mart = marts.mart_delay_features(spark, data_dir, warehouse.root)
+    study = DelayStudy(features.one_row_per_project(stored_mart), target)
     study.train_all()
     results = {
         "model_comparison": study.comparison(),

@@ -1,4 +1,4 @@
-"""Reports on localities and prices, straight from the loaded tables."""
+"""Reports on localities and prices."""
 
 import datetime as dt
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwatch.operators import approximate, builders, features, market, pricing, profiles
-from brickwatch.plans.register import REPORTING_DATE, Register
+from brickwatch.plans.register import REPORTING_DATE, Register, open_marts
 from brickwatch.runtime import run_concurrently
 
 
@@ -39,7 +39,7 @@ def supply_demand_dense_calendar(spark: SparkSession, data_dir: str) -> DataFram
 
 def latest_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each locality's most recent inventory, absorption and oversupply flag."""
-    return market.latest_market_snapshot(Register(spark, data_dir).market_volumes)
+    return market.latest_market_snapshot(open_marts(spark, data_dir).market_volumes)
 
 
 def locality_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,16 @@ def report_price_fairness(
     return pricing.price_fairness_report(register.projects, register.sales, as_of)
 
 
+def overpriced_launch_share(
+    spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORTING_DATE
+) -> DataFrame:
+    """Give the share of active projects quoted far above comparable sales, per launch year."""
+    return pricing.overpriced_launch_share(report_price_fairness(spark, data_dir, as_of=as_of))
+
+
 def locality_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each locality: its market, its price premiums and its exposure to risky builders."""
-    marts = Register(spark, data_dir).derive("market_volumes", "price_fairness", "model_rows")
+    marts = open_marts(spark, data_dir).derive("market_volumes", "price_fairness", "model_rows")
     return profiles.locality_profiles(*marts)
 
 

@@ -118,7 +118,7 @@ class Register:
         }
 
     def marts(self) -> dict[str, DataFrame]:
-        """The marts by name, derived but not stored, and the market without its prices."""
+        """The marts by name. The market may lack its prices."""
         volumes, prices, signals = self.derive("market_volumes", "price_fairness", "delay_features")
         return {
             tables.SCORECARD.name: self.scorecard,
@@ -126,3 +126,21 @@ class Register:
             tables.PRICE_FAIRNESS.name: prices,
             tables.DELAY_FEATURES.name: signals,
         }
+
+
+class BuiltRegister(Register):
+    """A register whose four marts are stored in ``data_dir``, and are read instead of derived."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark, data_dir)
+        self.scorecard = self.scorecard_measures = self.source.read(tables.SCORECARD)
+        self.supply_demand = self.market_volumes = self.source.read(tables.SUPPLY_DEMAND)
+        self.price_fairness = self.priced_projects = self.source.read(tables.PRICE_FAIRNESS)
+        self.delay_features = self.source.read(tables.DELAY_FEATURES)
+        self.model_rows = features.one_row_per_project(self.delay_features)
+
+
+def open_marts(spark: SparkSession, data_dir: str) -> Register:
+    """The marts as of their last build in ``data_dir``; without one, derived from its tables."""
+    is_built = all(map(Warehouse(spark, data_dir).exists, tables.MARTS))
+    return (BuiltRegister if is_built else Register)(spark, data_dir)

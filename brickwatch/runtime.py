@@ -21,6 +21,10 @@ SESSION_DEFAULTS = {
     # Joins on a dominant builder or locality rely on adaptive execution to split the hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spares a sort of every task's rows, since a task writes one segment or very few.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A full build has more generated stages than the default of 100, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

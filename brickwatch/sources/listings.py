@@ -121,9 +121,12 @@ def assemble_listing(pages: DataFrame, layout: Layout, max_pages: int | None = N
     is_listed = F.col("listing") == layout.dataset
     if max_pages is not None:
         pages = pages.where(F.col("page_no") <= max_pages)
-    crawls = pages.where(is_listed).select("crawl_id").distinct()
-    parsed = parse_pages(lookup(pages, crawls, ["crawl_id"], "left_semi"), listings=[layout])
-    parsed = checkpoint(parsed).withColumn("record_count", F.array_size("records"))
+    # The pages of other listings need parsing only if one of them could stop a crawl of this one.
+    crawls = pages.groupBy("crawl_id").agg((F.min(is_listed) != F.max(is_listed)).alias("is_mixed"))
+    if crawls.where(F.col("is_mixed")).isEmpty():
+        pages = pages.where(is_listed)
+    parsed = checkpoint(parse_pages(pages, listings=[layout]))
+    parsed = parsed.withColumn("record_count", F.array_size("records"))
 
     names, positions = F.col("column_names"), F.col("positions")
     target_positions = [header_position(names, layout.headers_for(t)) for t in layout.aliases]

@@ -5,7 +5,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from brickwatch.models.dataset import one_row_per_project
 from brickwatch.operators import features
 from brickwatch.operators.features import FEATURES
 from brickwatch.operators.staging import stg_projects
@@ -37,7 +36,8 @@ def test_a_project_repeats_for_each_scorecard_row_of_its_builder():
 
 def test_model_rows_are_the_riskiest_copies_in_the_mart(spark, odd_dir):
     register = Register(spark, odd_dir)
-    assert values(register.model_rows) == values(one_row_per_project(register.delay_features))
+    riskiest = features.one_row_per_project(register.delay_features)
+    assert values(register.model_rows) == values(riskiest)
 
 
 @pytest.mark.parametrize(("count", "true_rate"), [(1, "0.25"), (7, "1.75")])

@@ -26,7 +26,8 @@ ODD_PAGES = [
     {"crawl_id": 3, "listing": "complaints", "html": "<table><td>ID<td>Builder<tr><td>C1"},
     {"crawl_id": 3, "listing": "complaints", "page_no": 2, "html": "<table><td>Date<tr><td>x"},
     {"crawl_id": 4, "listing": "agents", "html": "<table><tr><td>1<td>"},
-    {"crawl_id": 5, "html": ""},
+    {"crawl_id": 5, "listing": "agents", "html": ""},
+    {"crawl_id": 5, "page_no": 2, "html": "<table><tr><th>Reg No<tr><td>P5"},
 ]
 
 

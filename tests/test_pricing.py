@@ -34,6 +34,11 @@ def test_the_benchmark_pools_four_calendar_quarters_of_at_least_ten_sales():
     ]
 
 
+def test_sales_that_all_follow_the_reporting_date_have_one_benchmark_quarter():
+    benchmarks = pricing.trailing_price_benchmark(sales(*[{}] * 10), as_of=dt.date(2010, 1, 1))
+    assert values(benchmarks, "benchmark_quarter") == [(dt.date(2020, 1, 1),)]
+
+
 @pytest.mark.parametrize(
     ("sold_on", "quarters"),
     [("2019-12-31", ["2019-10-01", "2020-01-01", "2020-04-01"]), ("2021-02-01", ["2021-01-01"])],

@@ -1,13 +1,14 @@
 """Jobs that are stopped and run again end with the same tables as jobs that never stop."""
 
 import itertools
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from brickwatch import tables
-from brickwatch.plans import data_checks, deliveries, marts, streams
+from brickwatch.plans import data_checks, deliveries, market_reports, marts, streams
 from brickwatch.sources.keyed_tables import KeyedTable
 from brickwatch.streaming import maintenance
 from brickwatch.streaming.arrivals import read_arrivals
@@ -86,10 +87,12 @@ def test_only_changed_projects_get_a_new_load_time_and_only_once(spark, odd_dir,
     assert values(warehouse.read(tables.PROJECTS)) == first
 
 
-def test_a_rebuild_replaces_stale_marts_and_can_be_limited_to_one_layer(spark, odd_dir, warehouse):
-    for mart in tables.MARTS:
-        warehouse.replace(mart, table("stale string", ("row",)))
-    counts = marts.build_warehouse(spark, odd_dir, warehouse.root, layer="marts")
+def test_readers_see_the_stored_marts_until_a_rebuild_replaces_them(spark, odd_dir, warehouse):
+    root = shutil.copytree(odd_dir, warehouse.root)
+    counts = marts.build_warehouse(spark, root, root, layer="marts")
     assert values(counts, "layer") == [("marts",)] * 4
-    report = data_checks.quality_report(spark, odd_dir, marts_dir=warehouse.root)
-    assert_matches_definition(report, "quality_report", odd_dir)
+    warehouse.replace(tables.SCORECARD, table("stale string", ("row",)))
+    assert (tables.SCORECARD.name, 1) in values(data_checks.mart_row_counts(spark, root))
+    marts.mart_builder_scorecard(spark, root, root)
+    for job in (data_checks.quality_report, market_reports.locality_drillthrough):
+        assert_matches_definition(job(spark, root), job.__name__, odd_dir)
