@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from brickwatch.functions.text import strip
 
 # The accepted spellings: day-month-year, day/month/year and year-month-day.
-_DAY_FIRST = r"\A(\d{1,2})([-/])(\d{1,2})\2(\d{4})\z"
-_YEAR_FIRST = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
+_DAY_FIRST = r"(\d\d?)([-/])(\d\d?)\2(?!0000)(\d{4})"
+_YEAR_FIRST = r"(?!0000)(\d{4})-(\d\d?)-(\d\d?)"
+_DATE_OR_OTHER_TEXT = rf"(?s)\A(?U:\s*+)(?:{_DAY_FIRST}|{_YEAR_FIRST})(?U:\s*+)\z|\A.++"
 
 
 def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
@@ -19,10 +20,9 @@ def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     Each value is read on its own, so one file may mix spellings. ``extra_formats`` are Spark
     datetime patterns to try afterwards, such as ``d.M.yyyy``.
     """
-    stripped = strip(text)
-    year_first = F.regexp_replace(stripped, _DAY_FIRST, "$4-$3-$1")
-    standard = F.when(year_first.rlike(_YEAR_FIRST), year_first.try_cast("date"))
-    return F.coalesce(standard, *(F.try_to_date(stripped, form) for form in extra_formats))
+    # The groups of the spelling that is not used stay empty, so other text leaves only dashes.
+    standard = F.try_to_date(F.regexp_replace(text, _DATE_OR_OTHER_TEXT, "$4$5-$3$6-$1$7"))
+    return F.coalesce(standard, *(F.try_to_date(strip(text), form) for form in extra_formats))
 
 
 def quarter_start(date: Column | str) -> Column:

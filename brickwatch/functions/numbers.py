@@ -18,8 +18,9 @@ _NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
 
 def _number_text(text: Column, suffix: str = "") -> Column:
     """The number that ``text`` consists of, apart from padding and ``suffix``; otherwise null."""
-    number = F.regexp_extract(text, rf"(?U)\A\s*+({_NUMBER})\s*+{suffix}\s*+\z", 1)
-    return F.when(number != "", number)
+    pattern = rf"(?U)\A\s*+({_NUMBER})\s*+{suffix}\s*+\z"
+    # Empty text in place of a null would cost the cast an exception for every unreadable value.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def parse_amount(text: Column, precision: int) -> Column:

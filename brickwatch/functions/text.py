@@ -12,6 +12,9 @@ WHITE_SPACE = (
     "\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Capitalized words with only spaces, digits and punctuation between them, and no padding.
+_STANDARD_ASCII_NAME = r"\A[A-Z][a-z]*+(?:[ -@]++(?:[A-Z][a-z]*+)?+)*+(?<! )\z"
+
 
 def strip(text: Column) -> Column:
     """``text`` without outer Unicode white space."""
@@ -32,12 +35,15 @@ def title_case(text: Column) -> Column:
     """Capitalize every run of letters: ``o'vel a-b 3rd`` becomes ``O'Vel A-B 3Rd``.
 
     ``initcap`` starts a word only after a space, so each run borrows a space for the call and
-    gives it back afterwards. That is slow, and is skipped for text that is right already.
+    gives it back afterwards.
     """
-    has_wrong_case = text.rlike(r"(?:\A|\P{L})\p{Ll}|\p{L}[\p{Lu}\p{Lt}]")
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    corrected = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(has_wrong_case, corrected).otherwise(text)
+    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+
+
+def standard_name(text: Column) -> Column:
+    """``text`` stripped and title-cased. Most names are so already, which is quick to tell."""
+    return F.when(text.rlike(_STANDARD_ASCII_NAME), text).otherwise(title_case(strip(text)))
 
 
 def label_by_keywords(text: Column, keywords: Mapping[str, Sequence[str]]) -> Column:

@@ -17,6 +17,12 @@ from brickwatch.sources import paths
 
 _INPUT_COLUMNS = "position int, feature_name string, fill_value double"
 
+# Starting a task takes about as long as a pass over this many rows.
+_TASK_OVERHEAD_ROWS = 10_000
+
+# MLlib caches a task's rows as one block, at roughly 200 bytes each.
+_MAX_ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -77,7 +83,7 @@ def _task_count(rows: int) -> int:
     Boosting makes a pass per tree level, 800 by default. A pass costs the rows per task plus an
     overhead per task, and that sum is smallest when the tasks grow with the root of the rows.
     """
-    return math.ceil(math.sqrt(rows / 10_000))
+    return math.ceil(max(math.sqrt(rows / _TASK_OVERHEAD_ROWS), rows / _MAX_ROWS_PER_TASK))
 
 
 def train_boosted_trees(

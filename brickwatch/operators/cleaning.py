@@ -15,7 +15,7 @@ from brickwatch.functions.dates import parse_date
 from brickwatch.functions.headers import column, distinct_names, normalize_header
 from brickwatch.functions.housing import MAX_UNIT_PRICE, MIN_UNIT_PRICE, has_plausible_price
 from brickwatch.functions.numbers import parse_amount, parse_count
-from brickwatch.functions.text import blank_to_null, label_by_keywords, strip, title_case
+from brickwatch.functions.text import blank_to_null, label_by_keywords, standard_name, strip
 from brickwatch.operators.relational import compute_once, first_per_key
 from brickwatch.sources import layouts
 from brickwatch.sources.layouts import Layout
@@ -108,7 +108,7 @@ def coerce_counts(
 
 def normalize_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Strip and title-case names, so that spellings of one name become equal."""
-    return _map_columns(df, names, lambda text: title_case(strip(text)))
+    return _map_columns(df, names, standard_name)
 
 
 def normalize_status(
@@ -149,6 +149,15 @@ def has_id(layout: Layout) -> Column:
     return is_void.eqNullSafe(False)
 
 
+def mark_defects(records: DataFrame, layout: Layout) -> DataFrame:
+    """Conform ``records`` and add ``defect``: why one cannot claim its key, or null if it can."""
+    conformed, defect = conform(records, layout), F.when(~has_id(layout), "missing_id")
+    if layout.dataset == layouts.DEEDS.dataset:
+        conformed = derive_unit_price(parse_amounts(conformed))
+        defect = F.coalesce(sale_defect(), defect)
+    return conformed.withColumn("defect", defect)
+
+
 def dedupe_by_key(df: DataFrame, layout: Layout, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Drop records without a key and keep the first record of each stripped key."""
     keyed = df.where(has_id(layout)).withColumn(layout.key, strip(F.col(layout.key)))

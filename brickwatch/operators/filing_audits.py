@@ -15,7 +15,9 @@ from brickwatch.sources.layouts import Layout
 def audit_dates(filings: DataFrame, layout: Layout) -> DataFrame:
     """Each date field of each line, as ``parsed``, ``missing`` or ``unreadable``."""
     fields = list(cleaning.DATE_COLUMNS[layout.dataset])
-    lines = cleaning.conform(filings, layout).select("line_no", *fields).distinct()
+    lines = cleaning.conform(filings, layout).select("line_no", *fields)
+    if layout.resends_lines:
+        lines = lines.distinct()
     outcome = (
         F.when(F.col("parsed_date").isNotNull(), "parsed")
         .when(F.col("text").isNull(), "missing")
@@ -62,18 +64,14 @@ def rejected_lines(filings: DataFrame, layout: Layout) -> DataFrame:
     Added are ``record_id``, the ``reason`` and, for a ``repeated_id``, the ``kept_line_no``.
     Of the copies of a kept line one is kept and each other one is rejected.
     """
-    lines = cleaning.conform(filings.withColumn("original", F.struct("*")), layout)
-    defect = F.when(~cleaning.has_id(layout), "missing_id")
-    if layout.dataset == layouts.DEEDS.dataset:
-        lines = cleaning.derive_unit_price(cleaning.parse_amounts(lines))
-        defect = F.coalesce(cleaning.sale_defect(), defect)
+    lines = cleaning.mark_defects(filings.withColumn("original", F.struct("*")), layout)
     # Copies differ only in the row id, which the checkpoint pins for both readers below.
     lines = checkpoint(
         lines.select(
             "original",
             "line_no",
             strip(F.col(layout.key)).alias("record_id"),
-            defect.alias("defect"),
+            "defect",
             F.monotonically_increasing_id().alias("row_id"),
         )
     )

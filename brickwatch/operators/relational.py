@@ -22,8 +22,8 @@ def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into each of
     its conditions, which would parse one text several times. It stops at a generator.
     """
-    row = F.struct(*(value.alias(name) for name, value in values.items()))
-    computed = df.withColumn("_computed", F.explode(F.array(row)))
+    row = F.struct(*map(column, values))
+    computed = df.withColumns(dict(values)).withColumn("_computed", F.explode(F.array(row)))
     unpacked = {name: F.col("_computed")[name] for name in values}
     return computed.withColumns(unpacked).drop("_computed")
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from brickwatch import tables
-from brickwatch.operators import cleaning
+from brickwatch.plans.ingestion import load_records
 from brickwatch.runtime import run_concurrently
 from brickwatch.sources import csv_files, downloads, layouts, listings
 from brickwatch.sources.layouts import Layout
@@ -28,11 +28,11 @@ def _ingest_listing(
     warehouse = Warehouse(spark, target)
     pages = Warehouse(spark, data_dir).read(tables.LISTING_PAGES)
     records = listings.assemble_listing(pages, layout, max_pages)
-    cleaned = cleaning.clean(records.drop("other_cells"), layout, listings.LISTING_ORDER)
+    targets = records.drop("other_cells")
     snapshot = warehouse.folder("snapshots", layout.landing_name)
     writes = {
         "snapshot": partial(csv_files.write_csv, records, snapshot),
-        "table": partial(warehouse.load, layout.table, cleaned),
+        "table": partial(load_records, targets, layout, listings.LISTING_ORDER, warehouse),
     }
     run_concurrently(spark, writes)
     return warehouse.read(layout.table, also="page_id bigint").select(*layout.aliases, "page_id")
@@ -72,11 +72,10 @@ def ingest_deed_downloads(
     warehouse = Warehouse(spark, target)
     files = Warehouse(spark, data_dir).read(tables.DEED_DOWNLOADS)
     records = downloads.download_records(downloads.choose_files(files))
-    sales = cleaning.clean(records, layouts.DEEDS, downloads.DOWNLOAD_ORDER)
     problems = downloads.delivery_problems(files)
     writes = {
         "problems": partial(warehouse.replace, tables.DOWNLOAD_PROBLEMS, problems),
-        "sales": partial(warehouse.load, tables.SALES, sales),
+        "sales": partial(load_records, records, layouts.DEEDS, downloads.DOWNLOAD_ORDER, warehouse),
     }
     run_concurrently(spark, writes)
     return warehouse.read(tables.SALES, also="file_id bigint").drop(tables.LOADED_AT)

@@ -62,11 +62,9 @@ def download_records(files: DataFrame, layout: Layout = DEEDS) -> DataFrame:
         F.posexplode(csv_records(F.col("content"))).alias("record_no", "record"),
     )
     split = records.where(F.col("record_no") > 0).withColumn("fields", csv_fields(F.col("record")))
-    targets = {
-        name: unquote(F.try_element_at("fields", F.col("positions")[index]))
-        for index, name in enumerate(layout.aliases)
-    }
-    return compute_once(split, targets).select(*DOWNLOAD_ORDER, *targets)
+    texts = F.transform("positions", lambda position: unquote(F.try_element_at("fields", position)))
+    targets = [F.col("texts")[index].alias(name) for index, name in enumerate(layout.aliases)]
+    return compute_once(split, {"texts": texts}).select(*DOWNLOAD_ORDER, *targets)
 
 
 def delivery_problems(files: DataFrame, layout: Layout = DEEDS) -> DataFrame:

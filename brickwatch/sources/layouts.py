@@ -19,6 +19,7 @@ class Layout:
         landing_name: The one of them under which received filings are written.
         aliases: For each target column, the normalized headers that stand for it, preferred ones
             first. A header that equals the target beats them all.
+        resends_lines: Whether its source may send a line again under the same number.
     """
 
     dataset: str
@@ -27,6 +28,7 @@ class Layout:
     file_names: tuple[str, ...]
     landing_name: str
     aliases: Mapping[str, tuple[str, ...]]
+    resends_lines: bool = False
 
     @property
     def key(self) -> str:
@@ -131,6 +133,7 @@ DEEDS = Layout(
         ),
         "property_type": ("property_nature", "nature", "schedule_type"),
     },
+    resends_lines=True,
 )
 
 ALL = (PROJECTS, COMPLAINTS, DEEDS)

@@ -89,12 +89,22 @@ class Warehouse:
         writes = {name: partial(self.replace, Table(name), rows) for name, rows in tables.items()}
         return run_concurrently(self.spark, writes)
 
-    def load(self, table: Table, rows: DataFrame, loaded_at: dt.datetime | None = None) -> bool:
+    def load(
+        self,
+        table: Table,
+        rows: DataFrame,
+        loaded_at: dt.datetime | None = None,
+        *,
+        probe: DataFrame | None = None,
+    ) -> bool:
         """Replace ``table`` with ``rows`` under one load time, and tell whether that happened.
 
         An empty delivery is taken for a failed one and leaves an existing table alone.
+
+        Args:
+            probe: A table that is empty exactly if ``rows`` is, but yields its first row sooner.
         """
-        if self.exists(table) and rows.isEmpty():
+        if self.exists(table) and (rows if probe is None else probe).isEmpty():
             logger.warning("No rows for %s; the stored table stays", table.name)
             return False
         self.replace(table, rows.withColumn(LOADED_AT, load_time(loaded_at)))

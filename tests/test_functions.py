@@ -27,6 +27,7 @@ def session(spark):
 def test_dates_are_read_day_first_and_never_guessed():
     readable = ["02-01-2020", "2/1/2020", "2020-01-02", "\xa02020-1-2\t"]
     unreadable = ["31/02/2020", "12/31/2020", "2-1/2020", "2/1/20", "2020", "2020-01-02T00", None]
+    unreadable += ["", "1/1/0000", "x 2/1/2020", "2/1/2020\nx", "2/1/\N{TELUGU DIGIT TWO}020"]
     expected = dict.fromkeys(readable, dt.date(2020, 1, 2)) | dict.fromkeys(unreadable)
     assert evaluate(dates.parse_date, expected) == expected
 
@@ -93,8 +94,9 @@ def test_percent_is_exact_where_floating_point_is_not():
 @in_batches
 @given(st.lists(st.text("abZÉéñ'-3. \t\xa0"), min_size=60))
 def test_names_are_stripped_and_title_cased_like_python(names):
-    expected = {name: name.strip().title() for name in [*names, "o'neil a-b 3rd", "LB  Nagar"]}
-    assert evaluate(lambda t: text.title_case(text.strip(t)), expected) == expected
+    typical = ["o'neil a-b 3rd", "LB  Nagar", "Lake View 2", "Lake View ", "McLake", "Lake 2nd"]
+    expected = {name: name.strip().title() for name in names + typical}
+    assert evaluate(text.standard_name, expected) == expected
 
 
 def test_headers_normalize_alike_as_names_and_as_values():

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from brickwatch.operators import relational
 from brickwatch.operators.relational import compute_once, first_per_key, lookup
 from tests.support import physical_plan, table, values
 
@@ -31,6 +32,13 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, configure):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
+def test_only_a_table_measured_to_be_small_is_broadcast(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", limit)
+    joined = spark.range(500).join(relational.broadcast_if_small(spark.range(100)), "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+
+
 def test_copies_of_a_key_shrink_before_the_shuffle(spark):
     copies = spark.range(1_000, numPartitions=4).withColumn("key", F.least("id", F.lit(2)))
     first = first_per_key(copies, "key", [-F.col("id")])
