@@ -60,7 +60,7 @@ class Database:
         if not is_local(spark) or "cluster" in spark.sparkContext.master:
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
         logger.warning("%s is unset; using an embedded in-memory database", URL_SETTING)
-        return cls(spark, _EMBEDDED_URL, connections=1)
+        return cls(spark, _EMBEDDED_URL, connections=4)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{"fetchsize": BATCH_SIZE, **self.options})

@@ -33,7 +33,7 @@ def stored(name: str) -> Column:
 class KeyedTable:
     """A table with one row per key, opened for changes. Null is a key value like any other.
 
-    Opening the table completes a merge that an earlier run had to leave halfway.
+    A merge that was left halfway is completed when the table is next opened or merged into.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
@@ -73,6 +73,7 @@ class KeyedTable:
             update_when: Whether a stored row is updated, over :func:`incoming` and :func:`stored`.
             updates: New values of an updated row, where they are not simply the incoming ones.
         """
+        self._finish_interrupted_merges()
         if not self.warehouse.exists(self.table):
             self.warehouse.replace(self.table, changes)
             return

@@ -94,16 +94,20 @@ def write(folder, size=400):
         return pick([date] * 9 + [None])
 
     def project():
+        builder, due = pick(BUILDERS), day(2021)
+        # Some builders tend to be late, which gives the delay models something to find.
+        days_late = 30 * (BUILDERS.index(builder) % 7 - 2 + draw.randint(-4, 4))
+        delivered = due and due + dt.timedelta(days_late)
         return {
             "project_name": pick(["Lake View", None]),
-            "builder_name": pick(BUILDERS),
+            "builder_name": builder,
             "district": pick(DISTRICTS),
             "locality": pick([*LOCALITIES, "Unsold"]),
             "project_type": pick(["residential", "Mixed", None]),
             "approved_units": pick([0, 1, 8, 40, 333, -20, None]),
             "registration_date": day(2019),
-            "expected_completion_date": day(2021),
-            "actual_completion_date": pick([day(2021), day(2021), None]),
+            "expected_completion_date": due,
+            "actual_completion_date": pick([*[delivered] * 6, day(2019), None, None]),
             "project_status": pick(STATUSES),
             "launch_price_psf": pick([None, 0, draw.randrange(3_000, 9_000)]),
         }

@@ -11,6 +11,7 @@ from brickwatch.operators.features import FEATURES, POINT_IN_TIME_FEATURES
 from brickwatch.plans import delay_models
 from brickwatch.plans.delay_models import BACKTEST_CUT
 from brickwatch.runtime import run_concurrently
+from tests import odd_register
 from tests.support import defined_rows, values
 
 # The jobs that use kept models rather than fitting their own.
@@ -33,11 +34,12 @@ def target(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, sample_dir, target):
-    """Each job's result by name. The trees are trained twice, independently."""
+def results(spark, target, tmp_path_factory):
+    """Each job's result on an odd register. The trees are trained twice, independently."""
+    data_dir = odd_register.write(tmp_path_factory.mktemp("register"), size=2_000)
 
     def run(job, *arguments):
-        return job(spark, sample_dir, *arguments).toPandas()
+        return job(spark, data_dir, *arguments).toPandas()
 
     fits = {
         "delay_model_run": partial(run, delay_models.delay_model_run, str(target)),
@@ -125,7 +127,7 @@ def test_held_out_figures_agree_and_match_the_best_single_feature(
     assert summary.train_rows + summary.test_rows == split.is_delayed.count()
     assert summary.roc_auc == approx(area_by_pairs(scores, labels))
     raw = wide(results["delay_feature_matrix"], "raw_value")[is_test]
-    assert summary.roc_auc > area_by_pairs(raw.feat_builder_delay_rate_pct, labels) - 0.1
+    assert summary.roc_auc > area_by_pairs(raw.feat_builder_delay_rate_pct, labels) - 0.1 > 0.5
 
     curve = of_model("delay_roc_curve").sort_values(["true_positives", "false_positives"])
     assert len(curve) == scores.nunique() + 1
