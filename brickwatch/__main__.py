@@ -39,6 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the job's input")
         command.add_argument("--output", metavar="PATH", help="write the result to this new path")
+        command.add_argument("--order-by", metavar="SQL", help="sort the result for reading")
         for option in inspect.signature(job).parameters:
             if option in JOB_OPTIONS:
                 flag = "--" + option.replace("_", "-")
@@ -49,12 +50,14 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job, and write its result as Parquet or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
+    job, output, order = options.pop("job"), options.pop("output"), options.pop("order_by")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = create_session()
     if "where" in options:
         options["where"] = F.expr(options["where"])
     result = job(spark, **options)
+    if order:
+        result = spark.sql("SELECT * FROM {result} ORDER BY " + order, result=result)
     if output:
         result.write.parquet(output)
     else:

@@ -1 +1,4 @@
-"""DataFrame-to-DataFrame building blocks. None of them knows where its input is stored."""
+"""DataFrame-to-DataFrame building blocks. None of them knows where its input is stored.
+
+Those that rank rows or take exact quantiles run Spark jobs when they are called.
+"""

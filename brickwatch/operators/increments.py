@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brickwatch.operators import market
 from brickwatch.operators.market import DEMAND_MEASURES, MARKET_CELL, SUPPLY_MEASURES
-from brickwatch.operators.relational import lookup
+from brickwatch.operators.relational import broadcast_if_small, lookup
 from brickwatch.runtime import checkpoint
 
 
@@ -40,7 +40,7 @@ def refreshed_market_rows(
 
     all_sales = stored_sales.unionByName(new_sales).withColumnsRenamed(cell)
     fresh_demand = market.quarterly_demand(
-        lookup(all_sales, changed, MARKET_CELL, "left_semi", match_nulls=True)
+        lookup(all_sales, broadcast_if_small(changed), MARKET_CELL, "left_semi", match_nulls=True)
     )
     known_demand = (
         rows.where(F.col("units_sold") > 0)

@@ -31,6 +31,9 @@ FAIR_FROM = Decimal("0.9")
 
 BENCHMARK_POOL = ("locality", "benchmark_quarter")
 
+# A median of prices is a whole number of thousandths of a rupee, and integers are fast and exact.
+_MILLS_PER_RUPEE = 1_000
+
 _PRICE = "price_per_sqft"
 _PRICE_CELL = ("locality", "registration_quarter")
 _LAUNCH_CELL = ("locality", "launch_quarter")
@@ -50,21 +53,25 @@ def quarterly_price_stats(staged_sales: DataFrame) -> DataFrame:
     )
 
 
+def _median_mills() -> Column:
+    return (F.col("median_price") * _MILLS_PER_RUPEE).cast("bigint")
+
+
 def rolling_market_price(stats: DataFrame, quarters: int = TRAILING_QUARTERS) -> DataFrame:
     """Add the market price: the plain mean of the medians of a locality's last ``quarters`` rows.
 
-    ``trailing_median_sum`` and ``trailing_quarters`` hold that mean as an exact fraction.
+    ``trailing_mills`` over ``trailing_quarters`` is that mean as an exact fraction.
     """
     recent = (
         Window.partitionBy("locality")
         .orderBy(F.asc_nulls_last("registration_quarter"))
         .rowsBetween(1 - quarters, Window.currentRow)
     )
-    mean = F.col("trailing_median_sum").cast("double") / F.col("trailing_quarters")
+    mean = F.col("trailing_mills") / (F.col("trailing_quarters") * _MILLS_PER_RUPEE)
     return stats.withColumns(
         {
-            "trailing_median_sum": F.sum("median_price").over(recent),
-            "trailing_quarters": F.count("*").over(recent).cast("int"),
+            "trailing_mills": F.sum(_median_mills()).over(recent),
+            "trailing_quarters": F.count("*").over(recent),
             "trailing_4q_txn_count": F.sum("transaction_count").over(recent),
         }
     ).withColumn("trailing_4q_median", mean)
@@ -94,14 +101,13 @@ def price_fairness(
 
     The quarter's median stands for the launch price, so such projects share one premium.
     """
-    median, total = F.col("median_price"), F.col("trailing_median_sum")
-    quarters = F.col("trailing_quarters")
+    total, quarters = F.col("trailing_mills"), F.col("trailing_quarters")
     market = rolling_market_price(quarterly_price_stats(staged_sales)).select(
         *_PRICE_CELL,
-        rounded(median, 0).alias("launch_price_per_sqft"),
-        rounded_ratio(total, quarters, 0).alias("market_median_per_sqft"),
+        rounded(F.col("median_price"), 0).alias("launch_price_per_sqft"),
+        rounded_ratio(total, quarters * _MILLS_PER_RUPEE, 0).alias("market_median_per_sqft"),
         F.col("trailing_4q_txn_count").alias("market_txn_count"),
-        percent(median * quarters - total, total).alias("premium_over_market_pct"),
+        percent(_median_mills() * quarters - total, total).alias("premium_over_market_pct"),
     )
     return launch_market_lookup(staged_projects, market, "registration_quarter", "inner").select(
         "project_id",

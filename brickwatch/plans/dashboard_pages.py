@@ -153,10 +153,12 @@ def absorption_trend(
     return dashboard.absorption_trend(open_marts(spark, data_dir).market_volumes, localities)
 
 
-def inventory_heatmap(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def inventory_heatmap(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, localities: Localities = None
+) -> DataFrame:
     """Write the locality by quarter matrix of inventory, and give its cells with health bands."""
     visuals = Warehouse(spark, target).section("dashboard")
-    heatmap = dashboard.inventory_heatmap(open_marts(spark, data_dir).market_volumes)
+    heatmap = dashboard.inventory_heatmap(open_marts(spark, data_dir).market_volumes, localities)
     cells = visuals.replace(tables.Table("inventory_heatmap"), heatmap)
     visuals.replace(tables.Table("inventory_matrix"), dashboard.inventory_matrix(cells))
     return cells

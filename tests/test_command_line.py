@@ -20,9 +20,10 @@ def test_options_reach_the_job_and_its_result_is_written(spark, odd_dir, tmp_pat
 
 
 def test_a_result_is_shown_by_default(spark, odd_dir, capsys):
-    main(["market_kpis", odd_dir, "--where", "locality = 'Hill'", "--by", "locality"])
+    options = ["--where", "locality IN ('Hill', 'Unsold')", "--by", "locality"]
+    main(["market_kpis", odd_dir, *options, "--order-by", "locality DESC"])
     shown = capsys.readouterr().out
-    assert "Hill" in shown and "Center" not in shown
+    assert shown.index("Unsold") < shown.index("Hill") and "Center" not in shown
 
 
 def test_an_option_that_the_job_lacks_is_refused():

@@ -10,6 +10,42 @@ from tests.support import assert_matches_definition, physical_plan
 
 DEFINED_JOBS = [name for name in jobs() if name in definition_names()]
 
+# The jobs that SQL cannot state, by the module that tests them in another way.
+OTHER_JOBS = {
+    "test_ingestion": ["ingest_csv_folder"],
+    "test_database": ["load_database_tables"],
+    "test_dashboard": ["publish_dashboard"],
+    "test_downloads": ["download_header_mapping", "download_problems", "ingest_deed_downloads"],
+    "test_listings": [
+        "listing_table_cells",
+        "listing_crawl_summary",
+        "ingest_project_listings",
+        "ingest_complaint_listings",
+    ],
+    "test_approximate": [
+        "approx_builder_risk_tiers",
+        "approx_distinct_builders",
+        "approx_trailing_price_benchmark",
+    ],
+    "test_delay_models": [
+        "delay_holdout_split",
+        "delay_feature_matrix",
+        "train_delay_logistic",
+        "train_delay_boosted_trees",
+        "score_projects",
+        "delay_classification_report",
+        "delay_confusion_matrix",
+        "delay_roc_curve",
+        "delay_feature_importance",
+        "explain_delay_predictions",
+        "explanation_summary",
+        "explanation_waterfall",
+        "delay_risk_watchlist",
+        "delay_model_run",
+        "delay_model_backtest",
+    ],
+}
+
 # The jobs that have something to do, or something to report, even without any rows.
 JOBS_FOR_EMPTY_TABLES = [
     "ingest_load_only",
@@ -46,7 +82,7 @@ def checks(request, spark, sample_dir, odd_dir, empty_dir):
     selected = [
         (item.callspec.params["data"], item.callspec.params["name"])
         for item in request.session.items
-        if item.module is request.module
+        if "checks" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(5)
     yield {
@@ -59,3 +95,7 @@ def checks(request, spark, sample_dir, odd_dir, empty_dir):
 @pytest.mark.parametrize(("data", "name"), CASES)
 def test_job_matches_its_definition(checks, data, name):
     checks[data, name].result()
+
+
+def test_no_job_goes_untested():
+    assert set(jobs()) == set(DEFINED_JOBS).union(*OTHER_JOBS.values())
