@@ -1,6 +1,7 @@
 """The dependency graph from the loaded tables to the marts."""
 
 import datetime as dt
+import threading
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,16 @@ from brickwatch.sources.warehouse import Warehouse
 REPORTING_DATE = dt.date(2025, 12, 31)
 
 
+class _relation(cached_property):
+    """A cached property that is derived only once, even if several threads ask for it together."""
+
+    def __get__(self, register, owner=None):
+        if register is None:
+            return self
+        with register.locks.setdefault(self.attrname, threading.Lock()):
+            return super().__get__(register, owner)
+
+
 class Register:
     """The three loaded tables in ``data_dir`` and the relations that follow from them.
 
@@ -22,73 +33,74 @@ class Register:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.source = Warehouse(spark, data_dir)
+        self.locks: dict[str, threading.Lock] = {}
 
-    @cached_property
+    @_relation
     def projects(self) -> DataFrame:
         return self.source.read(tables.PROJECTS)
 
-    @cached_property
+    @_relation
     def complaints(self) -> DataFrame:
         return self.source.read(tables.COMPLAINTS)
 
-    @cached_property
+    @_relation
     def sales(self) -> DataFrame:
         return self.source.read(tables.SALES)
 
-    @cached_property
+    @_relation
     def stg_projects(self) -> DataFrame:
         return staging.stg_projects(self.projects)
 
-    @cached_property
+    @_relation
     def stg_builders(self) -> DataFrame:
         return staging.stg_builders(self.stg_projects)
 
-    @cached_property
+    @_relation
     def stg_complaints(self) -> DataFrame:
         return staging.stg_complaints(self.complaints)
 
-    @cached_property
+    @_relation
     def stg_transactions(self) -> DataFrame:
         return staging.stg_transactions(self.sales)
 
-    @cached_property
+    @_relation
     def scorecard_measures(self) -> DataFrame:
         """The scorecard without its quartiles and tier, and so without a sort of all builders."""
         return builders.scorecard_measures(self.stg_projects, self.stg_complaints)
 
-    @cached_property
+    @_relation
     def scorecard(self) -> DataFrame:
         return builders.builder_scorecard(self.stg_projects, self.stg_complaints)
 
-    @cached_property
+    @_relation
     def supply_demand(self) -> DataFrame:
         return market.supply_demand(self.stg_projects, self.stg_transactions)
 
-    @cached_property
+    @_relation
     def market_volumes(self) -> DataFrame:
         """The supply and demand mart without its two price columns, at a fraction of the cost."""
         return market.supply_demand(self.stg_projects, self.stg_transactions, with_prices=False)
 
-    @cached_property
+    @_relation
     def market_snapshot(self) -> DataFrame:
         """Each locality's latest state, computed now so that it can overlap with the scorecard."""
         return checkpoint(market.latest_market_snapshot(self.market_volumes))
 
-    @cached_property
+    @_relation
     def price_fairness(self) -> DataFrame:
         return pricing.price_fairness(self.stg_projects, self.stg_transactions)
 
-    @cached_property
+    @_relation
     def priced_projects(self) -> DataFrame:
         """The price fairness mart without its price columns, at a fraction of the cost."""
         return pricing.priced_projects(self.stg_projects, self.stg_transactions)
 
-    @cached_property
+    @_relation
     def delay_features(self) -> DataFrame:
         scorecard, snapshot = self.derive("scorecard", "market_snapshot")
         return features.delay_features(self.stg_projects, scorecard, snapshot)
 
-    @cached_property
+    @_relation
     def model_rows(self) -> DataFrame:
         """The feature mart with only the riskiest copy of each project."""
         scorecard, snapshot = self.derive("scorecard", "market_snapshot")

@@ -1,4 +1,4 @@
--- Each feature's ROC area, from the rank sum of the delayed rows.
+-- Each feature's ROC area, from the rank sum of the delayed rows, for a mart that has rows.
 -- uses: mart_delay_features
 WITH stacked AS (
     FROM (SELECT is_delayed, COLUMNS('^feat_.*')::DOUBLE AS '\0' FROM mart_delay_features)

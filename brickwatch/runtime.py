@@ -75,7 +75,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into the shared folder, where it outlives the loss of any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # With the column ids of its source, a sorted checkpoint could not be joined to that source.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def run_concurrently(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import threading
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
@@ -46,6 +47,8 @@ class Database:
         self.spark = spark
         self.options = {**(options or {}), "url": url}
         self.connections = connections
+        # Tables that are dropped and created side by side can deadlock on the database's catalog.
+        self._one_table_at_a_time = threading.Lock()
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
@@ -87,10 +90,11 @@ class Database:
             logger.warning("No rows for %s; the database table stays", table.name)
             return 0
         options = {"batchsize": BATCH_SIZE, "numPartitions": self.connections, **self.options}
-        for _ in range(2):
-            stamped.write.save(format="jdbc", mode="overwrite", dbtable=table.name, **options)
-            if self.count(table) == expected:
-                return expected
+        with self._one_table_at_a_time:
+            for _ in range(2):
+                stamped.write.save(format="jdbc", mode="overwrite", dbtable=table.name, **options)
+                if self.count(table) == expected:
+                    return expected
         raise RuntimeError(f"{table.name} does not hold the {expected} rows that were sent")
 
     def count(self, table: Table) -> int:

@@ -9,9 +9,8 @@ from collections import defaultdict
 import pytest
 
 from brickwatch.operators import approximate
-from brickwatch.operators.staging import stg_projects
 from brickwatch.plans import builder_reports, market_reports
-from tests.support import defined_rows, in_order, projects, sales, table, values
+from tests.support import defined_rows, in_order, sales, table, values, write_table
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -67,7 +66,7 @@ def test_estimated_tiers_keep_the_exact_measures(spark, odd_dir):
     assert values(estimated, *shared) == in_order([row[n] for n in shared] for row in exact)
 
 
-def test_distinct_counts_at_every_grain():
+def test_distinct_counts_at_every_grain(spark, tmp_path):
     draw, built, groups = random.Random(5), [], defaultdict(list)
     for _ in range(20_000):
         district, year = draw.choice(["North", "South", None]), draw.choice([2020, 2021])
@@ -85,7 +84,8 @@ def test_distinct_counts_at_every_grain():
         groups["district", district, None].append(builder)
         groups["year", None, year].append(builder)
         groups["all", None, None].append(builder)
-    estimates = values(approximate.approx_launch_counts(stg_projects(projects(*built))))
+    write_table(tmp_path, "registered_projects", built)
+    estimates = values(builder_reports.approx_distinct_builders(spark, str(tmp_path)))
     assert {row[:3]: row[3:] for row in estimates} == {
         group: (len(builders), pytest.approx(len(set(builders) - {None}), rel=0.05), 3)
         for group, builders in groups.items()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from unittest.mock import Mock
 
 import pytest
 
@@ -29,6 +30,14 @@ def test_a_load_replaces_the_table_unless_it_is_empty(database):
     assert values(in_parallel) == [(*row, noon) for row in rows]
 
 
+def test_a_load_that_stores_rows_twice_is_repeated_and_then_refused(database, monkeypatch):
+    rows = table("item string", ("a",))
+    monkeypatch.setattr(database, "count", Mock(side_effect=[2, 1, 2, 2]))
+    assert database.load(STOCK, rows) == 1
+    with pytest.raises(RuntimeError, match="does not hold"):
+        database.load(STOCK, rows)
+
+
 def test_cleaned_filings_arrive_unchanged(spark, odd_dir, database):
     report = ingestion.load_database_tables(spark, odd_dir, database=database)
     assert all(row.rows_loaded == database.count(Table(row.table_name)) for row in report.collect())

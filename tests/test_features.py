@@ -9,7 +9,7 @@ from brickwatch.operators import features
 from brickwatch.operators.features import FEATURES
 from brickwatch.operators.staging import stg_projects
 from brickwatch.plans.register import Register
-from tests.support import complaints, projects, sales, table, values
+from tests.support import assert_matches_definition, complaints, projects, sales, table, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +40,12 @@ def test_model_rows_are_the_riskiest_copies_in_the_mart(spark, odd_dir):
     assert values(register.model_rows) == values(riskiest)
 
 
+def test_the_mart_is_the_same_without_adaptive_execution(spark, odd_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    mart = Register(spark, odd_dir).delay_features
+    assert_matches_definition(mart, "mart_delay_features", odd_dir)
+
+
 @pytest.mark.parametrize(("count", "true_rate"), [(1, "0.25"), (7, "1.75")])
 def test_the_paired_rate_ignores_how_many_complaints_there_are(count, true_rate):
     built = projects({"approved_units": 150}, {"approved_units": 250})
