@@ -6,27 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickwatch import tables
 from brickwatch.plans.ingestion import load_records
-from brickwatch.runtime import run_concurrently
+from brickwatch.runtime import run_concurrently, use_all_cores
 from brickwatch.sources import csv_files, downloads, layouts, listings
 from brickwatch.sources.layouts import Layout
 from brickwatch.sources.warehouse import Warehouse
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(Warehouse(spark, data_dir).read(tables.LISTING_PAGES), "page_id")
+
+
 def listing_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every record cell from the first table of each stored listing page."""
-    return listings.extract_html_tables(Warehouse(spark, data_dir).read(tables.LISTING_PAGES))
+    return listings.extract_html_tables(_pages(spark, data_dir))
 
 
 def listing_crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each crawl stopped, and the pages that it used, ignored and missed."""
-    return listings.summarize_crawls(Warehouse(spark, data_dir).read(tables.LISTING_PAGES))
+    return listings.summarize_crawls(_pages(spark, data_dir))
 
 
 def _ingest_listing(
     spark: SparkSession, data_dir: str, target: str | None, layout: Layout, max_pages: int | None
 ) -> DataFrame:
     warehouse = Warehouse(spark, target)
-    pages = Warehouse(spark, data_dir).read(tables.LISTING_PAGES)
+    pages = _pages(spark, data_dir)
     records = listings.assemble_listing(pages, layout, max_pages)
     targets = records.drop("other_cells")
     snapshot = warehouse.folder("snapshots", layout.landing_name)
@@ -71,7 +75,7 @@ def ingest_deed_downloads(
     """
     warehouse = Warehouse(spark, target)
     files = Warehouse(spark, data_dir).read(tables.DEED_DOWNLOADS)
-    records = downloads.download_records(downloads.choose_files(files))
+    records = downloads.download_records(downloads.choose_files(use_all_cores(files, "file_id")))
     problems = downloads.delivery_problems(files)
     writes = {
         "problems": partial(warehouse.replace, tables.DOWNLOAD_PROBLEMS, problems),

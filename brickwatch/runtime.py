@@ -79,6 +79,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a ``scan`` by its unique ``key`` if its splits would leave most cores idle.
+
+    For documents, which compress so well that a few splits hold a great deal of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def run_concurrently(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]], threads: int = 6
 ) -> dict[str, Result]:

@@ -35,6 +35,13 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert pinned.count() == 5
 
 
+def test_a_scan_is_spread_only_if_it_has_too_few_splits(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(1_000, numPartitions=splits) for splits in (1, cores * 2))
+    assert runtime.use_all_cores(narrow, "id").rdd.getNumPartitions() == cores
+    assert runtime.use_all_cores(wide, "id") is wide
+
+
 def test_the_failure_of_a_parallel_action_reaches_the_caller(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_concurrently(spark, {"fine": spark.range(1).count, "broken": lambda: 1 / 0})
