@@ -29,6 +29,7 @@ class Register:
     """The three loaded tables in ``data_dir`` and the relations that follow from them.
 
     Each relation is derived on first use and then shared, so a job pays only for what it reads.
+    A relation without a description is the table or the operator of the same name.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -70,6 +71,7 @@ class Register:
 
     @_relation
     def scorecard(self) -> DataFrame:
+        """The builder reliability mart."""
         return builders.builder_scorecard(self.stg_projects, self.stg_complaints)
 
     @_relation

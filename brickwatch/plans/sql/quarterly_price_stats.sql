@@ -1,7 +1,8 @@
 -- Unit-price statistics per locality and quarter, with the mean of the last four medians.
 -- uses: stg_transactions
 SELECT *,
-       avg(median_price) OVER recent AS trailing_4q_median,
+       sum(round(median_price * 1000)) OVER recent / (1000 * count(*) OVER recent)
+           AS trailing_4q_median,
        sum(transaction_count) OVER recent::BIGINT AS trailing_4q_txn_count
 FROM (
     SELECT locality, registration_quarter,

@@ -44,3 +44,8 @@ def test_a_refresh_stores_the_data_of_every_visual(spark, odd_dir, warehouse):
         day = cell["report_quarter"]
         quarter = f"{day.year}_q{day.month // 3 + 1}" if day else "undated"
         assert matrix[cell["locality"]][quarter] == pytest.approx(cell["avg_inventory_months"])
+
+
+def test_empty_marts_are_reported(spark, empty_dir, caplog):
+    dashboard_pages.dashboard_refresh(spark, empty_dir)
+    assert caplog.text.count("has no rows") == 4

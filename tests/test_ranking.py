@@ -58,6 +58,14 @@ def test_running_totals_carry_over_from_slice_to_slice():
     assert values(result) == values(expected)
 
 
+def test_positions_stay_the_same_when_an_executor_loses_its_shuffle_output(spark):
+    numbered = ranking.with_position(scores(300), nulls_last("score", "key"))
+    before = values(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert values(numbered) == values(numbered.repartition(3)) == before
+
+
 def test_top_rows_are_found_without_a_full_sort():
     top = ranking.top_ranked(scores(300).repartition(4), [F.desc("key")], 2, "place")
     assert values(top, "place", "key") == [(1, 299), (2, 298)]
