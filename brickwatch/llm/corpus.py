@@ -1,11 +1,16 @@
-"""How operators see a table of documents, in which ids may be null or repeated."""
+"""How operators see a table of documents, in which ids may be null or repeated.
+
+A document is an id together with a text. Rows that agree in both are one document, repeated. Rows
+that share only an id are versions of it, ordered by the hash of their text.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A document is an id together with a text. Rows that agree in both are one document, repeated;
-# rows that share only an id are versions of it, ordered by the hash of their text.
-DOCUMENT_KEY = ("doc_id", "version")
+# As 64-bit hashes, this many keys are 16 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,33 +18,61 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` per row, with a null text made empty."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-
-
 def text_or_empty() -> Column:
     """The ``text`` column, never null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def texts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` per row, with a null text made empty."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+
+
 def document_key() -> Column:
-    """The key of a row's document as one struct, which matches even if the id is null."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("version")
-    )
+    """``doc``, a row's ``(doc_id, version)`` as one struct, which matches even if the id is null."""
+    version = F.xxhash64(text_or_empty()).alias("version")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version).alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``(doc, text)`` per row, where ``doc`` is the :func:`document_key`."""
-    return docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
+    """``(doc, text)`` per row."""
+    return docs.select(document_key(), text_or_empty().alias("text"))
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``(doc, text)`` per document. Repeated rows are merged before the shuffle."""
+    return keyed_texts(docs).dropDuplicates(["doc"])
+
+
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``doc`` of ``wanted``, which should be cheap to read twice.
+
+    If few documents are wanted, the others are left behind at the scan instead of in the join.
+    """
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        versions = F.broadcast(wanted.select("doc.version"))
+        docs = texts(docs).join(versions, F.xxhash64("text") == F.col("version"), "left_semi")
+    return wanted.join(distinct_texts(docs), "doc")
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose key is not a ``doc`` of ``unwanted``."""
+    keys = unwanted.select("doc")
+    if 4 * keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return keyed_rows(docs).join(keys, "doc", "left_anti").select("row.*")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """``(doc, row)`` per row. Inside the struct ``row``, no column can clash with a working one."""
-    return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    return docs.select(document_key(), F.struct("*").alias("row"))
 
 
 def fold(modulus: int) -> Column:
     """A document's fold for cross-validation: the CRC-32 of its id as text, modulo ``modulus``."""
     return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

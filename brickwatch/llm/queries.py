@@ -7,8 +7,18 @@ A folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickwatch.llm import language_id, packing, quality, token_files
+from brickwatch.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    token_files,
+)
 from brickwatch.llm.corpus import fold, read_table
+from brickwatch.llm.positional_index import PositionalIndex
 from brickwatch.runtime import new_folder
 
 
@@ -20,6 +30,11 @@ def token_store_digests(spark: SparkSession, data_dir: str, target: str | None =
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the lines that are within one edit of an earlier line."""
+    return line_dedup.dedupe_lines(read_table(spark, data_dir, "documents"), max_edits=1)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen one fifth of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -39,6 +54,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the paragraphs that are licence notices, with their family and closest template."""
+    docs = read_table(spark, data_dir, "documents")
+    return licenses.scan_licenses(docs, licenses.standard_classifier(spark))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in a 13-word passage of the benchmark."""
+    docs = read_table(spark, data_dir, "documents")
+    index = PositionalIndex.build(docs, new_folder(spark, "postings"))
+    report = decontamination.contamination_report(index, read_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return report.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates, at a similarity of 0.8 on five-word runs."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each piece of each document its checksum and its place in a 1024-token sequence."""
     pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), 1024, end_id=2)
