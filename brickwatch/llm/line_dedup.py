@@ -99,7 +99,7 @@ def _decide(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
         raise ValueError("max_edits must be at least 1")
     documents = corpus.distinct_texts(docs)
     firsts = checkpoint(_first_occurrences(docs, max_edits))
-    suspects = _sharing_a_segment(firsts.where(F.col("length") >= max(min_near_chars, max_edits)))
+    suspects = _sharing_a_segment(firsts.where(F.col("length") >= min_near_chars))
     near = _near_an_earlier_line(_with_line(suspects, documents), max_edits)
 
     verdicts = firsts.select("place.*", F.lit(False).alias("is_near")).unionByName(
@@ -199,7 +199,18 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
         .distinct()
     )
     with_lines = pairs.join(lines.toDF("earlier", "earlier_line"), "earlier").join(lines, "place")
-    return with_lines.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place")
+    # Spark's edit distance takes quadratic time, so it gets only the part where the lines differ.
+    both = F.array("line", "earlier_line")
+    middles = corpus.bind(corpus.bind(both, _trimmed_and_reversed), _trimmed_and_reversed)
+    distance = corpus.bind(middles, lambda pair: F.levenshtein(pair[0], pair[1], max_edits))
+    return with_lines.where(distance >= 0).select("place")
+
+
+def _trimmed_and_reversed(pair: Column) -> Column:
+    """Two different texts without the chunks that they both begin with, each written backwards."""
+    agree = F.zip_with(_chunks(pair[0]), _chunks(pair[1]), lambda a, b: a.eqNullSafe(b))
+    common = (F.array_position(agree, False).cast("int") - 1) * _CHUNK_CHARS
+    return corpus.bind(common, lambda n: F.transform(pair, lambda t: F.reverse(F.substr(t, n + 1))))
 
 
 def _delete_at_most_one(rows: DataFrame) -> DataFrame:
