@@ -27,6 +27,9 @@ _PROBES = {
     "db2": "SELECT 1 AS probe FROM SYSIBM.SYSDUMMY1",
 }
 
+# How to rename a table, for the databases that do not do it with ALTER TABLE.
+_RENAMES = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {} TO {}"}
+
 
 class Database:
     """A database that every executor can reach.
@@ -47,6 +50,7 @@ class Database:
         self.spark = spark
         self.options = {**(options or {}), "url": url}
         self.connections = connections
+        self._product = url.removeprefix("jdbc:").partition(":")[0]
         # Tables that are dropped and created side by side can deadlock on the database's catalog.
         self._one_table_at_a_time = threading.Lock()
 
@@ -70,19 +74,18 @@ class Database:
 
     def check_reachable(self) -> None:
         """Raise ``ConnectionError`` unless the database answers."""
-        product = self.options["url"].removeprefix("jdbc:").partition(":")[0]
         try:
-            self._reader().load(query=_PROBES.get(product, "SELECT 1 AS probe"))
+            self._reader().load(query=_PROBES.get(self._product, "SELECT 1 AS probe"))
         except (Py4JJavaError, PySparkException) as error:
-            raise ConnectionError(f"The {product} database cannot be reached") from error
+            raise ConnectionError(f"The {self._product} database cannot be reached") from error
 
     def load(self, table: Table, rows: DataFrame, loaded_at: dt.datetime | None = None) -> int:
         """Replace ``table`` with ``rows`` in batches, under one load time; return their number.
 
-        No rows leave the old table alone. The rows are computed before the old table is dropped.
-        JDBC inserts are not idempotent: an executor that is lost between its commit and its report
-        has its rows inserted again. So the stored rows are counted, and the load is repeated once
-        if they differ.
+        No rows leave the old table alone. The rows go to a table of their own, which takes the old
+        one's place in one transaction. JDBC inserts are not idempotent: an executor that is lost
+        between its commit and its report has its rows inserted again. So the stored rows are
+        counted first, and the load is repeated once if they differ.
         """
         stamped = checkpoint(rows.withColumn(LOADED_AT, load_time(loaded_at)))
         expected = stamped.count()
@@ -90,12 +93,34 @@ class Database:
             logger.warning("No rows for %s; the database table stays", table.name)
             return 0
         options = {"batchsize": BATCH_SIZE, "numPartitions": self.connections, **self.options}
+        incoming = Table(f"{table.name}_incoming")
         with self._one_table_at_a_time:
             for _ in range(2):
-                stamped.write.save(format="jdbc", mode="overwrite", dbtable=table.name, **options)
-                if self.count(table) == expected:
+                stamped.write.mode("overwrite").save(format="jdbc", dbtable=incoming.name, **options)
+                if self.count(incoming) == expected:
+                    # Not every database knows DROP TABLE IF EXISTS, so see to it that one exists.
+                    writer = stamped.limit(0).write.mode("ignore")
+                    writer.save(format="jdbc", dbtable=table.name, **options)
+                    rename = _RENAMES.get(self._product, "ALTER TABLE {} RENAME TO {}")
+                    self._run(f"DROP TABLE {table.name}", rename.format(incoming.name, table.name))
                     return expected
-        raise RuntimeError(f"{table.name} does not hold the {expected} rows that were sent")
+        raise RuntimeError(f"{incoming.name} does not hold the {expected} rows that were sent")
+
+    def _run(self, *statements: str) -> None:
+        """Run ``statements`` as one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        connection = java.sql.DriverManager.getConnection(self.options["url"], properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     def count(self, table: Table) -> int:
         """The rows of ``table``, counted by the database."""

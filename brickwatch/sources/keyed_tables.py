@@ -1,23 +1,23 @@
-"""Appends and upserts on a warehouse table, through Spark's dynamic partition overwrite.
+"""Appends and upserts on a warehouse table, at a cost that follows the delivery and not the table.
 
-New rows only add segments, and an update rewrites just the segments that hold a changed row. The
-stored rows meet a delivery only in joins that can broadcast the delivery, so a small one costs a
-scan of a few stored columns and no shuffle of the table.
+A key belongs to exactly one segment. A delivery reads only the segments of its own keys and writes,
+once, only those in which a row changes. New rows join their segment, so small batches leave no
+small folders behind; a segment that has grown too large is split.
 """
 
-import logging
-import uuid
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickwatch.runtime import checkpoint
-from brickwatch.sources import paths
-from brickwatch.sources.warehouse import SEGMENT, Warehouse, new_segment
+from brickwatch.sources import paths, segments
+from brickwatch.sources.segments import SEGMENT
+from brickwatch.sources.warehouse import Warehouse
 from brickwatch.tables import Table
 
-logger = logging.getLogger(__name__)
+MAX_SEGMENT_BYTES = 2**30
 
 
 def incoming(name: str) -> Column:
@@ -33,16 +33,21 @@ def stored(name: str) -> Column:
 class KeyedTable:
     """A table with one row per key, opened for changes. Null is a key value like any other.
 
-    A merge that was left halfway is completed when the table is next opened or merged into.
+    A table that is only ever replaced is one segment and never sorted. Opening it here cuts it into
+    ranges of at most ``max_segment_bytes``, which later loads keep.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table):
+    def __init__(
+        self, warehouse: Warehouse, table: Table, max_segment_bytes: int = MAX_SEGMENT_BYTES
+    ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.table = table
         self.path = warehouse.path(table)
+        self.max_segment_bytes = max_segment_bytes
         self._same_key = [stored(name).eqNullSafe(incoming(name)) for name in table.key]
-        self._finish_interrupted_merges()
+        segments.finish_interrupted_writes(self.spark, self.path)
+        self._split_large(segments.stored_segments(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The rows as they are stored now."""
@@ -52,16 +57,18 @@ class KeyedTable:
         """Create the table unless it exists, so that a rerun keeps all later changes."""
         if not self.warehouse.exists(self.table):
             self.warehouse.replace(self.table, first_rows())
+            self._split_large([segments.FIRST_SEGMENT])
 
     def new_rows(self, delivery: DataFrame) -> DataFrame:
         """The rows of ``delivery`` whose keys are not stored, as of now."""
-        arriving = checkpoint(delivery).alias("incoming")
-        known = self._segments().alias("stored").join(arriving, self._same_key, "left_semi")
-        return checkpoint(arriving.join(known, self._same_key, "left_anti"))
+        arriving, reached = self._locate(delivery)
+        known = self._rows_of(reached).join(arriving, self._same_key, "left_semi")
+        return checkpoint(arriving.join(known, self._same_key, "left_anti").drop(SEGMENT))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` whose keys are new. Stored columns that they lack are null."""
-        self._write_segments(_in_new_segments(rows, self._segments()))
+        """Add the ``rows`` whose keys are new. Stored columns that they lack are null."""
+        columns = self._rows_of([segments.FIRST_SEGMENT]).columns
+        self.merge(rows.drop(*set(rows.columns) - set(columns)), update_when=F.lit(False))
 
     def merge(
         self, changes: DataFrame, update_when: Column, updates: Mapping[str, Column] | None = None
@@ -73,75 +80,67 @@ class KeyedTable:
             update_when: Whether a stored row is updated, over :func:`incoming` and :func:`stored`.
             updates: New values of an updated row, where they are not simply the incoming ones.
         """
-        self._finish_interrupted_merges()
         if not self.warehouse.exists(self.table):
-            self.warehouse.replace(self.table, changes)
+            self.start_with(lambda: changes)
             return
-        current = self._segments().alias("stored")
-        if unknown := set(changes.columns) - set(current.columns):
+        arriving, reached = self._locate(changes)
+        column_types = dict(self._rows_of([segments.FIRST_SEGMENT]).dtypes)
+        if unknown := set(changes.columns) - set(column_types):
             raise ValueError(f"Cannot merge into {self.table.name}: it lacks {sorted(unknown)}")
 
-        arriving = checkpoint(changes.withColumn("_arrived", F.lit(True))).alias("incoming")
-        is_updated = incoming("_arrived") & update_when
-        matches = checkpoint(
-            current.join(arriving, self._same_key).select(
-                *map(stored, self.table.key), F.when(is_updated, stored(SEGMENT)).alias("touched")
-            )
-        ).alias("stored")
-        inserted = _in_new_segments(arriving.join(matches, self._same_key, "left_anti"), current)
-        # One number per rewritten folder, which is less than Spark's own listing of the table.
-        touched = matches.agg(F.collect_set("touched")).first()[0]
-        if not touched:
-            self._write_segments(inserted)
+        is_new, is_updated = stored(SEGMENT).isNull(), incoming(SEGMENT).isNotNull() & update_when
+        matched = arriving.join(self._rows_of(reached), self._same_key, "left")
+        changed = _distinct(matched.where(is_new | is_updated), incoming(SEGMENT))
+        if not changed:
             return
 
-        values = {name: stored(name) for name in current.columns}
-        new_values = {name: incoming(name) for name in changes.columns} | dict(updates or {})
-        for name, value in new_values.items():
-            values[name] = F.when(is_updated, value).otherwise(stored(name))
-        rewritten = (
-            current.where(F.col(SEGMENT).isin(touched))
-            .join(arriving, self._same_key, "left")
-            .select(*(values[name].cast(kind).alias(name) for name, kind in current.dtypes))
-            # After a shuffled join, every task would add a small file to every segment.
-            .hint("rebalance", SEGMENT)
+        values = {name: stored(name) for name in column_types}
+        new_values = {name: incoming(name) for name in arriving.columns}
+        for name, value in (new_values | dict(updates or {})).items():
+            first_value = F.when(is_new, new_values.get(name))
+            values[name] = first_value.when(is_updated, value).otherwise(stored(name))
+        merged = (
+            self._rows_of(changed)
+            .join(arriving.where(F.col(SEGMENT).isin(changed)), self._same_key, "full")
+            .select(*(values[name].cast(kind).alias(name) for name, kind in column_types.items()))
         )
-        self._swap_segments(rewritten.unionByName(inserted))
+        self._write(merged, len(changed))
+        self._split_large(changed)
 
-    def _segments(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.path)
-        if SEGMENT not in rows.columns:
+    def _locate(self, delivery: DataFrame) -> tuple[DataFrame, list[str]]:
+        """``delivery`` with the segment of each row, and the segments that it can reach."""
+        known = segments.stored_segments(self.spark, self.path)
+        if not known:
             raise ValueError(f"{self.path} has no segments; store it with Warehouse.replace first")
-        return rows.withColumn(SEGMENT, F.col(SEGMENT).cast("bigint"))
-
-    def _write_segments(self, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=SEGMENT)
-
-    def _swap_segments(self, rows: DataFrame) -> None:
-        """Overwrite segments from a staged copy, which saves their rows if that is cut short."""
-        staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
-        paths.touch(self.spark, f"{staged}/_READY")
-        self._write_segments(self.spark.read.schema(rows.schema).parquet(staged))
-        # The marker goes first, so that a half-removed copy is never taken for a whole one.
-        for made_above in (f"{staged}/_READY", staged):
-            file_system, location = paths.resolve(self.spark, made_above)
-            file_system.delete(location, True)
-
-    def _finish_interrupted_merges(self) -> None:
-        for staged in paths.children(self.spark, f"{self.path}/_staged"):
-            is_ready = paths.exists(self.spark, f"{staged}/_READY")
-            if is_ready and not paths.exists(self.spark, f"{staged}/_RECOVERED"):
-                logger.warning("Completing an interrupted merge into %s", self.table.name)
-                self._write_segments(self.spark.read.parquet(staged))
-                paths.touch(self.spark, f"{staged}/_RECOVERED")
-
-
-def _in_new_segments(rows: DataFrame, like: DataFrame) -> DataFrame:
-    """``rows`` under the columns and types of the stored rows ``like``, in new segments."""
-    columns = [
-        (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
-        for name, kind in like.dtypes
-    ]
-    return rows.select(*columns).withColumn(SEGMENT, new_segment())
+        located = checkpoint(segments.with_segment(delivery, self.table.key, known))
+        reached = _distinct(located, F.col(SEGMENT)) if len(known) > 1 else known
+        return located.alias("incoming"), reached or known[:1]
+
+    def _rows_of(self, chosen: Sequence[str]) -> DataFrame:
+        """The rows of the ``chosen`` segments. The others are not even listed."""
+        folders = [segments.folder(self.path, segment) for segment in chosen]
+        return self.spark.read.option("basePath", self.path).parquet(*folders).alias("stored")
+
+    def _write(self, rows: DataFrame, n_segments: int) -> None:
+        segments.overwrite_segments(rows, self.path, n_segments)
+        self.warehouse.refresh_names(self.table)
+
+    def _split_large(self, candidates: Sequence[str]) -> None:
+        """Cut the segments that are too large into ones of about half the limit."""
+        sizes = {s: paths.size(self.spark, segments.folder(self.path, s)) for s in candidates}
+        large = [segment for segment, size in sizes.items() if size > self.max_segment_bytes]
+        if not large:
+            return
+        rows = self._rows_of(large)
+        pieces = math.ceil(2 * sum(map(sizes.get, large)) / self.max_segment_bytes)
+        ranges = rows.select(segments.segment_after(self.table.key).alias("name"))
+        ends = ranges.repartitionByRange(pieces, "name").groupBy(F.spark_partition_id())
+        # A segment begins after a stored key, so each old one keeps a row and gets overwritten.
+        if cuts := _distinct(ends.agg(F.max("name").alias("name")), F.col("name"))[:-1]:
+            finer = sorted({*large, *cuts})
+            self._write(segments.with_segment(rows, self.table.key, finer), len(finer))
+
+
+def _distinct(rows: DataFrame, segment: Column) -> list[str]:
+    """Segment names, sorted. There are about two per ``max_segment_bytes`` of the table."""
+    return sorted(rows.agg(F.collect_set(segment)).first()[0])

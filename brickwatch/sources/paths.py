@@ -1,5 +1,7 @@
 """Path questions on any file system that Spark can reach, asked through Hadoop's client."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,25 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob ``pattern``."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = resolve(spark, f"{literal}/{pattern}")
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same everywhere."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless there is one."""
     file_system, location = resolve(spark, path)

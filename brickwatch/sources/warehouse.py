@@ -1,38 +1,30 @@
 """A folder of Parquet tables that jobs read and replace.
 
-Tables with a key are partitioned by ``segment``, one per writing task, so that
-:mod:`brickwatch.sources.keyed_tables` can later change some rows without rewriting the others.
-A table takes one writer at a time.
+A table stays readable until its replacement is whole, and it takes one writer at a time.
+:mod:`brickwatch.sources.segments` describes how it is laid out.
 """
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from brickwatch.functions.dates import load_time
-from brickwatch.runtime import new_folder, run_concurrently
-from brickwatch.sources import paths
+from brickwatch.runtime import checkpoint, new_folder, run_concurrently
+from brickwatch.sources import paths, segments
+from brickwatch.sources.segments import SEGMENT
 from brickwatch.tables import LOADED_AT, Table
 
 logger = logging.getLogger(__name__)
 
-SEGMENT = "segment"
-
 # To test a pushed-down price range against a row group's dictionary, Parquet hashes every price in
 # it, which takes several times as long as the scan. Row groups are still skipped by min and max.
 SCAN_OPTIONS = {"parquet.filter.dictionary.enabled": False}
 
 
-def new_segment() -> Column:
-    """A segment number that is the same within a task, and new for every task and write."""
-    return F.xxhash64(F.lit(uuid.uuid4().int >> 65), F.spark_partition_id())
-
-
 class Warehouse:
     """The tables under ``root``; without one, a new folder in the application's shared folder."""
 
@@ -71,18 +63,41 @@ class Warehouse:
         return self.spark.read.parquet(self.path(table)).drop(SEGMENT)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of ``table`` and return them as stored."""
-        path = self.path(table)
-        if table.key:
-            segmented = rows.withColumn(SEGMENT, new_segment())
-            writer = segmented.write.option("partitionOverwriteMode", "static")
+        """Make ``rows`` the whole content of ``table`` and return them as stored.
+
+        Raises:
+            TypeError: If a column has another type than the table declares.
+        """
+        _check_types(table, rows)
+        spark, path = self.spark, self.path(table)
+        segments.finish_interrupted_writes(spark, path)
+        known = segments.stored_segments(spark, path)
+        placed = segments.with_segment(rows, table.key, known)
+        folders = [segments.folder(path, segment) for segment in known or [segments.FIRST_SEGMENT]]
+        old_files = {folder: paths.children(spark, folder) for folder in folders}
+        if not known and self.exists(table):
+            # Files that another tool wrote have no segments to swap, so compute the rows first.
+            writer = checkpoint(placed).write.option("partitionOverwriteMode", "static")
             writer.parquet(path, mode="overwrite", partitionBy=SEGMENT)
-            if not self.exists(table):
-                # A partitioned write of no rows leaves no file to read the columns from.
-                rows.limit(0).write.parquet(f"{path}/{SEGMENT}=0")
         else:
-            rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path).drop(SEGMENT)
+            segments.overwrite_segments(placed, path, len(known))
+        for folder, files in old_files.items():
+            if paths.children(spark, folder) == files:
+                # Spark passes over a segment that gets no rows.
+                rows.limit(0).write.parquet(folder, mode="overwrite")
+        self.refresh_names(table)
+        return spark.read.schema(rows.schema).parquet(path).drop(SEGMENT)
+
+    def keep_fresh(self, table: Table, name: str) -> None:
+        """Note that the catalog knows ``table`` as ``name``, which is then refreshed on changes."""
+        paths.touch(self.spark, self.folder("_names", table.name, name))
+
+    def refresh_names(self, table: Table) -> None:
+        """Have this session's catalog forget which files ``table`` had."""
+        for marker in paths.children(self.spark, self.folder("_names", table.name)):
+            name = marker.rpartition("/")[2]
+            if self.spark.catalog.tableExists(name):
+                self.spark.catalog.refreshTable(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`replace` several independent tables, given by name, side by side."""
@@ -109,3 +124,12 @@ class Warehouse:
             return False
         self.replace(table, rows.withColumn(LOADED_AT, load_time(loaded_at)))
         return True
+
+
+def _check_types(table: Table, rows: DataFrame) -> None:
+    """Readers ask for the declared types, and would fail on a file that has others."""
+    actual = dict(rows.dtypes)
+    for field in StructType.fromDDL(table.columns) if table.columns else ():
+        declared = field.dataType.simpleString()
+        if actual.get(field.name, declared) != declared:
+            raise TypeError(f"{table.name}.{field.name} is {actual[field.name]}, not {declared}")

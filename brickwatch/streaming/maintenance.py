@@ -4,7 +4,7 @@ Registrations arrive years late, so no watermark could ever close a group and a
 grow without end. The stored table is the state instead: each batch is reduced to one row per key
 and merged into it. Spark repeats the last batch after a stop, so every merge is idempotent.
 A stream's progress is kept in the warehouse's ``_streams`` folder and belongs with its table: to
-start over, remove both.
+start over, use a new warehouse.
 
 Each function starts its query and returns it. By default the query ends once it has caught up;
 pass a ``trigger`` such as ``{"processingTime": "5 minutes"}`` to keep it running.
@@ -89,7 +89,7 @@ def maintain_quarterly_demand(
     }
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*table.key).agg(
+        totals = batch.groupBy("locality", "registration_quarter").agg(
             F.count("*").alias("units_sold"),
             F.zeroifnull(F.sum("total_price_inr")).alias("total_transaction_value_inr"),
             (F.sum("price_per_sqft").cast("double") / F.count("*")).alias("avg_price"),

@@ -84,7 +84,8 @@ MARTS = (SCORECARD, SUPPLY_DEMAND, PRICE_FAIRNESS, DELAY_FEATURES)
 DOWNLOAD_PROBLEMS = Table("download_problems")
 QUALITY_REPORT = Table("quality_report")
 
-QUARTERLY_DEMAND = Table("quarterly_demand", key=("locality", "registration_quarter"))
+# The quarter leads, so that a batch of recent sales reaches only the last segments.
+QUARTERLY_DEMAND = Table("quarterly_demand", key=("registration_quarter", "locality"))
 COMPLAINT_RATES = Table("complaint_rates", key=("builder_key",))
 PRICE_BENCHMARKS = Table("price_benchmarks")
 LAUNCH_PRICE_ALERTS = Table("launch_price_alerts")

@@ -35,7 +35,8 @@ def test_a_load_that_stores_rows_twice_is_repeated_and_then_refused(database, mo
     monkeypatch.setattr(database, "count", Mock(side_effect=[2, 1, 2, 2]))
     assert database.load(STOCK, rows) == 1
     with pytest.raises(RuntimeError, match="does not hold"):
-        database.load(STOCK, rows)
+        database.load(STOCK, table("item string", ("b",)))
+    assert values(database.read(STOCK), "item") == [("a",)]
 
 
 def test_cleaned_filings_arrive_unchanged(spark, odd_dir, database):

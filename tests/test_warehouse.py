@@ -1,11 +1,13 @@
 """Replacing, loading and merging stored tables, also when a run is cut short."""
 
 import datetime as dt
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from brickwatch.sources import segments
 from brickwatch.sources.keyed_tables import KeyedTable, incoming, stored
 from brickwatch.tables import LOADED_AT, Table
 from tests.support import table, values
@@ -17,19 +19,25 @@ def stock(*rows):
     return table("item string, amount int", *rows)
 
 
+def numbered(numbers, amount=1):
+    return stock(*((f"item {no:05}", amount) for no in numbers))
+
+
 def data_files(warehouse):
-    return set(Path(warehouse.path(STOCK)).rglob("part-*.parquet"))
+    return set(Path(warehouse.path(STOCK)).glob("segment=*/part-*.parquet"))
+
+
+def folders(files):
+    return {file.parent for file in files}
 
 
 @pytest.fixture
 def keyed(warehouse):
-    """Three rows, each in a segment of its own."""
-    rows = [table(STOCK.columns, (item, 1, "kept")).coalesce(1) for item in ("a", "b", None)]
-    warehouse.replace(STOCK, rows[0])
-    opened = KeyedTable(warehouse, STOCK)
-    for row in rows[1:]:
-        opened.append(row)
-    return opened
+    """Three rows in two segments, of which "b" has one to itself."""
+    warehouse.replace(STOCK, table(STOCK.columns, *((item, 1, "kept") for item in ("a", "b", None))))
+    KeyedTable(warehouse, STOCK, max_segment_bytes=500)
+    assert len(folders(data_files(warehouse))) == 2
+    return KeyedTable(warehouse, STOCK)
 
 
 def test_a_load_replaces_the_table_unless_it_is_empty(warehouse):
@@ -48,17 +56,73 @@ def test_replacing_is_whole_even_if_the_session_overwrites_dynamically(warehouse
     assert warehouse.read_as_stored(STOCK).columns == ["item", "amount"]
 
 
+def test_replacing_empties_the_segments_that_get_no_row(warehouse, keyed):
+    warehouse.replace(STOCK, stock(("c", 3)))
+    keyed.merge(stock(("a", 4)), update_when=F.lit(True))
+    assert values(warehouse.read_as_stored(STOCK)) == [("a", 4), ("c", 3)]
+
+
+@pytest.mark.parametrize("kind", ["keyed table", "mart", "plain files"])
+def test_a_load_that_fails_halfway_leaves_the_old_rows(spark, warehouse, kind):
+    target = STOCK if kind == "keyed table" else Table("mart")
+    if kind == "plain files":
+        stock(("old", 1)).write.parquet(warehouse.path(target))
+    else:
+        warehouse.replace(target, stock(("old", 1)))
+    amount = F.when(F.col("id") == 9_999, F.raise_error("disk full")).otherwise(1).alias("amount")
+    failing = spark.range(10_000, numPartitions=20).select(F.hex("id").alias("item"), amount)
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace(target, failing)
+    assert warehouse.exists(target) and values(warehouse.read_as_stored(target)) == [("old", 1)]
+    warehouse.replace(target, stock(("new", 2)))
+    assert values(warehouse.read_as_stored(target)) == [("new", 2)]
+
+
+def test_a_column_of_another_type_than_declared_is_refused(warehouse):
+    with pytest.raises(TypeError, match="amount is string"):
+        warehouse.replace(STOCK, table("item string, amount string"))
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_merge_inserts_updates_and_leaves_other_segments_alone(warehouse, keyed):
     before = data_files(warehouse)
     keyed.merge(
-        stock(("b", 0), (None, 5), ("new", 7)),
+        stock(("b", 0), (None, 5), ("New", 7)),
         update_when=incoming("amount") > stored("amount"),
         updates={"amount": incoming("amount") + stored("amount")},
     )
-    expected = [("a", 1, "kept"), ("b", 1, "kept"), ("new", 7, None), (None, 6, "kept")]
+    expected = [("New", 7, None), ("a", 1, "kept"), ("b", 1, "kept"), (None, 6, "kept")]
     assert values(keyed.read()) == expected
-    assert len(before & data_files(warehouse)) == 2
+    assert folders(before & data_files(warehouse)) == {max(folders(before))}
+
+
+def test_a_range_of_keys_costs_one_write_of_its_own_segments(warehouse, monkeypatch):
+    warehouse.replace(STOCK, numbered(range(30_000)))
+    KeyedTable(warehouse, STOCK, max_segment_bytes=20_000)
+    keyed, before = KeyedTable(warehouse, STOCK), sorted(data_files(warehouse))
+    assert len(folders(before)) > 10
+    # Deliberately corrupted for the length of the merge, which would fail if it read them.
+    distant = {file: file.read_bytes() for file in before[1:4] + before[-4:]}
+    for file in distant:
+        file.write_bytes(b"unreadable")
+    writes, write = [], segments.overwrite_segments
+    monkeypatch.setattr(segments, "overwrite_segments", lambda *given: writes.append(write(*given)))
+
+    keyed.merge(numbered(range(15_000, 15_150), 2), update_when=F.lit(True))
+    assert len(writes) == 1 and len(folders(data_files(warehouse) - set(before))) <= 2
+    for file, content in distant.items():
+        file.write_bytes(content)
+    assert values(keyed.read().groupBy("amount").count()) == [(1, 29_850), (2, 150)]
+
+
+def test_segments_follow_the_size_of_a_table_and_not_its_batches(warehouse):
+    keyed = KeyedTable(warehouse, STOCK, max_segment_bytes=20_000)
+    for batch in range(6):
+        keyed.merge(numbered([batch]), update_when=F.lit(True))
+    assert len(data_files(warehouse)) == 1
+    keyed.append(numbered(range(8_000), 2))
+    assert 2 < len(folders(data_files(warehouse))) < 8
+    assert values(keyed.read().groupBy("amount").count()) == [(1, 6), (2, 7_994)]
 
 
 def test_rows_that_share_a_segment_with_an_updated_one_stay(warehouse):
@@ -72,15 +136,15 @@ def test_new_rows_are_those_with_unknown_keys(keyed):
 
 
 def test_a_merge_that_is_cut_short_is_completed_once(warehouse, keyed, monkeypatch):
-    def lose_the_segment(rows):
-        emptied = rows.limit(0).drop("segment")
-        emptied.write.parquet(f"{keyed.path}/segment={rows.first().segment}", mode="overwrite")
+    def die_while_moving_in(rows, _n_segments):
+        rows.write.parquet(f"{keyed.path}/.spark-staging-1", partitionBy=segments.SEGMENT)
+        shutil.rmtree(segments.folder(keyed.path, segments.FIRST_SEGMENT))
         raise InterruptedError
 
-    monkeypatch.setattr(keyed, "_write_segments", lose_the_segment)
+    monkeypatch.setattr(keyed, "_write", die_while_moving_in)
     with pytest.raises(InterruptedError):
         keyed.merge(stock(("a", 2)), update_when=F.lit(True))
-    assert keyed.read().count() == 2
+    assert keyed.read().count() == 1
 
     reopened = KeyedTable(warehouse, STOCK)
     assert values(reopened.read())[0] == ("a", 2, "kept")
