@@ -3,11 +3,19 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brickwatch.runtime import small_table
 from brickwatch.sources import paths
 from brickwatch.sources.warehouse import SCAN_OPTIONS, Warehouse
-from brickwatch.tables import Table
+from brickwatch.tables import LOADED_AT, Table
+
+_FILE_COLUMNS = "path string, length bigint, modified bigint"
+
+
+class SourceChangedError(RuntimeError):
+    """Rows that a stream has taken were changed in its source, or removed from it."""
 
 
 def read_arrivals(
@@ -21,17 +29,49 @@ def read_arrivals(
 
 
 def replay(source: Warehouse, table: Table, target: Warehouse, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream, in which every row arrives once however often it is resumed.
 
-    A table of enough files is read in place. Any other is first split into several files beside
-    the ``target``, once, so that a restarted stream finds the files that it knows.
+    Each call copies what is new in the table into a numbered delivery beside the ``target``, cut
+    into about ``batches`` batches, and notes the table's files there. Usually that means reading
+    only the added files. If a load or a merge has rewritten files, the rows are compared instead.
+
+    Raises:
+        SourceChangedError: If rows that were delivered are no longer in the table. A stream cannot
+            take them back, so it needs a new target.
     """
-    spark, rows = source.spark, source.read(table)
-    folder, files = source.path(table), len(rows.inputFiles())
-    if files < batches:
-        folder = target.folder("arrivals", table.name)
-        if not paths.exists(spark, f"{folder}/_SUCCESS"):
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(folder, mode="overwrite")
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, rows.schema, math.ceil(files / batches))
+    spark, folder = source.spark, target.folder("arrivals", table.name)
+    schema = source.read(table).schema
+    reader = spark.read.schema(schema).options(**SCAN_OPTIONS, recursiveFileLookup=True)
+    # The list is written last. A delivery without one was never streamed, and is made again.
+    number = len(paths.matching(spark, folder, "files/*/_SUCCESS"))
+    files, known = _list_files(spark, source.path(table)), set()
+    if number:
+        known = set(spark.read.parquet(f"{folder}/files/{number - 1}").collect())
+
+    if files != known:
+        if known <= files:
+            rows = reader.parquet(*sorted(file.path for file in files - known))
+        else:
+            rows = _undelivered(source.read(table), reader.parquet(f"{folder}/rows"), table)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.parquet(f"{folder}/rows/{number}", mode="overwrite")
+        listing = small_table(spark, sorted(files), _FILE_COLUMNS)
+        listing.write.parquet(f"{folder}/files/{number}", mode="overwrite")
+        number += 1
+    newest = reader.parquet(f"{folder}/rows/{number - 1}").inputFiles()
+    return read_arrivals(spark, f"{folder}/rows", schema, math.ceil(len(newest) / batches))
+
+
+def _list_files(spark: SparkSession, path: str) -> set[tuple]:
+    """Each data file's path, size and time of change: what Spark lists to plan any scan."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return set(files.select("path", "length", F.unix_micros("modificationTime")).collect())
+
+
+def _undelivered(current: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:
+    current, delivered = current.drop(LOADED_AT), delivered.drop(LOADED_AT)
+    if not delivered.exceptAll(current).isEmpty():
+        raise SourceChangedError(
+            f"Rows of {table.name} have changed since they were streamed; use a new target"
+        )
+    return current.exceptAll(delivered)

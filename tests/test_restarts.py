@@ -4,14 +4,17 @@ import itertools
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from brickwatch import tables
 from brickwatch.plans import data_checks, deliveries, market_reports, marts, streams
+from brickwatch.runtime import checkpoint
 from brickwatch.sources.keyed_tables import KeyedTable
+from brickwatch.sources.warehouse import Warehouse
 from brickwatch.streaming import maintenance
-from brickwatch.streaming.arrivals import read_arrivals
+from brickwatch.streaming.arrivals import SourceChangedError, read_arrivals
 from tests.support import assert_matches_definition, table, values
 
 
@@ -40,6 +43,44 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(
     assert_matches_definition(job(spark, odd_dir, warehouse.root), job.__name__, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (streams.stream_ingest_deeds, tables.DEED_FILINGS),
+        (streams.stream_quarterly_demand, tables.SALES),
+        (streams.stream_complaint_rates, tables.COMPLAINTS),
+        (streams.stream_launch_price_alerts, tables.PROJECTS),
+    ],
+)
+def test_a_source_may_grow_and_be_reloaded_between_runs(
+    spark, odd_dir, warehouse, tmp_path, job, streamed
+):
+    name = f"{streamed.name}.parquet"
+    source = Warehouse(spark, tmp_path / "source")
+    shutil.copytree(odd_dir, source.root, ignore=shutil.ignore_patterns(name))
+    so_far = shutil.copytree(odd_dir, tmp_path / "so far")
+    Path(source.path(streamed)).mkdir()
+    rows = pq.read_table(f"{odd_dir}/{name}")
+    size = len(rows) // 4 + 1
+    for no in range(4):
+        pq.write_table(rows.slice(no * size, size), f"{source.path(streamed)}/{no}.parquet")
+        pq.write_table(rows.slice(0, (no + 1) * size), so_far / name)
+        assert_matches_definition(job(spark, source.root, warehouse.root), job.__name__, so_far)
+    source.replace(streamed, checkpoint(source.read(streamed)))
+    assert_matches_definition(job(spark, source.root, warehouse.root), job.__name__, odd_dir)
+
+
+def test_a_reload_may_add_rows_but_not_take_any_back(spark, odd_dir, warehouse, tmp_path):
+    source, sales = Warehouse(spark, tmp_path), Warehouse(spark, odd_dir).read(tables.SALES)
+    for delivery in (sales.where("locality = 'Hill'"), sales):
+        source.load(tables.SALES, delivery)
+        demand = streams.stream_quarterly_demand(spark, source.root, warehouse.root)
+    assert_matches_definition(demand, "stream_quarterly_demand", odd_dir)
+    source.load(tables.SALES, sales.where("locality = 'Hill'"))
+    with pytest.raises(SourceChangedError):
+        streams.stream_quarterly_demand(spark, source.root, warehouse.root)
+
+
 def test_a_repeated_batch_raises_no_alert_twice(spark, odd_dir, warehouse):
     streams.stream_launch_price_alerts(spark, odd_dir, warehouse.root)
     commits = Path(warehouse.folder("_streams", tables.LAUNCH_PRICE_ALERTS.name, "commits"))
