@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MARKUP = re.compile(
     r"""<(?:
         (?P<hidden>script|style|title)(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)
+      | textarea(?=[\s/>])[^>]*+>? (?P<raw>.*?) (?:</textarea\s*>|\Z)
       | (?P<tag>/?[a-z][^\s/>]*+) (?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+ >?
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*+>?
@@ -28,7 +29,6 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _CELL_STARTS = frozenset({"td", "th"})
-_CELL_ENDS = frozenset({"/td", "/th"})
 _ROW_BOUNDARIES = frozenset(
     {"tr", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption", "colgroup"}
 )
@@ -37,15 +37,16 @@ _ROW_BOUNDARIES = frozenset(
 def read_first_table(page: str) -> list[list[str]]:
     """The rows of the first table that have cells, each as the texts of its cells.
 
-    As in a browser, end tags are optional and a table inside a cell is part of that cell. A cell's
-    text is its fragments between markup, decoded, stripped and joined.
+    As in a browser, end tags are optional and count only if they match, a text area holds no markup,
+    and a table inside a cell is part of that cell. A cell's text is its fragments between markup,
+    decoded, stripped and joined.
     """
     rows: list[list[str]] = []
-    depth, in_row, in_cell = 0, False, False
-    for _, tag, text in _MARKUP.findall(page):
+    depth, in_row, cell_end = 0, False, None
+    for _, raw, tag, text in _MARKUP.findall(page):
         tag = tag.lower()
         if tag == "table":
-            if depth and not in_cell:
+            if depth and not cell_end:
                 break
             depth += 1
         elif tag == "/table" and depth:
@@ -57,13 +58,14 @@ def read_first_table(page: str) -> list[list[str]]:
                 if not in_row:
                     rows.append([])
                 rows[-1].append("")
-                in_row = in_cell = True
-            elif tag in _CELL_ENDS:
-                in_cell = False
+                in_row, cell_end = True, f"/{tag}"
+            elif tag == cell_end:
+                cell_end = None
             elif tag in _ROW_BOUNDARIES:
-                in_row = in_cell = False
-        if in_cell and text:
-            rows[-1][-1] += unescape(text).strip(WHITE_SPACE)
+                in_row, cell_end = False, None
+        if cell_end:
+            for fragment in filter(None, (raw, text)):
+                rows[-1][-1] += unescape(fragment).strip(WHITE_SPACE)
     return rows
 
 

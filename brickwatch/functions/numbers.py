@@ -15,12 +15,16 @@ CRORE = 10_000_000
 # A decimal number. The exponent is kept short, because rescaling 1e-999999999 would stall a task.
 _NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
 
+# A number that is zero to any precision, however long its exponent is.
+_VANISHING = r"[+-]?(?=\.?[0-9])(?:[0-9]*+(?:\.[0-9]*+)?[eE]-|0*+(?:\.0*+)?[eE]\+?)[0-9]++"
+
 
 def _number_text(text: Column, suffix: str = "") -> Column:
     """The number that ``text`` consists of, apart from padding and ``suffix``; otherwise null."""
-    pattern = rf"(?U)\A\s*+({_NUMBER})\s*+{suffix}\s*+\z"
+    usual, vanishing = (rf"(?U)\A\s*+({n})\s*+{suffix}\s*+\z" for n in (_NUMBER, _VANISHING))
     # Empty text in place of a null would cost the cast an exception for every unreadable value.
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+    number = F.get(F.regexp_extract_all(text, F.lit(usual), 1), 0)
+    return F.coalesce(number, F.when(text.rlike(vanishing), "0"))
 
 
 def parse_amount(text: Column, precision: int) -> Column:

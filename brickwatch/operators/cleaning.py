@@ -98,6 +98,11 @@ def parse_amounts(df: DataFrame, precisions: Mapping[str, int] = AMOUNT_PRECISIO
     )
 
 
+def parse_launch_price(df: DataFrame) -> DataFrame:
+    """Turn the quoted unit price into a decimal, if the source states one."""
+    return parse_amounts(df, {"launch_price_psf": 10}) if "launch_price_psf" in df.columns else df
+
+
 def coerce_counts(
     df: DataFrame, name: str, default: int | None, *, allow_commas: bool, truncate: bool
 ) -> DataFrame:
@@ -175,6 +180,7 @@ def clean_projects(
         .transform(coerce_counts, "approved_units", 0, allow_commas=True, truncate=True)
         .transform(normalize_names, PROJECT_NAME_COLUMNS)
         .transform(normalize_status)
+        .transform(parse_launch_price)
     )
 
 

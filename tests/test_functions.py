@@ -52,6 +52,8 @@ def test_amounts():
         "-.005": Decimal("-0.01"),
         "0.00000005 L": Decimal("0.01"),
         "0.000000049 L": 0,
+        **dict.fromkeys(["1e-9999", "1e-10000", "-.5E-999999999999 L", "0.0e+99999"], 0),
+        **dict.fromkeys(["1e10000", "e-10000", ".e-10000"]),
         "99999999999999.99": Decimal("99999999999999.99"),
         **dict.fromkeys(["1.2 Cr", "45 Lakh", "nan", "1 000", "L", "1e14", "1e9 L", "", None]),
     }

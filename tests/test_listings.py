@@ -155,3 +155,15 @@ def test_a_first_record_with_letters_survives_if_there_is_known_to_be_no_header(
     pages = frame("listing_pages", [{"html": "<table><td>1<td>P1"}])
     cells = listings.extract_html_tables(pages, header=False).dropna()
     assert values(cells, "column_name", "cell_text") == [("project_id", "P1"), ("sl_no", "1")]
+
+
+@pytest.mark.parametrize(
+    ("page", "rows"),
+    [
+        ("<textarea><table><td>draft</table></textarea><table><td>real</table>", [["real"]]),
+        ("<table><td>a<TEXTAREA rows=2><b>&amp;</textarea>c<td>d", [["a<b>&c", "d"]]),
+        ("<table><td>a</th>b</td>lost<th>c</td>d</th>lost", [["ab", "cd"]]),
+    ],
+)
+def test_text_areas_and_stray_end_tags_are_read_as_in_a_browser(page, rows):
+    assert read_first_table(page) == rows
