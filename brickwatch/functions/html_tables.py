@@ -37,9 +37,9 @@ _ROW_BOUNDARIES = frozenset(
 def read_first_table(page: str) -> list[list[str]]:
     """The rows of the first table that have cells, each as the texts of its cells.
 
-    As in a browser, end tags are optional and count only if they match, a text area holds no markup,
-    and a table inside a cell is part of that cell. A cell's text is its fragments between markup,
-    decoded, stripped and joined.
+    As in a browser, end tags are optional and count only if they match, a text area holds no
+    markup, and a table inside a cell is part of that cell. A cell's text is its fragments between
+    markup, decoded, stripped and joined.
     """
     rows: list[list[str]] = []
     depth, in_row, cell_end = 0, False, None

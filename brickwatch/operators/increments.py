@@ -38,9 +38,10 @@ def refreshed_market_rows(
     localities = changed.select("locality").distinct()
     rows = lookup(mart, localities, ["locality"], "left_semi", match_nulls=True)
 
-    all_sales = stored_sales.unionByName(new_sales).withColumnsRenamed(cell)
+    keys = ["locality", "registration_quarter"]
+    all_sales, wanted = stored_sales.unionByName(new_sales), broadcast_if_small(changed.toDF(*keys))
     fresh_demand = market.quarterly_demand(
-        lookup(all_sales, broadcast_if_small(changed), MARKET_CELL, "left_semi", match_nulls=True)
+        lookup(all_sales, wanted, keys, "left_semi", match_nulls=True)
     )
     known_demand = (
         rows.where(F.col("units_sold") > 0)

@@ -46,16 +46,28 @@ def quarterly_sales_counts(staged_sales: DataFrame) -> DataFrame:
     return staged_sales.groupBy("locality", quarter).agg(F.count("*").alias("units_sold"))
 
 
-def quarterly_demand(staged_sales: DataFrame) -> DataFrame:
-    """Units sold, exact median unit price and total value per locality and quarter."""
-    sales = staged_sales.withColumnRenamed("registration_quarter", "report_quarter")
-    cells = exact_quantiles(
-        sales, MARKET_CELL, "price_per_sqft", {"median": 0.5}, sums={"value": "total_price_inr"}
+def sales_statistics(staged_sales: DataFrame) -> DataFrame:
+    """All that either mart needs of the sales, per locality and ``registration_quarter``."""
+    return exact_quantiles(
+        staged_sales,
+        ("locality", "registration_quarter"),
+        "price_per_sqft",
+        {"min_price": 0, "median_price": 0.5, "max_price": 1},
+        sums={"price_sum": "price_per_sqft", "value": "total_price_inr"},
     )
-    return cells.select(
-        *MARKET_CELL,
+
+
+def quarterly_demand(staged_sales: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
+    """Units sold, exact median unit price and total value per locality and quarter.
+
+    Args:
+        statistics: The :func:`sales_statistics` of these sales, if they are at hand.
+    """
+    return (statistics or sales_statistics(staged_sales)).select(
+        "locality",
+        F.col("registration_quarter").alias("report_quarter"),
         F.col("row_count").alias("units_sold"),
-        rounded(F.col("median"), 0).alias("median_price_per_sqft"),
+        rounded(F.col("median_price"), 0).alias("median_price_per_sqft"),
         F.zeroifnull("value").cast("decimal(26,2)").alias("total_transaction_value_inr"),
     )
 
@@ -161,14 +173,19 @@ def supply_demand(
     with_prices: bool = True,
     true_months: bool = False,
     default_district: str = DEFAULT_DISTRICT,
+    statistics: DataFrame | None = None,
 ) -> DataFrame:
     """The supply and demand mart.
 
     Args:
         with_prices: Whether to include the median price and total value. The median is by far the
             costliest column.
+        statistics: The :func:`sales_statistics` of these sales, if they are at hand.
     """
-    demand = (quarterly_demand if with_prices else quarterly_sales_counts)(staged_sales)
+    if with_prices:
+        demand = quarterly_demand(staged_sales, statistics)
+    else:
+        demand = quarterly_sales_counts(staged_sales)
     supply = quarterly_supply(staged_projects, default_district)
     return market_trends(market_panel(supply, demand, default_district), true_months=true_months)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from brickwatch.functions.dates import quarter_start, quarters_through
 from brickwatch.functions.housing import has_plausible_price
 from brickwatch.functions.numbers import percent, rounded, rounded_ratio
+from brickwatch.operators.market import sales_statistics
 from brickwatch.operators.quantiles import exact_quantiles
 from brickwatch.operators.relational import lookup
 
@@ -39,11 +40,15 @@ _PRICE_CELL = ("locality", "registration_quarter")
 _LAUNCH_CELL = ("locality", "launch_quarter")
 
 
-def quarterly_price_stats(staged_sales: DataFrame) -> DataFrame:
-    """Count, exact median, mean, lowest and highest unit price per locality and quarter."""
-    fractions = {"min_price": 0, "median_price": 0.5, "max_price": 1}
-    cells = exact_quantiles(staged_sales, _PRICE_CELL, _PRICE, fractions, {"price_sum": _PRICE})
-    return cells.select(
+def quarterly_price_stats(
+    staged_sales: DataFrame, statistics: DataFrame | None = None
+) -> DataFrame:
+    """Count, exact median, mean, lowest and highest unit price per locality and quarter.
+
+    Args:
+        statistics: The ``sales_statistics`` of these sales, if they are at hand.
+    """
+    return (statistics or sales_statistics(staged_sales)).select(
         *_PRICE_CELL,
         F.col("row_count").alias("transaction_count"),
         "median_price",
@@ -95,14 +100,18 @@ def priced_projects(staged_projects: DataFrame, staged_sales: DataFrame) -> Data
 
 
 def price_fairness(
-    staged_projects: DataFrame, staged_sales: DataFrame, threshold: int = OVERPRICED_PREMIUM_PCT
+    staged_projects: DataFrame,
+    staged_sales: DataFrame,
+    threshold: int = OVERPRICED_PREMIUM_PCT,
+    *,
+    statistics: DataFrame | None = None,
 ) -> DataFrame:
     """The price fairness mart, for projects whose locality had sales in their launch quarter.
 
     The quarter's median stands for the launch price, so such projects share one premium.
     """
     total, quarters = F.col("trailing_mills"), F.col("trailing_quarters")
-    market = rolling_market_price(quarterly_price_stats(staged_sales)).select(
+    market = rolling_market_price(quarterly_price_stats(staged_sales, statistics)).select(
         *_PRICE_CELL,
         rounded(F.col("median_price"), 0).alias("launch_price_per_sqft"),
         rounded_ratio(total, quarters * _MILLS_PER_RUPEE, 0).alias("market_median_per_sqft"),

@@ -169,15 +169,21 @@ def exact_quantiles(
     """
     request = _Request(keys, value, fractions, sums or {}, pool)
     # Groups that share their first key may be pooled, so they are all treated alike.
-    family = F.xxhash64(keys[0])
+    family = F.col(keys[0])
     large_groups = rows.groupBy(*keys).count().where(F.col("count") > MAX_ARRAY_SIZE)
-    listed = large_groups.select(family).take(MAX_LISTED_GROUPS + 1)
+    listed = [row[0] for row in large_groups.select(family).take(MAX_LISTED_GROUPS + 1)]
     if not listed:
         result = _by_sorted_arrays(rows, request)
     elif len(listed) > MAX_LISTED_GROUPS:
         result = _by_histogram(rows, request)
     else:
-        is_large = family.isin(sorted({group[0] for group in listed}))
-        small, large = rows.where(~is_large), rows.where(is_large)
+        is_listed = family.isin(sorted(set(listed) - {None}))
+        if None in listed:
+            is_large, is_small = is_listed | family.isNull(), ~is_listed & family.isNotNull()
+        else:
+            is_large, is_small = is_listed, ~is_listed | family.isNull()
+        # The large groups are read twice, so their few columns are copied out of the table once.
+        needed = dict.fromkeys([*keys, value, *request.sums.values()])
+        small, large = rows.where(is_small), checkpoint(rows.where(is_large).select(*needed))
         result = _by_sorted_arrays(small, request).unionByName(_by_histogram(large, request))
     return result.withColumnRenamed("occurrences", "row_count")

@@ -1,6 +1,6 @@
 """Jobs that build the warehouse: four staging views and four marts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from brickwatch import tables
 from brickwatch.operators import features, quality
-from brickwatch.operators.market import latest_market_snapshot
+from brickwatch.operators.market import latest_market_snapshot, supply_demand
+from brickwatch.operators.pricing import price_fairness
 from brickwatch.operators.relational import union_all
 from brickwatch.plans import ingestion
 from brickwatch.plans.register import Register
 from brickwatch.runtime import run_concurrently
+from brickwatch.sources import sql_catalog
 from brickwatch.sources.warehouse import Warehouse
 
 LAYERS = ("staging", "marts")
@@ -25,13 +27,13 @@ def publish_staging(register: Register) -> dict[str, DataFrame]:
     return {name: register.source.spark.table(name) for name in register.staging()}
 
 
-def _store_feature_marts(register: Register, warehouse: Warehouse) -> dict[str, DataFrame]:
+def _store_feature_marts(
+    register: Register, warehouse: Warehouse, market_mart: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
     """Store the scorecard and the market, and then the feature mart that reads them back."""
     writes = {
         tables.SCORECARD.name: lambda: warehouse.replace(tables.SCORECARD, register.scorecard),
-        tables.SUPPLY_DEMAND.name: lambda: warehouse.replace(
-            tables.SUPPLY_DEMAND, register.supply_demand
-        ),
+        tables.SUPPLY_DEMAND.name: lambda: warehouse.replace(tables.SUPPLY_DEMAND, market_mart()),
     }
     marts = run_concurrently(warehouse.spark, writes)
     scorecard, market = marts.values()
@@ -40,26 +42,43 @@ def _store_feature_marts(register: Register, warehouse: Warehouse) -> dict[str,
 
 
 def materialize_marts(register: Register, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace all four marts, independent ones side by side, and return them as stored."""
+    """Replace all four marts, independent ones side by side, and return them as stored.
+
+    The market and the price mart come from one pass of statistics over the sales.
+    """
+
+    def from_statistics(mart: Callable[..., DataFrame]) -> DataFrame:
+        staged = register.stg_projects, register.stg_transactions
+        return mart(*staged, statistics=register.sales_statistics)
+
+    market_mart = partial(from_statistics, supply_demand)
     writes = {
-        "features": partial(_store_feature_marts, register, warehouse),
-        "prices": lambda: warehouse.replace(tables.PRICE_FAIRNESS, register.price_fairness),
+        "features": partial(_store_feature_marts, register, warehouse, market_mart),
+        "prices": lambda: warehouse.replace(tables.PRICE_FAIRNESS, from_statistics(price_fairness)),
     }
     written = run_concurrently(warehouse.spark, writes)
     return {**written["features"], tables.PRICE_FAIRNESS.name: written["prices"]}
 
 
 def build_layers(
-    register: Register, warehouse: Warehouse, layers: Sequence[str] = LAYERS
+    register: Register,
+    warehouse: Warehouse,
+    layers: Sequence[str] = LAYERS,
+    schema: str = sql_catalog.SCHEMA,
 ) -> dict[str, dict[str, DataFrame]]:
-    """Build the chosen layers, and return each one's published relations by name."""
+    """Build the chosen layers, publish them in ``schema`` and return their relations by name."""
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {LAYERS}")
     builds = {
         "staging": partial(publish_staging, register),
         "marts": partial(materialize_marts, register, warehouse),
     }
-    return run_concurrently(warehouse.spark, {layer: builds[layer] for layer in layers})
+    built = run_concurrently(warehouse.spark, {layer: builds[layer] for layer in layers})
+    if "staging" in layers:
+        sql_catalog.publish_views(register.source, warehouse, schema)
+    if "marts" in layers:
+        sql_catalog.publish_marts(warehouse, schema)
+    return built
 
 
 def stg_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,22 +122,58 @@ def mart_price_fairness(spark: SparkSession, data_dir: str, target: str | None =
 
 def mart_delay_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the delay models' feature mart, after the two marts that it reads."""
-    marts = _store_feature_marts(Register(spark, data_dir), Warehouse(spark, target))
+    register = Register(spark, data_dir)
+    marts = _store_feature_marts(register, Warehouse(spark, target), lambda: register.supply_demand)
     return marts[tables.DELAY_FEATURES.name]
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, target: str | None = None, *, layer: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    layer: str | None = None,
+    schema: str = sql_catalog.SCHEMA,
 ) -> DataFrame:
-    """Publish the staging views and rebuild the marts, or one ``layer``, and count their rows."""
+    """Publish the staging views and rebuild the marts, or one ``layer``, and count their rows.
+
+    Afterwards SQL can name them, as in ``SELECT * FROM marts.mart_supply_demand``.
+    """
     layers = [layer] if layer else LAYERS
-    built = build_layers(Register(spark, data_dir), Warehouse(spark, target), layers)
+    built = build_layers(Register(spark, data_dir), Warehouse(spark, target), layers, schema)
     return union_all(
         quality.row_counts(relations).select("table_name", F.lit(name).alias("layer"), "row_count")
         for name, relations in built.items()
     )
 
 
+def publish_marts_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    schema: str = sql_catalog.SCHEMA,
+) -> DataFrame:
+    """Build and publish both layers, and describe every column that SQL users then find."""
+    built = build_layers(Register(spark, data_dir), Warehouse(spark, target), LAYERS, schema)
+
+    def describe(name: str) -> DataFrame:
+        relation, column = spark.table(f"{schema}.{name}"), F.col("column_name")
+        is_view = spark.catalog.getTable(f"{schema}.{name}").tableType == "VIEW"
+        number = F.array_position(F.lit(relation.columns), column).cast("int")
+        return quality.check_not_null(relation).select(
+            F.lit(name).alias("table_name"),
+            F.lit("view" if is_view else "table").alias("table_type"),
+            column,
+            number.alias("column_no"),
+            F.element_at(F.lit([kind for _, kind in relation.dtypes]), number).alias("data_type"),
+            "row_count",
+            "null_count",
+        )
+
+    return union_all(describe(name) for relations in built.values() for name in relations)
+
+
 def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Go from filings to checked marts: ingest, stage, build, and store the quality report.
 

@@ -74,6 +74,11 @@ class Register:
         """The builder reliability mart."""
         return builders.builder_scorecard(self.stg_projects, self.stg_complaints)
 
+    @_relation
+    def sales_statistics(self) -> DataFrame:
+        """Each locality's quarters, computed now so that several marts can share them."""
+        return checkpoint(market.sales_statistics(self.stg_transactions))
+
     @_relation
     def supply_demand(self) -> DataFrame:
         return market.supply_demand(self.stg_projects, self.stg_transactions)

@@ -96,7 +96,8 @@ class Database:
         incoming = Table(f"{table.name}_incoming")
         with self._one_table_at_a_time:
             for _ in range(2):
-                stamped.write.mode("overwrite").save(format="jdbc", dbtable=incoming.name, **options)
+                writer = stamped.write.mode("overwrite")
+                writer.save(format="jdbc", dbtable=incoming.name, **options)
                 if self.count(incoming) == expected:
                     # Not every database knows DROP TABLE IF EXISTS, so see to it that one exists.
                     writer = stamped.limit(0).write.mode("ignore")

@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from brickwatch.operators import quantiles
-from brickwatch.plans import market_reports
+from brickwatch.plans import market_reports, marts
+from brickwatch.plans.register import Register
 from tests.support import assert_matches_definition, in_order, physical_plan, table, values
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -53,3 +54,21 @@ def test_overlapping_pools_of_large_markets_are_exact(spark, odd_dir, monkeypatc
     benchmarks = market_reports.trailing_price_benchmark(spark, odd_dir)
     assert "Window" in physical_plan(benchmarks)
     assert_matches_definition(benchmarks, "trailing_price_benchmark", odd_dir)
+
+
+def test_both_marts_come_from_three_scans_of_sales_with_a_large_group(
+    spark, odd_dir, warehouse, monkeypatch
+):
+    monkeypatch.setattr(quantiles, "MAX_ARRAY_SIZE", 15)
+    register, rows_read = Register(spark, odd_dir), spark.sparkContext.accumulator(0)
+    sales = register.sales
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    register.sales = sales.mapInArrow(counting, sales.schema)
+    for name, mart in marts.materialize_marts(register, warehouse).items():
+        assert_matches_definition(mart, name, odd_dir)
+    assert rows_read.value == 3 * sales.count()

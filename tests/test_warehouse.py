@@ -34,7 +34,7 @@ def folders(files):
 @pytest.fixture
 def keyed(warehouse):
     """Three rows in two segments, of which "b" has one to itself."""
-    warehouse.replace(STOCK, table(STOCK.columns, *((item, 1, "kept") for item in ("a", "b", None))))
+    warehouse.replace(STOCK, table(STOCK.columns, *((key, 1, "kept") for key in ("a", "b", None))))
     KeyedTable(warehouse, STOCK, max_segment_bytes=500)
     assert len(folders(data_files(warehouse))) == 2
     return KeyedTable(warehouse, STOCK)
