@@ -17,16 +17,19 @@ from brickwatch.sources import paths
 
 _INPUT_COLUMNS = "position int, feature_name string, fill_value double"
 
-# Starting a task takes about as long as a pass over this many rows.
-_TASK_OVERHEAD_ROWS = 10_000
-
-# MLlib caches a task's rows as one block, at roughly 200 bytes each.
-_MAX_ROWS_PER_TASK = 2_000_000
+# A pass over this many rows takes a few times as long as starting the task.
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. Each tree sees a share of the rows, each split of the features."""
+    """How the trees are grown. Each tree sees a share of the rows, each split of the features.
+
+    Attributes:
+        tasks: How many tasks share the training rows; by default one per 50,000 rows and one more.
+            Rows are sampled within tasks, so the count shapes the model. That is why it follows
+            neither from the cluster nor from how the rows are stored.
+    """
 
     trees: int = 200
     depth: int = 4
@@ -35,6 +38,11 @@ class BoostingSettings:
     feature_share: float = 0.8
     bins: int = 64
     seed: int = dataset.SEED
+    tasks: int | None = None
+
+    def task_count(self, rows: int) -> int:
+        """The tasks for this many training rows."""
+        return self.tasks or 1 + math.ceil(rows / _ROWS_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -77,15 +85,6 @@ def training_fingerprint(
     return hashlib.sha256(repr((content, settings, tuple(names))).encode()).hexdigest()[:20]
 
 
-def _task_count(rows: int) -> int:
-    """How many tasks share ``rows`` training rows.
-
-    Boosting makes a pass per tree level, 800 by default. A pass costs the rows per task plus an
-    overhead per task, and that sum is smallest when the tasks grow with the root of the rows.
-    """
-    return math.ceil(max(math.sqrt(rows / _TASK_OVERHEAD_ROWS), rows / _MAX_ROWS_PER_TASK))
-
-
 def train_boosted_trees(
     train: DataFrame,
     folder: str,
@@ -106,7 +105,7 @@ def train_boosted_trees(
     # MLlib samples rows by their place in a partition, so that place must follow from the data.
     arranged = checkpoint(
         dataset.impute_median(train.select("project_id", LABEL, *names), medians)
-        .repartition(_task_count(sizes.total), "project_id")
+        .repartition(settings.task_count(sizes.total), "project_id")
         .sortWithinPartitions("project_id")
     )
     examples = arranged.select(

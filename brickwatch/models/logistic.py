@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickwatch.functions.housing import CRITICAL_TIER
 from brickwatch.models import dataset
 from brickwatch.models.dataset import Scale
 from brickwatch.operators.features import FEATURES, LABEL
@@ -17,6 +18,20 @@ _TERM_COLUMNS = (
     "term string, coefficient double, fill_value double, train_mean double, train_stddev double"
 )
 
+_TIER = "feat_builder_risk_tier"
+
+# The 0/1 inputs that can take the place of the risk tier, with the tier that each one marks.
+TIER_INDICATORS = {f"{_TIER}_is_{tier}": tier for tier in range(1, CRITICAL_TIER + 1)}
+
+ONE_HOT_FEATURES = (*(name for name in FEATURES if name != _TIER), *TIER_INDICATORS)
+
+
+def _input(name: str, medians: Mapping[str, float], scales: Mapping[str, Scale]) -> Column:
+    """A filled and scaled feature, or an indicator, whose fill value is the median tier."""
+    if name in TIER_INDICATORS:
+        return (F.coalesce(_TIER, F.lit(medians[name])) == TIER_INDICATORS[name]).cast("double")
+    return dataset.scaled(dataset.filled(name, medians), scales[name])
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -31,8 +46,7 @@ class LogisticModel:
         """Add each row's probability of delay as the column ``name``."""
         log_odds = F.lit(self.intercept)
         for feature, coefficient in sorted(self.coefficients.items()):
-            value = dataset.scaled(dataset.filled(feature, self.medians), self.scales[feature])
-            log_odds += value * coefficient
+            log_odds += _input(feature, self.medians, self.scales) * coefficient
         return rows.withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
     def terms(self, spark: SparkSession) -> DataFrame:
@@ -69,18 +83,21 @@ def train_logistic(
     """Minimize the class-weighted log loss plus half the sum of squared coefficients.
 
     Each class weighs half of the rows in total. ``train`` is read several times, so it should be
-    stored or checkpointed.
+    stored or checkpointed. With :data:`ONE_HOT_FEATURES` as ``names``, each risk tier gets a
+    coefficient of its own.
 
     Raises:
         SingleClassError: Unless both outcomes occur.
     """
     sizes = dataset.class_sizes(train)
-    medians = dataset.training_medians(train, names)
-    filled = dataset.impute_median(train, medians)
-    scales = dataset.training_scales(filled, names)
+    sources = {name: _TIER if name in TIER_INDICATORS else name for name in names}
+    fills = dataset.training_medians(train, list(dict.fromkeys(sources.values())))
+    measured = dataset.training_scales(dataset.impute_median(train, fills), list(fills))
+    medians = {name: fills[source] for name, source in sources.items()}
+    scales = {name: measured.get(name, Scale(0.0, 1.0)) for name in names}
     class_size = F.when(F.col(LABEL) == 1, sizes.delayed).otherwise(sizes.on_time)
-    examples = dataset.standardize(filled, scales).select(
-        dataset.as_vector(names).alias("features"),
+    examples = train.select(
+        dataset.as_vector([_input(name, medians, scales) for name in names]).alias("features"),
         F.col(LABEL).alias("label"),
         (sizes.total / 2 / class_size).alias("weight"),
     )

@@ -2,31 +2,37 @@
 
 import datetime as dt
 import logging
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickwatch.models import boosting, dataset, evaluation, explanations, scoring
 from brickwatch.models.boosting import BoostedModel, BoostingSettings
-from brickwatch.models.logistic import LogisticModel, train_logistic
-from brickwatch.operators.features import LABEL, POINT_IN_TIME_FEATURES
-from brickwatch.runtime import checkpoint, run_concurrently, shared_folder
+from brickwatch.models.logistic import ONE_HOT_FEATURES, LogisticModel, train_logistic
+from brickwatch.operators.features import FEATURES, LABEL, POINT_IN_TIME_FEATURES
+from brickwatch.runtime import Result, checkpoint, run_concurrently, shared_folder
 
 logger = logging.getLogger(__name__)
 
 LOGISTIC = "logistic"
 BOOSTED_TREES = "boosted_trees"
+LOGISTIC_ONE_HOT = "logistic_one_hot"
+
+# The models that a study compares.
 MODELS = (LOGISTIC, BOOSTED_TREES)
 
+_LOGISTIC_INPUTS = {LOGISTIC: FEATURES, LOGISTIC_ONE_HOT: ONE_HOT_FEATURES}
+
 
 class DelayStudy:
     """Split ``model_rows``, one per project, and fit, judge and apply both delay models.
 
-    Fitted models are kept in ``<folder>/models``, by default within this application's shared
-    folder, under a fingerprint of the training rows and settings. The ``train_*`` methods always
-    fit. Everything else takes the kept model if there is one for exactly these rows, so that
-    scores, curves and explanations from separate jobs describe the same model.
+    Fitted models are kept in ``<folder>/models/<name>``, by default within this application's
+    shared folder. The ``train_*`` methods always fit. Everything else takes the kept models: with a
+    ``name``, whatever rows they were fitted on, and it never fits. Without one, the name is a
+    fingerprint of the training rows and settings, and models that are not kept yet are fitted.
     """
 
     def __init__(
@@ -34,23 +40,39 @@ class DelayStudy:
         model_rows: DataFrame,
         folder: str | None = None,
         settings: BoostingSettings = BoostingSettings(),
+        name: str | None = None,
     ):
         self.spark = model_rows.sparkSession
         self.folder = folder or shared_folder(self.spark)
         self.settings = settings
-        self.rows = dataset.stratified_split(model_rows)
-        self.train = self.rows.where(F.col("split_name") == "train")
-        self.test = self.rows.where(F.col("split_name") == "test")
+        self.name = name
+        self._model_rows = model_rows
 
     @cached_property
-    def model_folder(self) -> str:
-        """Where the models of these training rows and settings are kept."""
-        return f"{self.folder}/models/{boosting.training_fingerprint(self.train, self.settings)}"
+    def rows(self) -> DataFrame:
+        """All projects with their ``split_name``."""
+        return dataset.stratified_split(self._model_rows)
+
+    @property
+    def train(self) -> DataFrame:
+        """The projects that models are fitted on."""
+        return self.rows.where(F.col("split_name") == "train")
+
+    @property
+    def test(self) -> DataFrame:
+        """The held-out projects."""
+        return self.rows.where(F.col("split_name") == "test")
 
-    def train_logistic(self) -> LogisticModel:
-        """Fit the logistic model and keep it."""
-        model = train_logistic(self.train)
-        model.save(self.spark, f"{self.model_folder}/{LOGISTIC}")
+    @cached_property
+    def model_folder(self) -> str:
+        """Where this study's models are kept."""
+        name = self.name or boosting.training_fingerprint(self.train, self.settings)
+        return f"{self.folder}/models/{name}"
+
+    def train_logistic(self, kind: str = LOGISTIC) -> LogisticModel:
+        """Fit a logistic model, with the risk tier as a number or one-hot, and keep it."""
+        model = train_logistic(self.train, _LOGISTIC_INPUTS[kind])
+        model.save(self.spark, f"{self.model_folder}/{kind}")
         return model
 
     def train_boosted_trees(self) -> BoostedModel:
@@ -59,21 +81,34 @@ class DelayStudy:
         return boosting.train_boosted_trees(self.train, folder, self.settings)
 
     def train_all(self) -> None:
-        """Fit and keep both models side by side, and use them from here on."""
-        fits = {LOGISTIC: self.train_logistic, BOOSTED_TREES: self.train_boosted_trees}
-        self.logistic, self.boosted_trees = run_concurrently(self.spark, fits).values()
+        """Fit and keep all models side by side, and use them from here on."""
+        # This also settles the split and the folder before the threads ask for them.
+        logger.info("Fitting the models of %s on %d rows", self.model_folder, self.train.count())
+        fits = {kind: partial(self.train_logistic, kind) for kind in _LOGISTIC_INPUTS}
+        fitted = run_concurrently(self.spark, {**fits, BOOSTED_TREES: self.train_boosted_trees})
+        self.logistic, self.logistic_one_hot, self.boosted_trees = fitted.values()
+
+    def _kept(self, kind: str, model_type: type[Result], fit: Callable[[], Result]) -> Result:
+        kept = model_type.load(self.spark, f"{self.model_folder}/{kind}")
+        if not kept and self.name:
+            raise FileNotFoundError(f"{self.model_folder} has no {kind} model; train it first")
+        return kept or fit()
 
     @cached_property
     def logistic(self) -> LogisticModel:
-        """The kept logistic model, fitted now if there is none."""
-        kept = LogisticModel.load(self.spark, f"{self.model_folder}/{LOGISTIC}")
-        return kept or self.train_logistic()
+        """The kept logistic model."""
+        return self._kept(LOGISTIC, LogisticModel, self.train_logistic)
+
+    @cached_property
+    def logistic_one_hot(self) -> LogisticModel:
+        """The kept logistic model with a coefficient per risk tier."""
+        fit = partial(self.train_logistic, LOGISTIC_ONE_HOT)
+        return self._kept(LOGISTIC_ONE_HOT, LogisticModel, fit)
 
     @cached_property
     def boosted_trees(self) -> BoostedModel:
-        """The kept boosted trees, fitted now if there are none."""
-        kept = BoostedModel.load(self.spark, f"{self.model_folder}/{BOOSTED_TREES}")
-        return kept or self.train_boosted_trees()
+        """The kept boosted trees."""
+        return self._kept(BOOSTED_TREES, BoostedModel, self.train_boosted_trees)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` once per model, with its probability and prediction."""

@@ -118,6 +118,8 @@ def delay_features(
     scorecard: DataFrame,
     market_snapshot: DataFrame,
     approval_date: str | None = None,
+    *,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """The feature mart: the label and eleven features of every project that is still valid.
 
@@ -128,6 +130,7 @@ def delay_features(
         market_snapshot: Each locality's latest row of the supply and demand mart.
         approval_date: A date column of the projects. The approval lag is the days from it to the
             registration. The register has no such date, so by default the lag is 0.
+        history: The :func:`builder_history`, if it is not that of these projects themselves.
     """
     lag = F.datediff("registration_date", approval_date) if approval_date else F.lit(0)
     tiers = scorecard.select("builder_key", "complaints_per_100_units", "risk_tier")
@@ -135,7 +138,7 @@ def delay_features(
         delay_label(staged_projects.where(_is_modeled()))
         .withColumns({"builder_name": F.col("builder_name_raw"), "approval_lag_days": lag})
         .transform(_with_market_signals, market_snapshot)
-        .transform(_with_builder_signals, builder_history(staged_projects), tiers)
+        .transform(_with_builder_signals, history or builder_history(staged_projects), tiers)
         .select(*_PROJECT_COLUMNS, "expected_completion_date", LABEL, *map(_feature, FEATURES))
     )
 

@@ -2,6 +2,10 @@
 
 The mart's builder features include each project's own outcome, so held-out figures here are not
 forecast accuracy. ``delay_model_backtest`` measures that.
+
+Training jobs keep their models in ``<target>/models`` under the name ``model``. Given that name,
+the other jobs use those models on today's rows and never fit. Without a name they use the models of
+exactly today's training rows, and fit them if there are none.
 """
 
 import datetime as dt
@@ -10,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwatch import tables
-from brickwatch.models import dataset, evaluation, explanations, exploration
-from brickwatch.models.study import MODELS, DelayStudy, backtest
-from brickwatch.operators import features
+from brickwatch.functions.dates import load_time
+from brickwatch.models import dataset, evaluation, explanations, exploration, scoring
+from brickwatch.models.boosting import BoostingSettings
+from brickwatch.models.study import BOOSTED_TREES, LOGISTIC_ONE_HOT, MODELS, DelayStudy, backtest
+from brickwatch.operators import cleaning, features
 from brickwatch.operators.features import LABEL
+from brickwatch.operators.staging import stg_projects
 from brickwatch.plans import marts
 from brickwatch.plans.register import Register, open_marts
 from brickwatch.sources.warehouse import Warehouse
@@ -22,8 +29,15 @@ from brickwatch.sources.warehouse import Warehouse
 BACKTEST_CUT = dt.date(2023, 1, 1)
 
 
-def _study(spark: SparkSession, data_dir: str, target: str | None = None) -> DelayStudy:
-    return DelayStudy(open_marts(spark, data_dir).model_rows, target)
+def _study(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    model: str | None = None,
+    tasks: int | None = None,
+) -> DelayStudy:
+    rows = open_marts(spark, data_dir).model_rows
+    return DelayStudy(rows, target, BoostingSettings(tasks=tasks), model)
 
 
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,87 +77,134 @@ def delay_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_delay_logistic(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Fit and keep the class-balanced logistic regression, and give its coefficients."""
-    return _study(spark, data_dir, target).train_logistic().terms(spark)
+    return _study(spark, data_dir, target, model).train_logistic().terms(spark)
 
 
 def train_delay_boosted_trees(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    model: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fit and keep the boosted trees, and give their probability for every finished project."""
-    study = _study(spark, data_dir, target)
+    study = _study(spark, data_dir, target, model, tasks)
     finished = study.rows.where(F.col(LABEL).isNotNull())
     scored = study.train_boosted_trees().with_probability(finished)
     return scored.select("project_id", "split_name", LABEL, "delay_probability")
 
 
-def score_projects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def score_projects(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Score every project, finished or active, with both models."""
-    study = _study(spark, data_dir, target)
+    study = _study(spark, data_dir, target, model)
     return study.score(study.rows).select(
         "project_id", "model", "split_name", LABEL, "delay_probability", "predicted_delayed"
     )
 
 
+def score_new_filings(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Score the filed projects that are not registered yet, with the trees and the one-hot model.
+
+    Builder and market signals come from the loaded tables alone, so no filing affects a fit or
+    another project's score.
+    """
+    register = open_marts(spark, data_dir)
+    filed = cleaning.clean_projects(register.source.read(tables.PROJECT_FILINGS))
+    new = filed.join(register.projects, "project_id", "left_anti")
+    scorecard, snapshot = register.derive("scorecard", "market_snapshot")
+    rows = features.delay_features(
+        stg_projects(new.withColumn(tables.LOADED_AT, load_time())),
+        features.riskiest_scorecard_rows(scorecard),
+        snapshot,
+        history=features.builder_history(register.stg_projects),
+    )
+    study = DelayStudy(register.model_rows, target, name=model)
+    models = {BOOSTED_TREES: study.boosted_trees, LOGISTIC_ONE_HOT: study.logistic_one_hot}
+    scored = scoring.score_projects(models, rows.where(F.col(LABEL).isNull()))
+    band = scoring.risk_band(F.col("delay_probability")).alias("risk_band")
+    return scored.select("project_id", "model", *features.FEATURES, "delay_probability", band)
+
+
 def delay_classification_report(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Report both models' precision, recall, F1 and support on the held-out projects."""
-    return evaluation.classification_report(_study(spark, data_dir, target).test_scores, MODELS)
+    study = _study(spark, data_dir, target, model)
+    return evaluation.classification_report(study.test_scores, MODELS)
 
 
 def delay_confusion_matrix(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Count the held-out projects by actual and predicted outcome, for both models."""
-    return evaluation.confusion_matrix(_study(spark, data_dir, target).test_scores, MODELS)
+    study = _study(spark, data_dir, target, model)
+    return evaluation.confusion_matrix(study.test_scores, MODELS)
 
 
-def delay_roc_curve(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def delay_roc_curve(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Give both models' full ROC curves on the held-out projects."""
-    return evaluation.roc_curve(_study(spark, data_dir, target).test_scores, MODELS)
+    study = _study(spark, data_dir, target, model)
+    return evaluation.roc_curve(study.test_scores, MODELS)
 
 
 def delay_feature_importance(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Rank the features by their share of the boosted trees' gain."""
-    return explanations.feature_importance(spark, _study(spark, data_dir, target).boosted_trees)
+    study = _study(spark, data_dir, target, model)
+    return explanations.feature_importance(spark, study.boosted_trees)
 
 
 def explain_delay_predictions(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Attribute every project's boosted score to its features with exact Shapley values."""
-    study = _study(spark, data_dir, target)
+    study = _study(spark, data_dir, target, model)
     attributed = explanations.attribute_scores(study.boosted_trees, study.rows)
     return explanations.explain_predictions(attributed)
 
 
-def explanation_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def explanation_summary(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Rank the features by their mean absolute contribution over the held-out projects."""
-    return _study(spark, data_dir, target).explanation_summary()
+    return _study(spark, data_dir, target, model).explanation_summary()
 
 
 def explanation_waterfall(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Lay out each project's contributions by size, from the base value to its score."""
-    study = _study(spark, data_dir, target)
+    study = _study(spark, data_dir, target, model)
     attributed = explanations.attribute_scores(study.boosted_trees, study.rows)
     return explanations.explanation_waterfall(attributed)
 
 
 def delay_risk_watchlist(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """List the 20 active projects that are most likely to be late, with a risk band."""
-    return _study(spark, data_dir, target).watchlist()
+    return _study(spark, data_dir, target, model).watchlist()
 
 
-def delay_model_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def delay_model_run(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    model: str | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
     """Run the whole study: train both models on the stored feature mart and compare them.
 
     The mart is built first if ``data_dir`` has none. Reports, curves, importances, explanations and
@@ -154,7 +215,8 @@ def delay_model_run(spark: SparkSession, data_dir: str, target: str | None = Non
         stored_mart = source.read(tables.DELAY_FEATURES)
     else:
         stored_mart = marts.mart_delay_features(spark, data_dir, warehouse.root)
-    study = DelayStudy(features.one_row_per_project(stored_mart), target)
+    rows = features.one_row_per_project(stored_mart)
+    study = DelayStudy(rows, target, BoostingSettings(tasks=tasks), model)
     study.train_all()
     results = {
         "model_comparison": study.comparison(),

@@ -1,6 +1,8 @@
 """The delay jobs with their real settings: held-out quality, and agreement with each other."""
 
+import shutil
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -10,13 +12,15 @@ from pytest import approx
 from brickwatch.operators.features import FEATURES, POINT_IN_TIME_FEATURES
 from brickwatch.plans import delay_models
 from brickwatch.plans.delay_models import BACKTEST_CUT
+from brickwatch.plans.register import Register
 from brickwatch.runtime import run_concurrently
 from tests import odd_register
-from tests.support import defined_rows, values
+from tests.support import assert_same_rows, defined_rows, values
 
 # The jobs that use kept models rather than fitting their own.
 JOBS = [
     delay_models.score_projects,
+    delay_models.score_new_filings,
     delay_models.delay_classification_report,
     delay_models.delay_confusion_matrix,
     delay_models.delay_roc_curve,
@@ -34,14 +38,25 @@ def target(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, target, tmp_path_factory):
+def data_dir(tmp_path_factory):
+    return odd_register.write(tmp_path_factory.mktemp("register"), size=2_000)
+
+
+@pytest.fixture(scope="module")
+def results(spark, target, data_dir, sample_dir):
     """Each job's result on an odd register. The trees are trained twice, independently."""
-    data_dir = odd_register.write(tmp_path_factory.mktemp("register"), size=2_000)
+
+    def fit_a_large_sample():
+        folder = str(Path(sample_dir).with_name("sf0.1"))
+        scored = delay_models.train_delay_boosted_trees(spark, folder).where("split_name = 'test'")
+        signals = Register(spark, folder).model_rows.drop("is_delayed")
+        return scored.join(signals, "project_id").toPandas()
 
     def run(job, *arguments):
         return job(spark, data_dir, *arguments).toPandas()
 
     fits = {
+        "large_sample": fit_a_large_sample,
         "delay_model_run": partial(run, delay_models.delay_model_run, str(target)),
         "train_delay_boosted_trees": partial(run, delay_models.train_delay_boosted_trees),
         "train_delay_logistic": partial(run, delay_models.train_delay_logistic),
@@ -179,6 +194,65 @@ def test_the_watchlist_holds_the_riskiest_active_projects(results, split, probab
         assert list(watchlist.sort_values("watch_rank").project_id) == expected
 
 
+def test_on_enough_held_out_rows_the_trees_beat_the_builders_delay_rate(results):
+    rows = results["large_sample"]
+    alone = area_by_pairs(rows.feat_builder_delay_rate_pct.astype(float), rows.is_delayed)
+    assert len(rows) >= 2_000 and area_by_pairs(rows.delay_probability, rows.is_delayed) >= alone
+
+
+@pytest.mark.parametrize(
+    ("stored", "job"),
+    [
+        ("classification_report", "delay_classification_report"),
+        ("roc_curve", "delay_roc_curve"),
+        ("feature_importance", "delay_feature_importance"),
+        ("explanation_summary", "explanation_summary"),
+    ],
+)
+def test_a_study_stores_what_the_single_jobs_give(results, target, stored, job):
+    rows = pd.read_parquet(target / "delay_study" / f"{stored}.parquet")[results[job].columns]
+    assert_same_rows(*(frame.fillna(-1).itertuples(index=False) for frame in (rows, results[job])))
+
+
+def test_new_filings_are_scored_from_the_loaded_tables_alone(results, split, data_dir):
+    scores = results["score_new_filings"]
+    registered = set(pd.read_parquet(f"{data_dir}/registered_projects.parquet").project_id)
+    new = {
+        row["project_id"]: row
+        for row in defined_rows("ingest_projects", data_dir)
+        if row["project_id"] not in registered
+        and row["registration_date"]
+        and row["project_status"] in ("ongoing", "completed", "new_launch")
+        and not (row["actual_completion_date"] and row["expected_completion_date"])
+    }
+    assert new and sorted(scores.project_id) == sorted([*new, *new])
+    history = {row["builder_key"]: row for row in defined_rows("builder_history", data_dir)}
+    for row in scores.itertuples():
+        record = history.get((new[row.project_id]["builder_name"] or "?").lower(), {})
+        assert row.feat_builder_experience == record.get("completed_projects", 0)
+
+    one_hot = scores[scores.model == "logistic_one_hot"].set_index("project_id")
+    known = wide(results["delay_feature_matrix"], "raw_value")
+    raw = pd.concat([known, one_hot[known.columns].astype(float)])
+    is_train = (split.split_name == "train").reindex(raw.index, fill_value=False)
+    tiers = {f"tier {n}": (raw.feat_builder_risk_tier == n) * 1.0 for n in range(1, 5)}
+    inputs = fill_and_scale(raw.drop(columns="feat_builder_risk_tier"), is_train).assign(**tiers)
+    fit = newton_fit(inputs[is_train], split.is_delayed[split.split_name == "train"])
+    expected = sigmoid(inputs.loc[one_hot.index] @ fit[:-1] + fit[-1])
+    assert one_hot.delay_probability.to_numpy() == approx(expected.to_numpy(), abs=0.002)
+
+
+def test_a_named_model_scores_other_rows_and_is_never_fitted(spark, results, target, odd_dir):
+    [kept] = (target / "models").iterdir()
+    shutil.copytree(kept, target / "models" / "spring")
+    files = set(target.rglob("*"))
+    for job in (delay_models.score_projects, delay_models.score_new_filings):
+        assert job(spark, odd_dir, str(target), model="spring").first().delay_probability > 0
+    with pytest.raises(FileNotFoundError, match="train it first"):
+        delay_models.delay_feature_importance(spark, odd_dir, str(target), model="autumn")
+    assert set(target.rglob("*")) == files
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_the_backtest_knows_nothing_from_the_cut_on(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brickwatch.models import dataset
-from brickwatch.models.boosting import train_boosted_trees
+from brickwatch.models.boosting import BoostingSettings, train_boosted_trees
 from brickwatch.models.logistic import train_logistic
 from tests.support import table, values
 
@@ -61,3 +61,8 @@ def test_training_needs_both_outcomes(tmp_path):
         train_logistic(outcomes(5, 0, 0), ["size"])
     with pytest.raises(dataset.SingleClassError):
         train_boosted_trees(outcomes(0, 5, 0), str(tmp_path), names=["size"])
+
+
+def test_boosting_tasks_grow_with_the_rows_unless_they_are_given():
+    assert [BoostingSettings().task_count(rows) for rows in (10**4, 10**6, 10**8)] == [2, 21, 2_001]
+    assert BoostingSettings(tasks=64).task_count(10**4) == 64
