@@ -6,6 +6,7 @@ everything else is 0.
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,17 @@ def _total(name: str) -> Column:
     return F.zeroifnull(F.sum(name))
 
 
+def _resolves(mart: DataFrame, expressions: Sequence[Column | str | None]) -> bool:
+    """Whether ``mart`` has every column that the ``expressions`` name."""
+    try:
+        mart.select(*(expression for expression in expressions if expression is not None))
+    except AnalysisException as error:
+        if not error.getCondition().startswith("UNRESOLVED_COLUMN"):
+            raise
+        return False
+    return True
+
+
 def overview_kpis(
     scorecard: DataFrame,
     market: DataFrame,
@@ -36,20 +48,46 @@ def overview_kpis(
 ) -> DataFrame:
     """Priced projects, builders, sales and mean delay.
 
-    A filter or grouping reaches all three marts if it is on ``district``, which they share.
+    Each mart is summed up on its own. The filter applies to the marts that have all of its columns
+    and leaves the others whole. The measures of a mart that lacks a grouping column are null.
+
+    Raises:
+        ValueError: If no mart has the columns of the filter, or those of the grouping.
     """
-    rows = (
-        scorecard.withColumn("scored_builder", F.col("builder_key"))
-        .unionByName(market, allowMissingColumns=True)
-        .unionByName(price_fairness.withColumn("is_priced", F.lit(True)), allowMissingColumns=True)
-    )
-    measures = {
-        "total_projects": F.count("is_priced"),
-        "total_builders": F.count_distinct("scored_builder"),
-        "total_transactions": _total("units_sold"),
+    builder_measures = {
+        "total_builders": F.count_distinct("builder_key"),
         "avg_delay_days": plain_mean("avg_delay_days"),
     }
-    return _evaluate(rows, where, by, measures)
+    sources = [
+        (price_fairness, {"total_projects": F.count("*")}),
+        (scorecard, builder_measures),
+        (market, {"total_transactions": _total("units_sold")}),
+    ]
+    if where is not None and not any(_resolves(mart, [where]) for mart, _ in sources):
+        raise ValueError(f"No mart of the overview has all the columns of {where}")
+    sources = [(mart, measures) for mart, measures in sources if _resolves(mart, by)]
+    if not sources:
+        raise ValueError(f"No mart of the overview has all the columns of {list(by)}")
+
+    # The groups get neutral names for now, since one of them may be called like a measure.
+    groups = [f"group_{number}" for number in range(len(by))]
+    parts = union_all(
+        _evaluate(mart, where if _resolves(mart, [where]) else None, by, measures).toDF(
+            *groups, *measures
+        )
+        for mart, measures in sources
+    )
+    combined = {
+        "total_projects": (_total, "bigint"),
+        "total_builders": (_total, "bigint"),
+        "total_transactions": (_total, "bigint"),
+        "avg_delay_days": (F.max, "double"),
+    }
+    totals = (
+        (combine(name) if name in parts.columns else F.lit(None)).cast(kind)
+        for name, (combine, kind) in combined.items()
+    )
+    return parts.groupBy(*groups).agg(*totals).toDF(*sources[0][0].select(*by).columns, *combined)
 
 
 def builder_kpis(scorecard: DataFrame, where: Column | None = None, by: Grouping = ()) -> DataFrame:

@@ -4,6 +4,9 @@ They read the marts that are stored in ``data_dir``, and derive them where none
 """
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +19,50 @@ from brickwatch.operators.measures import Grouping
 from brickwatch.operators.relational import union_all
 from brickwatch.plans.marts import materialize_marts
 from brickwatch.plans.register import Register, open_marts
+from brickwatch.runtime import checkpoint, run_concurrently
 from brickwatch.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+BY_DISTRICT = ("district",)
 
-def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write every visual's data from the marts stored in a folder, and give the 24 measures.
 
-    The data goes to ``<target>/dashboard``, with the marts' row counts. An empty mart is logged.
+@dataclass(frozen=True)
+class Bookmark:
+    """A saved filter over the finished marts. No tier, rolling sum or premium is computed again.
+
+    Attributes:
+        localities: The localities that the market mart shows.
+        builders: A filter on the scorecard, which carries over to the builders' projects in the
+            price and the feature mart.
     """
-    marts = {table.name: Warehouse(spark, data_dir).read(table) for table in tables.MARTS}
+
+    localities: Localities = None
+    builders: Column | None = None
+
+    def apply(self, marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The four marts, by name, as this bookmark shows them."""
+        scorecard, market, prices, features = marts.values()
+        if self.builders is not None:
+            prices, features = (
+                dashboard.builder_drillthrough(scorecard, mart, self.builders)
+                for mart in (prices, features)
+            )
+            scorecard = scorecard.where(self.builders)
+        shown = scorecard, dashboard.in_localities(market, self.localities), prices, features
+        # Many visuals read each mart, and a filter should run only once.
+        return {
+            name: mart if mart is marts[name] else checkpoint(mart)
+            for name, mart in zip(marts, shown, strict=True)
+        }
+
+
+def _stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {table.name: warehouse.read(table) for table in tables.MARTS}
+
+
+def _publish(marts: Mapping[str, DataFrame], folder: Warehouse) -> DataFrame:
+    """Write every visual's data to ``folder``, and give the 24 measures."""
     scorecard, market, prices, features = marts.values()
     visuals = {
         "mart_row_counts": quality.row_counts(marts),
@@ -43,7 +79,7 @@ def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = N
         "top_overpriced_projects": dashboard.top_overpriced(prices),
         "high_risk_projects": dashboard.high_risk_projects(features),
     }
-    written = Warehouse(spark, target).section("dashboard").replace_all(visuals)
+    written = folder.replace_all(visuals)
     for empty in written["mart_row_counts"].where(F.col("row_count") == 0).collect():
         logger.warning("%s has no rows, so its visuals are empty", empty.table_name)
     return measures.measure_list(
@@ -57,6 +93,52 @@ def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = N
     )
 
 
+def publish_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    localities: Localities = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Write every visual's data from the marts stored in a folder, and give the 24 measures.
+
+    The data goes to ``<target>/dashboard``, with the marts' row counts. An empty mart is logged.
+    ``localities`` and the scorecard filter ``where`` apply to all visuals, as in a ``Bookmark``.
+    """
+    marts = Bookmark(localities, where).apply(_stored_marts(Warehouse(spark, data_dir)))
+    return _publish(marts, Warehouse(spark, target).section("dashboard"))
+
+
+def dashboard_bookmarks(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    bookmarks: Mapping[str, Bookmark] | None = None,
+) -> DataFrame:
+    """Publish the dashboard under saved filters, and give the 24 measures of each.
+
+    By default these are the markets that were ever oversupplied and the builders of the worst tier.
+    The data goes to ``<target>/bookmarks/<name>``. The marts are built if ``data_dir`` has none.
+    """
+    source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
+    if not all(map(source.exists, tables.MARTS)):
+        materialize_marts(Register(spark, data_dir), warehouse)
+        source = warehouse
+    marts = _stored_marts(source)
+    bookmarks = bookmarks or {
+        "oversupplied_markets": Bookmark(marts[tables.SUPPLY_DEMAND.name].where("oversupply_flag")),
+        "critical_builders": Bookmark(builders=F.col("risk_tier") == CRITICAL_TIER),
+    }
+
+    def publish(name: str) -> DataFrame:
+        listed = _publish(bookmarks[name].apply(marts), warehouse.section(f"bookmarks/{name}"))
+        return listed.select(F.lit(name).alias("bookmark"), "*")
+
+    return union_all(run_concurrently(spark, {n: partial(publish, n) for n in bookmarks}).values())
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the marts, publish the dashboard from them and give its 24 headline measures."""
     warehouse = Warehouse(spark, target)
@@ -64,28 +146,37 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = N
     return publish_dashboard(spark, warehouse.root, warehouse.root)
 
 
+def _is_default(where: Column | None, by: Grouping) -> bool:
+    """Whether only the measures' own columns are needed, so that cheaper marts will do."""
+    return where is None and by is BY_DISTRICT
+
+
 def overview_kpis(
-    spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = ("district",)
+    spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = BY_DISTRICT
 ) -> DataFrame:
     """Give the overview page's four measures, by default per district."""
     register = open_marts(spark, data_dir)
-    return measures.overview_kpis(
-        register.scorecard_measures, register.market_volumes, register.priced_projects, where, by
-    )
+    if _is_default(where, by):
+        marts = register.scorecard_measures, register.market_volumes, register.priced_projects
+    else:
+        marts = register.derive("scorecard", "supply_demand", "price_fairness")
+    return measures.overview_kpis(*marts, where, by)
 
 
 def builder_kpis(
-    spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = ("district",)
+    spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = BY_DISTRICT
 ) -> DataFrame:
     """Give the builder page's five measures, by default per district."""
     return measures.builder_kpis(open_marts(spark, data_dir).scorecard, where, by)
 
 
 def market_kpis(
-    spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = ("district",)
+    spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = BY_DISTRICT
 ) -> DataFrame:
     """Give the market page's six measures, by default per district."""
-    return measures.market_kpis(open_marts(spark, data_dir).market_volumes, where, by)
+    register = open_marts(spark, data_dir)
+    market = register.market_volumes if _is_default(where, by) else register.supply_demand
+    return measures.market_kpis(market, where, by)
 
 
 def price_kpis(
@@ -102,7 +193,7 @@ def price_kpis(
 
 
 def delay_kpis(
-    spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = ("district",)
+    spark: SparkSession, data_dir: str, *, where: Column | None = None, by: Grouping = BY_DISTRICT
 ) -> DataFrame:
     """Give the delay page's four measures, by default per district."""
     return measures.delay_kpis(open_marts(spark, data_dir).delay_features, where, by)

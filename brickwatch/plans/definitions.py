@@ -24,12 +24,12 @@ def _collect(name: str, alias: str, parts: dict[str, str]) -> None:
     parts.setdefault(alias, text)
 
 
-def definition(name: str) -> str:
-    """One self-contained query for the definition ``name``."""
+def definition(name: str, *, alone: bool = False) -> str:
+    """One self-contained query for the definition ``name``; ``alone``, without what it uses."""
     parts: dict[str, str] = {}
     _collect(name, name, parts)
     query = parts.pop(name)
-    if not parts:
+    if alone or not parts:
         return query
     common = ",\n".join(f"{alias} AS (\n{text})" for alias, text in parts.items())
     return f"WITH {common}\nSELECT * FROM (\n{query})"

@@ -2,12 +2,124 @@
 
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from brickwatch.plans import dashboard_pages
+from brickwatch import tables
+from brickwatch.plans import dashboard_pages, marts
+from brickwatch.plans.definitions import definition
+from brickwatch.runtime import run_concurrently
+from brickwatch.sources.warehouse import Warehouse
 from brickwatch.tables import Table
-from tests.support import assert_matches_definition, defined_rows, values
+from tests.support import assert_matches_definition, assert_same_rows, defined_rows, values
+
+CRITICAL = "SELECT builder_key FROM whole.mart_builder_scorecard WHERE risk_tier = 4"
+FLAGGED = "SELECT locality FROM whole.mart_supply_demand WHERE oversupply_flag"
+
+# The rows that each standard bookmark keeps of the marts that it reaches.
+BOOKMARK_FILTERS = {
+    "oversupplied_markets": {"mart_supply_demand": f"locality IN ({FLAGGED})"},
+    "critical_builders": {
+        "mart_builder_scorecard": "risk_tier = 4",
+        "mart_price_fairness": f"builder_key IN ({CRITICAL})",
+        "mart_delay_features": f"lower(trim(builder_name, ' ')) IN ({CRITICAL})",
+    },
+}
+
+
+@pytest.fixture(scope="module")
+def built_dir(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("built"))
+    marts.build_warehouse(spark, odd_dir, folder, layer="marts")
+    return folder
+
+
+def assert_matrix_holds_the_heatmap(visuals, data_dir):
+    matrix = {row.locality: row for row in visuals.read(Table("inventory_matrix")).collect()}
+    for cell in defined_rows("inventory_heatmap", data_dir):
+        day = cell["report_quarter"]
+        quarter = f"{day.year}_q{day.month // 3 + 1}" if day else "undated"
+        assert matrix[cell["locality"]][quarter] == pytest.approx(cell["avg_inventory_months"])
+
+
+@pytest.mark.parametrize(
+    ("page", "mart", "filtered", "grouped", "measure", "aggregate"),
+    [
+        ("overview", tables.SCORECARD, "risk_tier", "delay_quartile", "avg_delay_days",
+         "avg(avg_delay_days)"),
+        ("builder", tables.SCORECARD, "risk_tier", "on_time_count", "avg_on_time_pct",
+         "avg(on_time_pct)"),
+        ("market", tables.SUPPLY_DEMAND, "median_price_per_sqft", "total_transaction_value_inr",
+         "total_demand", "sum(units_sold)"),
+        ("price", tables.PRICE_FAIRNESS, "premium_over_market_pct", "project_status",
+         "avg_launch_price", "avg(launch_price_per_sqft)"),
+        ("delay", tables.DELAY_FEATURES, "feat_builder_risk_tier", "is_delayed",
+         "avg_builder_experience", "avg(feat_builder_experience)"),
+    ],
+)
+def test_any_column_filters_and_groups_stored_and_derived_marts_alike(
+    spark, odd_dir, built_dir, page, mart, filtered, grouped, measure, aggregate
+):
+    rows = duckdb.from_arrow(Warehouse(spark, built_dir).read(mart).toArrow())
+    expected = rows.filter(f"{filtered} > 2").aggregate(f"{grouped}, {aggregate}").fetchall()
+    assert expected
+    for folder in (odd_dir, built_dir):
+        job = getattr(dashboard_pages, f"{page}_kpis")
+        kpis = job(spark, folder, where=F.col(filtered) > 2, by=[grouped])
+        assert_same_rows(values(kpis, grouped, measure), expected)
+
+
+def test_an_overview_filter_reaches_only_the_marts_that_have_its_columns(spark, odd_dir, built_dir):
+    def overview(where):
+        return dashboard_pages.overview_kpis(spark, built_dir, where=where, by=[]).first()
+
+    whole, hill = overview(None), overview(F.col("locality") == "Hill")
+    priced = [row["locality"] for row in defined_rows("mart_price_fairness", odd_dir)]
+    assert hill.total_projects == priced.count("Hill") > 0
+    assert all(hill[name] == whole[name] > 0 for name in ("total_builders", "avg_delay_days"))
+    with pytest.raises(ValueError, match="No mart"):
+        overview(F.col("colour") == "red")
+
+
+def test_a_builder_filter_carries_over_to_the_builders_projects(spark, odd_dir, built_dir):
+    scorecard = defined_rows("mart_builder_scorecard", odd_dir)
+    keys = {row["builder_key"] for row in scorecard if row["risk_tier"] == 2} - {None}
+    priced = defined_rows("mart_price_fairness", odd_dir)
+    rows = dashboard_pages.builder_drillthrough(spark, built_dir, where=F.col("risk_tier") == 2)
+    expected = sorted((row["project_id"],) for row in priced if row["builder_key"] in keys)
+    assert expected and values(rows.where("source_mart = 'price'"), "project_id") == expected
+
+
+def test_a_bookmark_filters_every_visual_and_measure(spark, built_dir, warehouse):
+    listed = dashboard_pages.dashboard_bookmarks(spark, built_dir, warehouse.root).collect()
+    for bookmark, filters in BOOKMARK_FILTERS.items():
+        database, visuals = duckdb.connect(), warehouse.section(f"bookmarks/{bookmark}")
+        database.execute("CREATE SCHEMA whole")
+        for name in (mart.name for mart in tables.MARTS):
+            files = f"{built_dir}/{name}.parquet/*/*.parquet"
+            database.execute(f"CREATE VIEW whole.{name} AS FROM '{files}'")
+            kept = filters.get(name, "true")
+            database.execute(f"CREATE VIEW {name} AS FROM whole.{name} WHERE {kept}")
+
+        measures = database.sql(definition("dashboard_refresh", alone=True)).fetchall()
+        assert_same_rows([row[1:] for row in listed if row.bookmark == bookmark], measures)
+        names = {path.stem for path in Path(visuals.root).iterdir()} - {"inventory_matrix"}
+        written = run_concurrently(spark, {n: visuals.read(Table(n)).toArrow for n in names})
+        assert len(written) == 12
+        for mart in written.pop("mart_row_counts").to_pylist():
+            assert mart["row_count"] == len(database.table(mart["table_name"]).fetchall())
+        for name, rows in written.items():
+            expected = database.sql(definition(name, alone=True)).select(*rows.column_names)
+            assert_same_rows([row.values() for row in rows.to_pylist()], expected.fetchall())
+
+
+def test_a_page_takes_localities_and_a_builder_filter_together(spark, built_dir, warehouse):
+    listed = dashboard_pages.publish_dashboard(
+        spark, built_dir, warehouse.root, localities=["Unsold"], where=F.lit(False)
+    )
+    measures = dict(values(listed, "measure_name", "measure_value"))
+    assert {name for name, value in measures.items() if value} == {"total_supply"}
 
 
 def test_measures_take_a_filter_and_a_grouping(spark, odd_dir):
@@ -38,12 +150,12 @@ def test_a_refresh_stores_the_data_of_every_visual(spark, odd_dir, warehouse):
     assert len(names) == 13
     for name in names - {"inventory_matrix"}:
         assert_matches_definition(visuals.read(Table(name)), name, odd_dir)
+    assert_matrix_holds_the_heatmap(visuals, odd_dir)
 
-    matrix = {row.locality: row for row in visuals.read(Table("inventory_matrix")).collect()}
-    for cell in defined_rows("inventory_heatmap", odd_dir):
-        day = cell["report_quarter"]
-        quarter = f"{day.year}_q{day.month // 3 + 1}" if day else "undated"
-        assert matrix[cell["locality"]][quarter] == pytest.approx(cell["avg_inventory_months"])
+
+def test_the_heatmap_job_stores_its_matrix(spark, odd_dir, built_dir, warehouse):
+    dashboard_pages.inventory_heatmap(spark, built_dir, warehouse.root)
+    assert_matrix_holds_the_heatmap(warehouse.section("dashboard"), odd_dir)
 
 
 def test_empty_marts_are_reported(spark, empty_dir, caplog):
