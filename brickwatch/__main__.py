@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from brickwatch.plans.catalog import jobs
 from brickwatch.plans.marts import LAYERS
+from brickwatch.plans.reports import REPORT_DATES, reading_order
 from brickwatch.runtime import create_session
 
 # The job parameters that can be set from the command line. Each job offers those that it has.
 JOB_OPTIONS = {
     "target": {"metavar": "FOLDER", "help": "where the job stores its tables and models"},
     "layer": {"choices": LAYERS, "help": "build only this layer"},
+    "schema": {"metavar": "NAME", "help": "the catalog schema that gets the views and marts"},
+    "report": {"choices": tuple(REPORT_DATES), "help": "publish only this report"},
+    "model": {"metavar": "NAME", "help": "the name under which models are kept"},
+    "tasks": {"type": int, "metavar": "N", "help": "the tasks that share the training rows"},
     "as_of": {"type": dt.date.fromisoformat, "metavar": "DATE", "help": "the reporting date"},
     "max_pages": {"type": int, "metavar": "N", "help": "read at most N pages of each crawl"},
     "multi_line": {
@@ -39,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the job's input")
         command.add_argument("--output", metavar="PATH", help="write the result to this new path")
-        command.add_argument("--order-by", metavar="SQL", help="sort the result for reading")
+        command.add_argument("--order-by", metavar="SQL", help="sort the result another way")
         for option in inspect.signature(job).parameters:
             if option in JOB_OPTIONS:
                 flag = "--" + option.replace("_", "-")
@@ -58,6 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, **options)
     if order:
         result = spark.sql("SELECT * FROM {result} ORDER BY " + order, result=result)
+    elif not output and (default_order := reading_order(job.__name__)):
+        result = result.orderBy(*default_order)
     if output:
         result.write.parquet(output)
     else:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brickwatch.functions.housing import builder_key
-from brickwatch.operators import approximate, builders, features
+from brickwatch.operators import approximate, builders, features, linking
 from brickwatch.operators.staging import BUILDER_IDENTITY
 from brickwatch.plans.register import Register
 
@@ -26,6 +26,12 @@ def complaint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return builders.complaint_summary(Register(spark, data_dir).complaints)
 
 
+def link_complaints_to_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each complaint to the project that it names, or tell why it cannot be placed."""
+    register = Register(spark, data_dir)
+    return linking.link_complaints(register.complaints, register.projects)
+
+
 def builder_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each established builder's delivery and complaint record per district."""
     register = Register(spark, data_dir)

@@ -15,6 +15,7 @@ from brickwatch.plans import (
     ingestion,
     market_reports,
     marts,
+    reports,
     streams,
 )
 
@@ -27,6 +28,7 @@ _MODULES = (
     data_checks,
     builder_reports,
     market_reports,
+    reports,
     dashboard_pages,
     delay_models,
 )

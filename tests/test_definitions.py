@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from brickwatch.plans.catalog import jobs
 from brickwatch.plans.definitions import definition_names
@@ -14,7 +16,8 @@ DEFINED_JOBS = [name for name in jobs() if name in definition_names()]
 OTHER_JOBS = {
     "test_ingestion": ["ingest_csv_folder"],
     "test_database": ["load_database_tables"],
-    "test_dashboard": ["publish_dashboard"],
+    "test_dashboard": ["publish_dashboard", "dashboard_bookmarks"],
+    "test_publishing": ["publish_marts_catalog", "publish_reports"],
     "test_downloads": ["download_header_mapping", "download_problems", "ingest_deed_downloads"],
     "test_listings": [
         "listing_table_cells",
@@ -33,6 +36,7 @@ OTHER_JOBS = {
         "train_delay_logistic",
         "train_delay_boosted_trees",
         "score_projects",
+        "score_new_filings",
         "delay_classification_report",
         "delay_confusion_matrix",
         "delay_roc_curve",
@@ -68,15 +72,33 @@ CASES = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check_job(spark, name, data_dir):
-    result = jobs()[name](spark, data_dir)
-    assert_matches_definition(result, name, data_dir)
-    plan = physical_plan(result)
+def scalable(df):
+    plan = physical_plan(df)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    return df
+
+
+def check_job(spark, name, data_dir):
+    assert_matches_definition(scalable(jobs()[name](spark, data_dir)), name, data_dir)
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_dir, odd_dir, empty_dir):
+def checked_writes():
+    """Check the plan of whatever a job stores on its way, since its result is often just a scan."""
+    write, checkpoint = DataFrameWriter.parquet, DataFrame.checkpoint
+
+    def checked_write(writer, *arguments, **options):
+        scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        patch.setattr(DataFrame, "checkpoint", lambda df: checkpoint(scalable(df)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, odd_dir, empty_dir, checked_writes):
     """The selected cases, started side by side: jobs this small mostly wait for their plans."""
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
     selected = [
@@ -99,3 +121,9 @@ def test_job_matches_its_definition(checks, data, name):
 
 def test_no_job_goes_untested():
     assert set(jobs()) == set(DEFINED_JOBS).union(*OTHER_JOBS.values())
+
+
+@pytest.mark.usefixtures("checked_writes")
+def test_storing_all_pairs_would_be_noticed(spark, tmp_path):
+    with pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(str(tmp_path / "out"))
