@@ -56,7 +56,8 @@ PASSAGES = {
     "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         " the GNU General Public License as published by the Free Software Foundation",
-        "You should have received a copy of the GNU General Public License along with this program.",
+        "You should have received a copy of the GNU General Public License along with this"
+        " program.",
         "SPDX-License-Identifier: GPL",
     ),
     "LGPL": (
@@ -125,8 +126,8 @@ def templates() -> list[tuple[str, str]]:
 def training_paragraphs(per_family: int = 160, seed: int = 0) -> list[tuple[str, str]]:
     """``(family, text)``: notices as they turn up in documents, and paragraphs that only seem so.
 
-    A notice may lose a word, get a version, follow a reservation of rights that its grant overrides,
-    or stand among other sentences. Stray words of notices are examples of the unknown class.
+    A notice may lose a word, get a version, follow a reservation of rights that its grant
+    overrides, or stand among other sentences. Stray words of notices are of the unknown class.
     """
     rng = random.Random(seed)
     known = templates()

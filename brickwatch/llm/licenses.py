@@ -18,7 +18,7 @@ from brickwatch.llm import corpus, license_notices
 from brickwatch.llm.license_notices import UNKNOWN
 from brickwatch.runtime import checkpoint, small_table
 
-# A line break ends a paragraph after the end of a sentence or before a blank line. Others only wrap.
+# A line break ends a paragraph after a sentence or before a blank line. Others only wrap.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|(?=[ \t\r]*\n))"
 
 # Words that are no feature by themselves or with each other. The same goes for numbers.
@@ -145,7 +145,7 @@ def scan_licenses(
         _words(F.col("paragraph")),
         lambda words: F.when(F.exists(words, lambda word: word.isin(cues)), _ngrams(words)),
     )
-    described = _with_features(paragraphs.select("doc", "paragraph_no", ngrams.alias("ngrams")), model)
+    described = _with_features(paragraphs.withColumn("ngrams", ngrams).drop("paragraph"), model)
 
     def verdict(shares: Column) -> Column:
         winner = (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
@@ -191,7 +191,7 @@ def _calibrated(model: LicenseClassifier, held_out: DataFrame) -> LicenseClassif
 def _with_features(rows: DataFrame, model: LicenseClassifier) -> DataFrame:
     """Replace ``ngrams`` by the sorted numbers of those that the model has, if it has any."""
     keys = [name for name in rows.columns if name != "ngrams"]
-    known = small_table(rows.sparkSession, list(enumerate(model.ngrams)), "feature int, ngram string")
+    known = small_table(rows.sparkSession, [*enumerate(model.ngrams)], "feature int, ngram string")
     return (
         rows.select(*keys, F.explode_outer("ngrams").alias("ngram"))
         .join(F.broadcast(known), "ngram")

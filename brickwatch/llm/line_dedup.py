@@ -4,8 +4,8 @@ Two lines are within ``k`` edits only if deleting at most ``k`` characters from
 equal (Mor and Fraenkel, 1982; Bocek et al., 2007). The steps are:
 
 1. Equal lines collapse to their earliest occurrence, so a hot line costs one row per task.
-2. A line that shares none of its ``k + 1`` segments with another has no neighbour (Li et al., 2011).
-   This loses nothing, and spares most lines their hundreds of variants.
+2. A line that shares none of its ``k + 1`` segments with another has no neighbour (Li et al.,
+   2011). This loses nothing, and spares most lines their hundreds of variants.
 3. The other lines emit all their deletion variants as hashes, and equal variants are joined.
 4. The edit distance of each pair is verified, and the later line goes.
 
@@ -146,9 +146,9 @@ def _first_occurrences(docs: DataFrame, max_edits: int) -> DataFrame:
 def _segment_hashes(line: Column, length: Column, max_edits: int) -> Column:
     """Hashes of which any two lines within ``max_edits`` share at least one.
 
-    The edits spare one of the shorter line's ``max_edits + 1`` segments, and they move it by no more
-    than the number of segments on either side. So for each length that a shorter partner can have,
-    this takes that partner's segments from every place where they can stand in this line.
+    The edits spare one of the shorter line's ``max_edits + 1`` segments, and they move it by no
+    more than the number of segments on either side. So for each length that a shorter partner can
+    have, this takes that partner's segments from every place where they can stand in this line.
     """
     parts, hashes = max_edits + 1, []
     for excess in range(parts):

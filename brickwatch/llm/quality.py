@@ -76,9 +76,8 @@ def train_quality_model(
         terms = pa.array([vector.tobytes() for vector in vectors], pa.binary())
         return {"doc_id": batch["doc_id"], "label": batch["label"], "terms": terms}
 
-    vectorized = batches.map_texts(
-        sample.agg(F.max("text").alias("text")), vectorize, "doc_id long, label double, terms binary"
-    )
+    texts = sample.agg(F.max("text").alias("text"))
+    vectorized = batches.map_texts(texts, vectorize, "doc_id long, label double, terms binary")
     examples = vectorized.toArrow().sort_by("doc_id")
     terms = np.frombuffer(b"".join(examples["terms"].to_pylist()), "<f2").reshape(-1, n_terms)
     usable = terms.any(axis=1)

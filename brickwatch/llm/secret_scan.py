@@ -1,7 +1,7 @@
 """Finding credentials in texts, with a random forest to remove the false positives.
 
-A loose pattern finds candidates: assigned values, and long tokens that are not plain words. A forest
-that was trained on labelled findings judges each by its length, its changes between kinds of
+A loose pattern finds candidates: assigned values, and long tokens that are not plain words. A
+forest that was trained on labelled findings judges each by its length, its changes between kinds of
 character, its dictionary words, its path and the words around it (Saha et al., 2020). MLlib grows
 the trees; they are then one SQL expression, so the scan uses DataFrame functions alone.
 """
@@ -26,21 +26,21 @@ _NO_PLAIN_WORD = r"(?<![\w+/-])(?![A-Z]?[a-z]++(?![\w+/-]))"
 _TOKEN = r"""[\w+/-]{16,}(?:\.[\w-]{16,}){0,2}(?:==?+(?![^\s"',;])(?!["']\w))?"""
 CANDIDATE_PATTERN = f"{_ASSIGNMENT}{_VALUE}|{_NO_PLAIN_WORD}{_TOKEN}"
 
-# How the tokens of some well-known services begin.
-VENDOR_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "glpat-", "sk-", "sk_live_", "xox")
+# How the tokens of some well-known services begin, as patterns.
+VENDOR_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gh[opsu]_", "glpat-", "sk-", "sk_live_", "xox")
 
 # Common words of identifiers and placeholders. A credential is seldom made of them.
 DICTIONARY = tuple(
     """
     abstract access account admin application auth base bean buffer build cache change class client
     code config connection content context controller create data default delete demo dummy element
-    enter env error event example exception factory false field file format from function get handler
-    here host http index info input insert instance item json key list load local login manager max
-    message method model module name new none null number object option output page param password
-    path placeholder pool private process provider public query read redacted replace request
-    resource response result sample secret server service session set settings size source state
-    string system test text time todo token true type update url user util value version view with
-    write your
+    enter env error event example exception factory false field file format from function get
+    handler here host http index info input insert instance item json key list load local login
+    manager max message method model module name new none null number object option output page
+    param password path placeholder pool private process provider public query read redacted replace
+    request resource response result sample secret server service session set settings size source
+    state string system test text time todo token true type update url user util value version view
+    with write your
     """.split()
 )
 
@@ -69,14 +69,15 @@ class SecretForest:
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``(doc_id, path, start, before, candidate, after)`` for everything that may be a credential.
 
-    ``start`` counts code points from 0, and ``before`` and ``after`` reach up to the next candidate.
+    ``start`` counts code points from 0, and ``before`` and ``after`` stop at other candidates.
     A null or empty text has none. Repeated rows give theirs once, and null ids are passed on.
 
     Args:
         path: The column that says where a text comes from. A null or absent path is empty.
     """
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    rows = docs.select(corpus.document_key(), origin.alias("path"), corpus.text_or_empty().alias("text"))
+    rows = docs.select(corpus.document_key(), origin, corpus.text_or_empty())
+    rows = rows.toDF("doc", "path", "text")
 
     def describe(matches: Column, gaps: Column) -> Column:
         return F.transform(

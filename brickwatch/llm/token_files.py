@@ -59,9 +59,8 @@ def write_token_files(
         for documents in _fill_files(_encode_rows(rows, encoder(), end_id), file_tokens):
             ids = documents["ids"].combine_chunks()
             tokens, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy()
-            doc_ids = np.ma.MaskedArray(
-                documents["doc_id"].fill_null(0).to_numpy(), documents["doc_id"].is_null().to_numpy()
-            )
+            named = documents["doc_id"]
+            doc_ids = np.ma.MaskedArray(named.fill_null(0).to_numpy(), named.is_null().to_numpy())
             content = codes.encode_file(tokens, offsets - offsets[0], doc_ids, widths)
             entry = {
                 "part": documents["part"][0].as_py(),

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from functools import cache
 
 import numpy as np
@@ -74,4 +75,4 @@ def unpacked(ids):
 def assert_native(df):
     """No step of ``df`` runs Python or pairs all rows."""
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert not [op for op in ("Python", "Pandas", "InArrow", "Cartesian", "NestedLoop") if op in plan]
+    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)

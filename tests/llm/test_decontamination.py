@@ -65,7 +65,7 @@ def benchmark(items=ITEMS):
 
 @pytest.fixture(scope="module")
 def index(spark, tmp_path_factory):
-    return PositionalIndex.build(documents(ROWS), str(tmp_path_factory.mktemp("index") / "postings"))
+    return PositionalIndex.build(documents(ROWS), str(tmp_path_factory.mktemp("index") / "lists"))
 
 
 @pytest.mark.usefixtures("like_a_cluster")

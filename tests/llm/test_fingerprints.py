@@ -19,7 +19,7 @@ def shingles(text):
 
 @pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-12), (32, 0.06)])
 def test_estimates_hold_between_very_unequal_texts(scale, tolerance):
-    pairs = [(BOOK[5000:9000], BOOK), (PAGE + BOOK[-9000:], BOOK), (PAGE, BOOK), (PAGE, PAGE[:6000])]
+    pairs = [(BOOK[:4000], BOOK), (PAGE + BOOK[-9000:], BOOK), (PAGE, BOOK), (PAGE, PAGE[:6000])]
     sketcher, part, whole = Sketcher(scale=scale), F.col("part"), F.col("whole")
     texts = table("no int, part string, whole string", *((no, *p) for no, p in enumerate(pairs)))
     sketches = texts.withColumns({"part": sketcher.sketch(part), "whole": sketcher.sketch(whole)})

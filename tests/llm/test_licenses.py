@@ -37,7 +37,7 @@ def model(spark):
 
 def test_notices_are_confirmed_and_mentions_are_not(model):
     paragraphs = [text for _, text in NOTICES] + MENTIONS
-    rows = [(no, f"{prose(no, 30)}.\n{text}\n\n{prose(-no, 9)}") for no, text in enumerate(paragraphs)]
+    rows = enumerate(f"{prose(text, 30)}.\n{text}\n\n{prose(0, 9)}" for text in paragraphs)
     scan = licenses.scan_licenses(documents(rows), model)
     found = scan.collect()
     confirmed = sorted((row.doc_id, row.paragraph_no, row.family) for row in found if row.confirmed)

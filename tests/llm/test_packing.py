@@ -23,7 +23,8 @@ def packed_one_by_one(lengths, capacity):
     for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):
         fitting = [held for held in sequences if left(held + [piece]).min() >= 0]
         if fitting:
-            min(fitting, key=lambda held: left(held + [piece]) ** 2 @ capacity.weights).append(piece)
+            best = min(fitting, key=lambda held: left(held + [piece]) ** 2 @ capacity.weights)
+            best.append(piece)
         else:
             sequences.append([piece])
     return sequences

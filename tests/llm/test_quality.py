@@ -23,7 +23,7 @@ def text(no):
 def model(spark):
     docs = documents([(no, text(no)) for no in range(300)] + ODD_ROWS)
     odd_labels = [(None, 1), (7, None), (900, 1), (906, 0), (906, 1), (5000, 1)]
-    labels = table("doc_id long, quality int", *((no, 1 - no % 2) for no in range(300)), *odd_labels)
+    labels = table("doc_id long, quality int", *((n, 1 - n % 2) for n in range(300)), *odd_labels)
     return quality.train_quality_model(docs, labels, max_examples=200)
 
 

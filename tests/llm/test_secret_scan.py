@@ -47,14 +47,14 @@ def test_held_out_secrets_are_located_and_false_positives_removed(forest):
 
 
 def test_candidates_are_assigned_values_and_long_tokens():
-    text = "Incomprehensibilities at https://a.io key: 'abcdefgh1' A_VERY_LONG_SETTING=abcdefgh1 x=1"
+    text = "Incomprehensibilities at https://a.io key: 'abcdefgh1' A_VERY_LONG_SETTING=abcdefgh1"
     found = values(secret_scan.find_candidates(documents([(1, text)])), "start", "candidate")
     assert found == [(44, "abcdefgh1"), (55, "A_VERY_LONG_SETTING"), (75, "abcdefgh1")]
 
 
 def test_odd_rows_give_each_secret_once(forest):
     text, _ = planted(6000)
-    rows = [(None, text), (1, text), (1, text), (2, f"{prose(0, 30_000)} {text}"), (3, "a" * 99_999)]
+    rows = [(None, text), *[(1, text)] * 2, (2, f"{prose(0, 30_000)} {text}"), (3, "a" * 99_999)]
     found = secret_scan.scan_secrets(documents(rows + ODD_ROWS), forest)
     assert values(found, "doc_id") == [(1,), (2,), (None,)]
     assert secret_scan.scan_secrets(documents([]), forest).count() == 0
