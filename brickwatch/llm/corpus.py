@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickwatch.runtime import new_folder
+
 # As 64-bit hashes, this many keys are 16 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -18,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now into the shared folder, where it outlives the loss of any executor.
+
+    Unlike a checkpoint, a table is read by column and in as few tasks as its size calls for.
+    """
+    folder = new_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def text_or_empty() -> Column:
     """The ``text`` column, never null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -29,7 +41,7 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """``doc``, a row's ``(doc_id, version)`` as one struct, which matches even if the id is null."""
+    """``doc``, a row's ``(doc_id, version)`` as a struct, which matches even if the id is null."""
     version = F.xxhash64(text_or_empty()).alias("version")
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version).alias("doc")
 
@@ -68,6 +80,13 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def distinct_rows(docs: DataFrame, *, with_text: bool = True) -> DataFrame:
+    """``(doc, row)`` per document. Of repeats, it is the one whose other columns read least."""
+    others = F.col("row").withField("text", F.lit(""))
+    row = F.min_by(F.col("row") if with_text else others, others.cast("string"))
+    return keyed_rows(docs).groupBy("doc").agg(row.alias("row"))
+
+
 def fold(modulus: int) -> Column:
     """A document's fold for cross-validation: the CRC-32 of its id as text, modulo ``modulus``."""
     return F.crc32(F.col("doc_id").cast("string")) % modulus

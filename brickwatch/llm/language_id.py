@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickwatch.llm import batches, corpus, words
-from brickwatch.operators.relational import broadcast_if_small
-from brickwatch.runtime import checkpoint
+from brickwatch.runtime import checkpoint, small_table
 
 UNDETERMINED = "und"
 
@@ -42,6 +41,7 @@ def train_language_model(
     docs_per_language: int = 4000,
     max_order: int = 4,
     max_units: int = 20_000,
+    max_languages: int = 100,
 ) -> LanguageModel:
     """Count words and n-grams in the ``text`` of rows whose ``lang`` is not null.
 
@@ -50,12 +50,17 @@ def train_language_model(
             down to about this many by the hash of their text; the others are used whole.
         max_order: The longest n-gram. N-grams see a space on both sides of their word.
         max_units: The most words, and the most n-grams of each order, that are kept per language.
-            It bounds the model, which is collected and broadcast.
+        max_languages: With ``max_units``, it bounds the model, which is collected and broadcast.
+
+    Raises:
+        ValueError: If ``lang`` has more than ``max_languages`` values.
     """
     rows = labelled.where(F.col("lang").isNotNull())
     rows = rows.select(F.col("lang").cast("string"), corpus.text_or_empty().alias("text"))
-    share = (F.lit(docs_per_language) / F.count("*")).alias("share")
-    shares = broadcast_if_small(rows.groupBy("lang").agg(share))
+    sampled = rows.groupBy("lang").agg(docs_per_language / F.count("*")).take(max_languages + 1)
+    if len(sampled) > max_languages:
+        raise ValueError(f"There are over {max_languages} languages; raise max_languages")
+    shares = F.broadcast(small_table(rows.sparkSession, sampled, "lang string, share double"))
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
     sample = rows.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
 

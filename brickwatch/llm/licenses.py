@@ -147,7 +147,7 @@ def scan_licenses(
     )
     described = _with_features(paragraphs.withColumn("ngrams", ngrams).drop("paragraph"), model)
 
-    def verdict(shares: Column) -> Column:
+    def finding(shares: Column) -> Column:
         winner = (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
         closest = _closest_template(model, winner, F.col("features"))
         return F.struct(
@@ -161,7 +161,7 @@ def scan_licenses(
     shares = _softmax(logits, F.lit(model.temperature), F.lit(model.unknown_bias))
     similarity = F.coalesce("closest.similarity", F.lit(0.0))
     return (
-        described.select("doc", "paragraph_no", F.inline(F.transform(F.array(shares), verdict)))
+        described.select("doc", "paragraph_no", F.inline(F.transform(F.array(shares), finding)))
         .where(F.col("family") != UNKNOWN)
         .select(
             *("doc.doc_id", "paragraph_no", "family", "probability", "unknown_probability"),

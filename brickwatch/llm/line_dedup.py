@@ -46,8 +46,7 @@ def remove_duplicate_lines(
 ) -> DataFrame:
     """``docs`` with the texts of :func:`dedupe_lines`, less the documents that are left blank."""
     rewritten = _decide(docs, max_edits, min_near_chars).select("doc", "text")
-    others = corpus.keyed_rows(docs).groupBy("doc")
-    others = others.agg(F.min(F.col("row").withField("text", F.lit(""))).alias("row"))
+    others = corpus.distinct_rows(docs, with_text=False)
     rows = rewritten.where(_is_visible(F.col("text"))).join(others, "doc")
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 

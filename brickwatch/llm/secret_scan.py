@@ -115,7 +115,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 def train_secret_forest(
     findings: DataFrame, *, trees: int = 24, depth: int = 8, max_findings: int = 200_000
 ) -> SecretForest:
-    """Grow a forest on reviewed candidates: ``(path, before, candidate, after, is_secret)``.
+    """Grow a forest on labelled candidates: ``(path, before, candidate, after, is_secret)``.
 
     Rows without a label or a candidate are left out, and other nulls are empty.
 

@@ -57,6 +57,9 @@ def test_unknown_words_back_off_to_ever_shorter_ngrams(model):
 def test_the_model_is_bounded(model):
     sizes = model.frequencies.to_pandas().groupby(["lang", "order"]).size()
     assert set(sizes.index.get_level_values("lang")) == set(LANGUAGES) and sizes.max() <= 300
+    two_languages = table("lang string, text string", ("aa", "ka"), ("bb", "ber"))
+    with pytest.raises(ValueError, match="languages"):
+        language_id.train_language_model(two_languages, max_languages=1)
 
 
 def test_odd_rows_get_a_row_each_and_unclear_ones_are_dropped(model):
