@@ -78,12 +78,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return _with_predictions(corpus.texts(docs), model, keep=["doc_id"])
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language scores ``min_score`` or more."""
+def keep_identified(docs: DataFrame, model: LanguageModel, above: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language scores more than ``above``."""
     others = F.struct("*").withField("text", F.lit(""))
     rows = docs.select(others.alias("row"), corpus.text_or_empty().alias("text"))
     identified = _with_predictions(rows, model, keep=["row", "text"]).where(
-        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") > above)
     )
     restored = F.col("row").withField("text", F.col("text"))
     return identified.select(restored.alias("row")).select("row.*")
