@@ -54,6 +54,19 @@ def text_slices(
             first += rows
 
 
+def pools(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``size``. The last one takes in a small remainder."""
+    held = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        while 2 * table.num_rows > 3 * size:
+            yield table.slice(0, size)
+            table = table.slice(size)
+        held = table.to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], dict],

@@ -1,24 +1,52 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+"""Connected components by alternating large and small stars (Kiveris et al., 2014).
 
+Between the steps, each task also contracts the edges that it holds, which saves most of them.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickwatch.llm import batches
+from brickwatch.llm.corpus import stored
 from brickwatch.operators.relational import lookup
-from brickwatch.runtime import checkpoint
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """``(node, component)`` for every node of ``links`` but the least of each component.
 
-    ``links`` has two columns of node numbers, and a component is named after its least node. The
-    number of edges never grows, each step is an aggregate or a join whose hot keys can be split, and
-    a chain of ``n`` nodes takes about ``log n`` steps.
+    ``links`` has two columns of node numbers and should be cheap to read twice. A component is
+    named after its least node. The number of edges never grows, each step is an aggregate or a join
+    whose hot keys can be split, and a chain of ``n`` nodes takes about ``log n`` steps.
     """
-    ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = checkpoint(links.select(*ends).where("high > low").distinct())
-    while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
-    return edges.toDF("node", "component")
+
+    def contract(edges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in batches.pools(edges, edges_per_task):
+            nodes, ends = np.unique([held["high"], held["low"]], return_inverse=True)
+            least = nodes[least_connected(len(nodes), *ends)]
+            yield pa.record_batch({"high": nodes[nodes != least], "low": least[nodes != least]})
+
+    edges = links.toDF("high", "low")
+    while True:
+        tasks = 1 + edges.count() // edges_per_task
+        edges = stored(edges.coalesce(tasks).mapInArrow(contract, "high long, low long"))
+        if _are_stars(edges):
+            return edges.toDF("node", "component")
+        edges = stored(_small_star(_large_star(edges)))
+
+
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the least one that the edges connect it to."""
+    roots = np.arange(size)
+    while (roots[left] != roots[right]).any():
+        left, right = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:

@@ -4,8 +4,8 @@ Exact copies collapse into one node first. Nodes that agree in a band share a bu
 if their exact similarity reaches the threshold. No pairs are ever listed. Texts meet in tiles of
 bounded size, and a tile emits only a spanning forest of the links among them.
 
-1. Each node meets the least node of its buckets, along with a block of the others that chose it.
-   This is linear, and joins up a large group of close copies.
+1. Each node follows the least node of its buckets. Followers meet in blocks, and a few anchors
+   visit every block of their group. This is linear, and joins up a large group of close copies.
 2. A bucket that still spans several classes is settled exactly: every member outside its largest
    class meets all the others, a pair of blocks at a time.
 
@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickwatch.llm import batches, corpus, dart_minhash
-from brickwatch.llm.components import connected_components
+from brickwatch.llm.components import connected_components, least_connected
+from brickwatch.llm.corpus import stored
 from brickwatch.llm.shingle_sets import Shingler
 from brickwatch.operators.relational import lookup
-from brickwatch.runtime import checkpoint
 
+_ANCHORS = 6
 _ROUNDING = 1e-9
 _CONTENT = ["version", "checksum"]
 
@@ -69,8 +70,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class."""
     keepers = _with_keeper(docs, settings).where("doc = keeper").select("doc").distinct()
-    rows = corpus.keyed_rows(docs).groupBy("doc").agg(F.min("row").alias("row"))
-    return rows.join(keepers, "doc").select("row.*")
+    return corpus.distinct_rows(docs).join(keepers, "doc").select("row.*")
 
 
 def _with_keeper(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -79,7 +79,7 @@ def _with_keeper(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     checksum = F.xxhash64(F.lit(1), "text").alias("checksum")
     rows = corpus.keyed_texts(docs).select("doc.*", checksum, "text")
     finder = _LinkFinder(docs, settings)
-    nodes = checkpoint(finder.nodes(rows))
+    nodes = stored(finder.nodes(rows))
     classed = _with_component(nodes.drop("buckets"), finder.components(nodes))
 
     doc = F.struct("doc_id", "version")
@@ -111,7 +111,9 @@ class _LinkFinder:
             return {**passed, "buckets": pa.ListArray.from_arrays(offsets, keys.ravel())}
 
         by_bytes = F.octet_length("text") / settings.block_bytes
-        load = F.greatest(F.least(by_bytes, F.lit(1)), F.lit(1 / settings.block_texts))
+        share = F.greatest(F.least(by_bytes, F.lit(1)), F.lit(1 / settings.block_texts))
+        # Such fractions add up exactly in any order, so a task that is run again divides alike.
+        load = F.ceil(share * 2**16) / 2**16
         columns = "doc_id long, version long, checksum long, load double, buckets array<long>"
         signed = batches.map_texts(rows.withColumn("load", load), sign, columns)
         alike = (F.first(name).alias(name) for name in ("load", "buckets"))
@@ -121,30 +123,36 @@ class _LinkFinder:
     def components(self, nodes: DataFrame) -> DataFrame:
         """``(node, component)`` for the nodes that are linked to a lesser one."""
         entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-        members = checkpoint(lookup(entries, buckets.where("n > 1").drop("n"), ["bucket"], "inner"))
+        leader = F.when(F.count("*") > 1, F.min("node")).alias("leader")
+        buckets = entries.groupBy("bucket").agg(leader).dropna()
+        members = stored(lookup(entries, buckets, ["bucket"], "inner"))
 
         choices = members.groupBy("node").agg(F.min("leader").alias("leader"))
         keys = nodes.select("node", "load", F.struct("doc_id", "version").alias("doc"))
-        candidates = checkpoint(corpus.with_texts(checkpoint(keys.join(choices, "node")), self._docs))
+        candidates = stored(corpus.with_texts(stored(keys.join(choices, "node")), self._docs))
 
-        first = connected_components(self._link(_tiles_around_leaders(candidates), candidates))
-        members = checkpoint(_in_unsettled_buckets(_with_component(members, first)))
-        members = self._without_loners(members, candidates)
-        return connected_components(first.union(self._link(_tiles_of_strays(members), candidates)))
+        first = self._link(_tiles_around_leaders(candidates), candidates)
+        so_far = first.groupBy("node").agg(F.min("other").alias("component"))
+        members = _in_unsettled_buckets(_with_component(members, so_far))
+        rest = self._link(_tiles_of_strays(self._without_loners(members, candidates)), candidates)
+        return connected_components(first.union(rest))
 
     def _link(self, placements: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Compare the texts of each ``tile`` exactly, and give a spanning forest of their links."""
+        """Compare the texts of each ``tile`` exactly, and tie each to the first that it reaches.
+
+        Anchors come first, so that all blocks of a group name the same ``other``.
+        """
         shingler, threshold = self._shingler, self._settings.threshold - _ROUNDING
 
         def link(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("is_anchor", "descending"), ("node", "ascending")])
             nodes = tile["node"].to_numpy()
-            roots = _roots(shingler().similarities(tile["text"].to_pylist()) >= threshold)
-            moved = roots != np.arange(len(nodes))
-            return pa.table({"node": nodes[moved], "other": nodes[roots[moved]]})
+            linked = shingler().similarities(tile["text"].to_pylist()) >= threshold
+            others = nodes[least_connected(len(nodes), *linked.nonzero())]
+            return pa.table({"node": nodes[nodes != others], "other": others[nodes != others]})
 
         tiles = placements.join(candidates.select("node", "text"), "node").groupBy("tile")
-        return tiles.applyInArrow(link, "node long, other long")
+        return stored(tiles.applyInArrow(link, "node long, other long"))
 
     def _without_loners(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         """Thin out the buckets whose strays fill several blocks, without losing a link.
@@ -153,8 +161,8 @@ class _LinkFinder:
         threshold with any other there if too much of its weight lies on shingles of its own.
         """
         crowded = F.col("stray_blocks") > 1
-        crowd = members.where(crowded).select("node").distinct()
-        if not members.where(crowded).count():
+        crowd = members.where(crowded)
+        if crowd.isEmpty():
             return members
         shingler = self._shingler
 
@@ -166,17 +174,17 @@ class _LinkFinder:
                 "share": sets.weights / sets.totals()[sets.owners],
             }
 
-        texts = candidates.join(crowd, "node").select("node", "text")
+        texts = candidates.join(crowd, "node", "left_semi").select("node", "text")
         loners = (
             batches.map_texts(texts, spread, "node long, shingle long, share double")
             .groupBy("shingle")
-            .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("share").alias("share"))
+            .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("node", "share")))
             .where("n = 1")
             .groupBy("node")
             .agg((F.sum("share") > 1 - self._settings.threshold + _ROUNDING).alias("is_loner"))
         )
         rest = members.join(loners, "node", "left").where(~(crowded & F.expr("is_loner <=> true")))
-        return checkpoint(_in_unsettled_buckets(checkpoint(rest)))
+        return _in_unsettled_buckets(rest)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -185,12 +193,25 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _tiles_around_leaders(candidates: DataFrame) -> DataFrame:
-    """``(tile, node)``: each leader with one block of its followers."""
+    """``(tile, node, is_anchor)``: a block of a leader's followers, with the group's anchors.
+
+    Beside the leader, which may be an outsider, the anchors are some followers drawn by hash.
+    """
     followers = candidates.where("node != leader").select("leader", "node", "load")
-    blocks = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks"))
-    tile = F.struct("leader", _block(F.col("blocks"))).alias("tile")
-    placed = lookup(followers, checkpoint(blocks), ["leader"]).select(tile, "node")
-    return placed.union(placed.select("tile", "tile.leader").distinct())
+    drawn = (F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(_ANCHORS))
+    groups = stored(
+        followers.groupBy("leader").agg(
+            F.ceil(F.sum("load")).alias("blocks"),
+            F.array_distinct(F.array("leader", *drawn)).alias("anchors"),
+        )
+    )
+    anchors = groups.select("leader", "blocks", F.explode("anchors").alias("node")).select(
+        "leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node"
+    )
+    others = followers.join(groups, "leader").where(~F.array_contains("anchors", F.col("node")))
+    others = others.select("leader", _block(F.col("blocks")), "node", F.lit(False))
+    placed = anchors.withColumn("is_anchor", F.lit(True)).union(others)
+    return placed.select(F.xxhash64("leader", "block").alias("tile"), "node", "is_anchor")
 
 
 def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
@@ -199,44 +220,35 @@ def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
     The largest component is the ``core`` and the other members are strays. Of buckets with the same
     members, one is enough.
     """
-    members = members.select("bucket", "node", "load", "component")
+    members = stored(members.select("bucket", "node", "load", "component"))
     parts = members.groupBy("bucket", "component").agg(
         F.sum("load").alias("load"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("components"),
         F.bit_xor("members").alias("members"),
-        F.max_by("component", "load").alias("core"),
+        F.max_by("component", F.struct("load", "component")).alias("core"),
         F.ceil(F.max("load")).alias("core_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
     )
-    unsettled = buckets.where("components > 1").dropDuplicates(["members"])
-    return lookup(members, checkpoint(unsettled.drop("components", "members")), ["bucket"], "inner")
+    division = (F.min(c).alias(c) for c in ("bucket", "core", "core_blocks", "stray_blocks"))
+    unsettled = buckets.where("components > 1").groupBy("members").agg(*division)
+    return stored(members.join(unsettled.drop("members"), "bucket"))
 
 
 def _tiles_of_strays(members: DataFrame) -> DataFrame:
-    """``(tile, node)``: each block of strays with each other block of its bucket."""
+    """``(tile, node, is_anchor)``: each block of strays with each other block of its bucket."""
     strays, cores = F.col("stray_blocks"), F.col("core_blocks")
     in_core = F.col("component") == F.col("core")
     own = F.when(in_core, strays + _block(cores)).otherwise(_block(strays))
     partners = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + cores) - 1)
-    tile = F.struct("bucket", F.least("own", "partner"), F.greatest("own", "partner"))
+    tile = F.xxhash64("bucket", F.least("own", "partner"), F.greatest("own", "partner"))
     return (
         members.select("bucket", "node", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
-        .select(tile.alias("tile"), "node")
+        .select(tile.alias("tile"), "node", F.lit(False).alias("is_anchor"))
     )
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The least index that each row of a symmetric matrix of links is connected to."""
-    roots = np.arange(len(linked))
-    while True:
-        lowered = np.where(linked, roots, roots[:, None]).min(axis=1)
-        if (lowered == roots).all():
-            return roots
-        roots = lowered[lowered]

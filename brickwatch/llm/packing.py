@@ -100,7 +100,7 @@ def pack_pieces(
     )
 
     def pack(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in _pools(rows, pool_size):
+        for pool in batches.pools(rows, pool_size):
             openers, offsets = best_fit(pool["length"].to_numpy(), capacity)
             placed = {"sequence_id": pool["number"].take(openers), "offset": offsets}
             yield from pa.table({"piece": pool["piece"], **placed}).to_batches()
@@ -149,16 +149,3 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
             residuals[:, len(opened)] = limits - demand
             opened.append(piece)
     return openers, offsets
-
-
-def _pools(rows: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Tables of ``size`` rows. The last takes in a small remainder, which would pack badly."""
-    held = []
-    for batch in rows:
-        table = pa.Table.from_batches([*held, batch])
-        while 2 * table.num_rows > 3 * size:
-            yield table.slice(0, size)
-            table = table.slice(size)
-        held = table.to_batches()
-    if held:
-        yield pa.Table.from_batches(held)

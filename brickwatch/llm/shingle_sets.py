@@ -9,7 +9,7 @@ from brickwatch.llm import words
 from brickwatch.llm.batches import expand
 from brickwatch.llm.dart_minhash import WeightedSets
 
-_COLUMNS_PER_PRODUCT = 2048
+_CELLS_PER_PRODUCT = 2**21
 
 
 def count_weight(count: np.ndarray) -> np.ndarray:
@@ -38,19 +38,18 @@ class Shingler:
         owners, shingles, counts = self._count(texts)
         totals = np.bincount(owners, count_weight(counts), len(texts))
         entry, earlier = expand(counts)
-        _, item, holders = np.unique(
-            words.combine(shingles[entry], earlier), return_inverse=True, return_counts=True
-        )
-        shared = np.flatnonzero(holders[item] > 1)
-        shared = shared[np.argsort(item[shared])]
-        rows, columns = owners[entry[shared]], (np.cumsum(holders > 1) - 1)[item[shared]]
+        item, _ = pd.factorize(words.combine(shingles[entry], earlier))
+        is_shared = np.bincount(item) > 1
+        shared = np.flatnonzero(is_shared[item])
+        rows, columns = owners[entry[shared]], (np.cumsum(is_shared) - 1)[item[shared]]
         earlier = earlier[shared]
         gains = count_weight(earlier + 1) - (earlier > 0) * count_weight(np.maximum(earlier, 1))
 
         common = np.zeros((len(texts), len(texts)))
-        for first in range(0, np.count_nonzero(holders > 1), _COLUMNS_PER_PRODUCT):
-            part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_PER_PRODUCT]))
-            block = np.zeros((len(texts), columns[part][-1] - first + 1))
+        n_columns, width = np.count_nonzero(is_shared), _CELLS_PER_PRODUCT // len(texts) + 1
+        for first in range(0, n_columns, width):
+            part = (columns >= first) & (columns < first + width)
+            block = np.zeros((len(texts), min(width, n_columns - first)))
             block[rows[part], columns[part] - first] = np.sqrt(gains[part])
             common += block @ block.T
         np.fill_diagonal(common, totals)

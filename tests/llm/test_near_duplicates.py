@@ -84,11 +84,12 @@ def test_classes_are_those_of_all_pairs_whatever_the_block_size(block_texts):
     rows = corpus_with_copies()
     sets = {doc_id: shingle_weights(text) for doc_id, text in rows}
     pairs = itertools.combinations(sets, 2)
-    expected = least_connected(sets, [(a, b) for a, b in pairs if similarity(sets[a], sets[b]) >= 0.8])
+    links = [(a, b) for a, b in pairs if similarity(sets[a], sets[b]) >= 0.8]
+    expected = least_connected(sets, links)
     assert 45 < len(set(expected.values())) < 80
     settings = NearDuplicateSettings(block_texts=block_texts)
     classes = near_duplicates.near_duplicate_classes(documents(rows), settings)
-    assert values(classes) == [(doc_id, least, doc_id == least) for doc_id, least in expected.items()]
+    assert values(classes) == [(no, least, no == least) for no, least in expected.items()]
 
 
 def test_one_row_of_each_class_of_odd_rows_stays():
@@ -108,5 +109,5 @@ def test_components_of_a_shuffled_chain_and_a_star():
     chain = random.Random(0).sample(range(40), 40)
     links = [*itertools.pairwise(chain), *((199, leaf) for leaf in range(100, 200)), (7, 7)]
     expected = least_connected(set(itertools.chain(*links)), links)
-    found = values(connected_components(table("a long, b long", *links)))
+    found = values(connected_components(table("a long, b long", *links), edges_per_task=16))
     assert found == sorted((node, least) for node, least in expected.items() if node != least)
