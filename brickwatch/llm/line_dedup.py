@@ -4,22 +4,24 @@ Two lines are within ``k`` edits only if deleting at most ``k`` characters from
 equal (Mor and Fraenkel, 1982; Bocek et al., 2007). The steps are:
 
 1. Equal lines collapse to their earliest occurrence, so a hot line costs one row per task.
-2. A line that shares none of its ``k + 1`` segments with another has no neighbour (Li et al.,
-   2011). This loses nothing, and spares most lines their hundreds of variants.
+2. A line has no neighbour unless it shares one of its ``k + 1`` segments with another line (Li et
+   al., 2011), and all but ``k`` of its characters. Both tests lose nothing, and they spare nearly
+   all lines their hundreds of variants.
 3. The other lines emit all their deletion variants as hashes, and equal variants are joined.
 4. The edit distance of each pair is verified, and the later line goes.
 
-Everything is a DataFrame function, and the texts are shuffled once.
+Everything is a DataFrame function.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickwatch.llm import corpus
+from brickwatch.llm.corpus import stored
 from brickwatch.operators.relational import lookup
-from brickwatch.runtime import checkpoint
 
 _CHUNK_CHARS = 64
+_MODULUS = 2**62
 
 
 def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
@@ -96,19 +98,22 @@ def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
 def _decide(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1")
-    documents = corpus.distinct_texts(docs)
-    firsts = checkpoint(_first_occurrences(docs, max_edits))
-    suspects = _sharing_a_segment(firsts.where(F.col("length") >= min_near_chars))
-    near = _near_an_earlier_line(_with_line(suspects, documents), max_edits)
+    firsts = stored(_first_occurrences(docs, max_edits))
+    segments = firsts.where(F.col("length") >= min_near_chars).select(
+        "line_id", F.explode(F.array_distinct("segments")).alias("key")
+    )
+    lines = stored(_with_line(_sharing_a_key(firsts, segments), docs))
+    suspects = stored(_sharing_a_key(lines, _character_bags(lines, max_edits)).drop("line_id"))
+    near = _near_an_earlier_line(suspects, max_edits)
 
-    verdicts = firsts.select("place.*", F.lit(False).alias("is_near")).unionByName(
+    marks = firsts.select("place.*", F.lit(False).alias("is_near")).unionByName(
         near.select("place.*", F.lit(True).alias("is_near"))
     )
-    per_document = verdicts.groupBy("doc").agg(
+    per_document = marks.groupBy("doc").agg(
         F.collect_set(F.when(~F.col("is_near"), F.col("line_no"))).alias("first_lines"),
         F.collect_set(F.when(F.col("is_near"), F.col("line_no"))).alias("near_lines"),
     )
-    joined = documents.join(per_document, "doc", "left")
+    joined = corpus.distinct_texts(docs).join(per_document, "doc", "left")
     return joined.select("doc", F.inline(F.transform(F.array(_lines()), _rewrite)))
 
 
@@ -128,7 +133,7 @@ def _rewrite(lines: Column) -> Column:
 
 
 def _first_occurrences(docs: DataFrame, max_edits: int) -> DataFrame:
-    """``(length, segments, place)`` per distinct line. Its segments' hashes also identify it."""
+    """``(length, segments, place, line_id)`` per distinct line, as told by its segments' hashes."""
     line = F.col("line")
     return (
         corpus.keyed_texts(docs)
@@ -138,7 +143,7 @@ def _first_occurrences(docs: DataFrame, max_edits: int) -> DataFrame:
         .withColumn("segments", _segment_hashes(line, F.col("length"), max_edits))
         .groupBy(F.hash("segments").alias("sort_key"), "length", "segments")
         .agg(F.min(F.struct("doc", "line_no")).alias("place"))
-        .drop("sort_key")
+        .select("length", "segments", "place", F.monotonically_increasing_id().alias("line_id"))
     )
 
 
@@ -162,22 +167,41 @@ def _segment_hashes(line: Column, length: Column, max_edits: int) -> Column:
     return F.array(*hashes)
 
 
-def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
-    segments = firsts.select("place", F.explode(F.array_distinct("segments")).alias("segment"))
-    shared = segments.groupBy("segment").count().where("count > 1").select("segment")
-    return lookup(segments, shared, ["segment"], "left_semi").select("place.*")
+def _character_bags(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``(line_id, key)``: hashes of a line's characters, in any order, less up to ``max_edits``."""
+
+    def reduced(value: Column) -> Column:
+        return F.pmod(value, F.lit(_MODULUS))
+
+    def less_one(bags: Column, choices: Column) -> Column:
+        smaller = F.transform(bags, lambda bag: F.transform(choices, lambda c: reduced(bag - c)))
+        return F.array_distinct(F.flatten(smaller))
+
+    def bags_of(characters: Column) -> Column:
+        nothing = F.lit(0).cast("long")
+        whole = F.array(F.aggregate(characters, nothing, lambda total, c: reduced(total + c)))
+        choices = F.array_union(characters, F.array(nothing))
+        return F.aggregate(F.array_repeat(choices, max_edits), whole, less_one)
+
+    characters = F.transform(F.split("line", ""), lambda c: reduced(F.xxhash64(c)))
+    return lines.select("line_id", F.explode(corpus.bind(characters, bags_of)).alias("key"))
+
+
+def _sharing_a_key(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``lines`` that have a ``key`` in common with another."""
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    return lines.join(lookup(keys, shared, ["key"], "left_semi"), "line_id", "left_semi")
 
 
-def _with_line(places: DataFrame, documents: DataFrame) -> DataFrame:
-    """``(place, line)``, behind a shuffle that all its readers share."""
-    wanted = places.groupBy("doc").agg(F.collect_set("line_no").alias("line_nos"))
-    line = F.coalesce(F.col("lines")[F.col("line_no")], F.lit(""))
+def _with_line(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(line_id, place, line)``. A document is split once for all of its wanted lines."""
+    numbers = F.collect_list(F.struct("line_id", "place.line_no")).alias("numbers")
+    line = F.col("lines")[F.col("line_no")].alias("line")
     return (
-        documents.join(wanted, "doc")
+        corpus.with_texts(stored(places.groupBy("place.doc").agg(numbers)), docs)
         .withColumn("lines", _lines())
-        .select("doc", "lines", F.explode("line_nos").alias("line_no"))
-        .select(F.struct("doc", "line_no").alias("place"), line.alias("line"))
-        .repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place")
+        .select("doc", "lines", F.inline("numbers"))
+        .select("line_id", F.struct("doc", "line_no").alias("place"), line)
     )
 
 
@@ -187,7 +211,10 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     Lines that reach a variant by deleting the same positions are equally many edits from any other
     line of that variant. Only the earliest of them is needed, so no group yields all of its pairs.
     """
-    variants = deletion_variants(lines, max_edits).repartition("variant")
+    # A few megabytes of lines are millions of variants, so their size must not set the tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = lines.repartition(tasks, "place")
+    variants = deletion_variants(spread, max_edits).repartition("variant")
     earliest = variants.groupBy("variant", "deleted").agg(F.min("place").alias("earlier"))
     pairs = (
         variants.select("variant", "place")
