@@ -48,11 +48,12 @@ def replay(source: Warehouse, table: Table, target: Warehouse, batches: int = 3)
     if number:
         known = set(spark.read.parquet(f"{folder}/files/{number - 1}").collect())
 
-    if files != known:
+    if files != known or not number:
         if known <= files:
             rows = reader.parquet(*sorted(file.path for file in files - known))
         else:
-            rows = _undelivered(source.read(table), reader.parquet(f"{folder}/rows"), table)
+            delivered = reader.parquet(*(f"{folder}/rows/{done}" for done in range(number)))
+            rows = _undelivered(source.read(table), delivered, table)
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
         writer.parquet(f"{folder}/rows/{number}", mode="overwrite")
         listing = small_table(spark, sorted(files), _FILE_COLUMNS)

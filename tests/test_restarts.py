@@ -3,6 +3,7 @@
 import itertools
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +75,10 @@ def test_a_reload_may_add_rows_but_not_take_any_back(spark, odd_dir, warehouse,
     source, sales = Warehouse(spark, tmp_path), Warehouse(spark, odd_dir).read(tables.SALES)
     for delivery in (sales.where("locality = 'Hill'"), sales):
         source.load(tables.SALES, delivery)
+        # Each first attempt stops after copying the new rows, before it has noted their files.
+        stop = patch("brickwatch.streaming.arrivals.small_table", side_effect=InterruptedError)
+        with stop, pytest.raises(InterruptedError):
+            streams.stream_quarterly_demand(spark, source.root, warehouse.root)
         demand = streams.stream_quarterly_demand(spark, source.root, warehouse.root)
     assert_matches_definition(demand, "stream_quarterly_demand", odd_dir)
     source.load(tables.SALES, sales.where("locality = 'Hill'"))
