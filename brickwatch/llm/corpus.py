@@ -42,8 +42,9 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """``doc``, a row's ``(doc_id, version)`` as a struct, which matches even if the id is null."""
-    version = F.xxhash64(text_or_empty()).alias("version")
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version).alias("doc")
+    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()))
+    # This is the type of a key that was stored. A join that had to cast it would shuffle once more.
+    return key.cast("struct<doc_id: long, version: long>").alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
