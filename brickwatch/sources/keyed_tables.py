@@ -7,9 +7,11 @@ small folders behind; a segment that has grown too large is split.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brickwatch.runtime import checkpoint
 from brickwatch.sources import paths, segments
@@ -67,8 +69,8 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the ``rows`` whose keys are new. Stored columns that they lack are null."""
-        columns = self._rows_of([segments.FIRST_SEGMENT]).columns
-        self.merge(rows.drop(*set(rows.columns) - set(columns)), update_when=F.lit(False))
+        unknown = set(rows.columns) - set(self._schema.names)
+        self.merge(rows.drop(*unknown), update_when=F.lit(False))
 
     def merge(
         self, changes: DataFrame, update_when: Column, updates: Mapping[str, Column] | None = None
@@ -84,7 +86,7 @@ class KeyedTable:
             self.start_with(lambda: changes)
             return
         arriving, reached = self._locate(changes)
-        column_types = dict(self._rows_of([segments.FIRST_SEGMENT]).dtypes)
+        column_types = {field.name: field.dataType for field in self._schema}
         if unknown := set(changes.columns) - set(column_types):
             raise ValueError(f"Cannot merge into {self.table.name}: it lacks {sorted(unknown)}")
 
@@ -116,10 +118,16 @@ class KeyedTable:
         reached = _distinct(located, F.col(SEGMENT)) if len(known) > 1 else known
         return located.alias("incoming"), reached or known[:1]
 
+    @cached_property
+    def _schema(self) -> StructType:
+        first = segments.folder(self.path, segments.FIRST_SEGMENT)
+        return self.spark.read.option("basePath", self.path).parquet(first).schema
+
     def _rows_of(self, chosen: Sequence[str]) -> DataFrame:
         """The rows of the ``chosen`` segments. The others are not even listed."""
         folders = [segments.folder(self.path, segment) for segment in chosen]
-        return self.spark.read.option("basePath", self.path).parquet(*folders).alias("stored")
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*folders).alias("stored")
 
     def _write(self, rows: DataFrame, n_segments: int) -> None:
         segments.overwrite_segments(rows, self.path, n_segments)
