@@ -1,6 +1,7 @@
 """Token ids of whole texts, exactly as the ``tokenizers`` library gives them but in less time."""
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from brickwatch.llm.batches import offsets_of, per_worker
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_WORDS = 400_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 512
 
@@ -22,9 +23,9 @@ _WORDS_PER_CALL = 512
 class TokenEncoder:
     """Encodes batches of texts, without adding special tokens.
 
-    A byte-level tokenizer never merges across a space that is followed by a visible character. So
-    texts are cut there, and only words that are new to this encoder reach the tokenizer. Any other
-    kind of tokenizer gets the texts whole.
+    A byte-level tokenizer never merges across a space that is followed by a visible character, nor
+    a letter with the punctuation after it. So texts are cut there, and only words that are new to
+    this encoder reach the tokenizer. Any other kind of tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -48,6 +49,9 @@ class TokenEncoder:
         self._opens_word = np.zeros(256, bool)
         self._opens_word[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
         self._opens_word[[token.content.encode()[0] for token in added]] = False
+        marks = set(string.punctuation).difference(*(token.content for token in added))
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -76,6 +80,8 @@ class TokenEncoder:
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
         is_cut[text_offsets - 1] = False
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
+        is_cut[marks] = self._is_letter[data[marks - 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
@@ -84,12 +90,17 @@ class TokenEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The lookup table is built from the batch's words, since they are the fewer.
+        in_batch = pc.index_in(self._words, words)
+        known = in_batch.drop_null().to_numpy()
+        known_ids = self._word_ids.filter(in_batch.is_valid())
+        places = np.full(len(words), -1)
+        places[known] = np.arange(len(known))
         is_new = places < 0
         new_words = words.filter(is_new)
         new_ids = self._encode_new(new_words)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        found = pa.concat_arrays([self._word_ids, new_ids]).take(places)
+        places[is_new] = len(known) + np.arange(len(new_words))
+        found = pa.concat_arrays([known_ids, new_ids]).take(places)
         if len(self._words) < _MAX_REMEMBERED_WORDS:
             short = pc.less_equal(pc.binary_length(new_words), _MAX_REMEMBERED_WORD_BYTES)
             self._words = pa.concat_arrays([self._words, new_words.filter(short)])
