@@ -107,19 +107,25 @@ def with_tiles(
     """Add one column per measure that cuts the rows into equal runs, like SQL's ``NTILE``.
 
     Measures sort ascending with nulls last, and the unique ``key`` breaks ties, so that even a
-    value that most rows share spreads over many slices. All measures share one sort.
+    value that most rows share spreads over many slices. Several measures share one sort, which
+    carries only the key and the values.
     """
-    stacked = df.select("*", F.posexplode(F.array(*measures.values())).alias("_measure", "_value"))
-    ranked = with_position(stacked, nulls_last("_value", *key), groups=["_measure"])
     tile = _tile(F.col("position"), F.col("group_size"), tiles)
     if len(measures) == 1:
-        return ranked.select(*df.columns, tile.alias(*measures))
-    return ranked.groupBy(*df.columns).agg(
+        [(name, measure)] = measures.items()
+        ranked = with_position(df.withColumn("_value", measure), nulls_last("_value", *key))
+        return ranked.select(*df.columns, tile.alias(name))
+
+    rows = checkpoint(df)
+    values = F.posexplode(F.array(*measures.values())).alias("_measure", "_value")
+    ranked = with_position(rows.select(*key, values), nulls_last("_value", *key), ["_measure"])
+    per_key = ranked.groupBy(*key).agg(
         *(
             F.max(F.when(F.col("_measure") == index, tile)).alias(name)
             for index, name in enumerate(measures)
         )
     )
+    return lookup(rows, per_key, key, match_nulls=True)
 
 
 def top_ranked(df: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:

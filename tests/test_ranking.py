@@ -38,6 +38,12 @@ def test_tiles_equal_ntile(size):
     assert "SinglePartition" not in physical_plan(tiled)
 
 
+def test_tiles_reach_a_row_whose_key_is_null():
+    rows = table("key string, score int", (None, 1), ("a", 1), ("b", 0), ("c", None))
+    tiled = ranking.with_tiles(rows, {"up": F.col("score"), "down": -F.col("score")}, ["key"])
+    assert values(tiled) == [("a", 1, 2, 1), ("b", 0, 1, 3), ("c", None, 4, 4), (None, 1, 3, 2)]
+
+
 def test_ranks_equal_rank():
     rows = scores(300)
     expected = rows.withColumn("place", F.rank().over(Window.orderBy(*nulls_last("score"))))
