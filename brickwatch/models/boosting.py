@@ -99,8 +99,7 @@ def train_boosted_trees(
     Raises:
         SingleClassError: Unless both outcomes occur.
     """
-    sizes = dataset.class_sizes(train)
-    medians = dataset.training_medians(train, names)
+    sizes, medians, _ = dataset.training_profile(train, names)
     weight = F.when(F.col(LABEL) == 1, sizes.on_time / sizes.delayed).otherwise(1.0)
     # MLlib samples rows by their place in a partition, so that place must follow from the data.
     arranged = checkpoint(

@@ -4,15 +4,16 @@ Fill values and scales are learned from training rows only and travel with the m
 project's score never depends on which other projects are scored with it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from brickwatch.operators.features import FEATURES, LABEL
-from brickwatch.operators.quantiles import quantiles_of_counts, value_counts
+from brickwatch.operators.quantiles import quantiles_of_few_groups, value_counts
 from brickwatch.operators.ranking import with_position
 from brickwatch.runtime import checkpoint
 
@@ -39,6 +40,19 @@ class ClassSizes(NamedTuple):
         return self.on_time + self.delayed
 
 
+class TrainingProfile(NamedTuple):
+    """What a model needs to know of its training rows before it is fitted.
+
+    Attributes:
+        medians: The exact median of each feature; 0 for a feature that is always null.
+        scales: The scale of each feature once its nulls are filled with that median.
+    """
+
+    sizes: ClassSizes
+    medians: dict[str, float]
+    scales: dict[str, Scale]
+
+
 class SingleClassError(ValueError):
     """The training rows do not hold both delayed and on-time projects."""
 
@@ -63,16 +77,47 @@ def stratified_split(rows: DataFrame, test: float = TEST_SHARE, seed: int = SEED
     return pinned.withColumn("split_name", split_name.otherwise("train"))
 
 
-def class_sizes(train: DataFrame) -> ClassSizes:
-    """Count both outcomes.
+def training_profile(train: DataFrame, names: Sequence[str] = FEATURES) -> TrainingProfile:
+    """Learn the class sizes, medians and scales in one pass over the labelled ``train`` rows.
 
     Raises:
-        SingleClassError: If one of them does not occur.
+        SingleClassError: Unless both outcomes occur.
     """
-    sizes = ClassSizes(*train.agg(*(F.count_if(F.col(LABEL) == y) for y in (0, 1))).first())
+    summaries = _summaries(train.where(F.col(LABEL).isNotNull()), [LABEL, *names])
+    label = summaries.pop(LABEL, Row(known=0, zeros=0))
+    sizes = ClassSizes(label.zeros, label.known - label.zeros)
     if not all(sizes):
         raise SingleClassError(f"Training needs delayed and on-time projects, but got {sizes}")
-    return sizes
+    medians, scales = dict.fromkeys(names, 0.0), dict.fromkeys(names, Scale(0.0, 0.0))
+    for name, summary in summaries.items():
+        medians[name], scales[name] = summary.median, _filled_scale(summary, sizes.total)
+    return TrainingProfile(sizes, medians, scales)
+
+
+def _summaries(rows: DataFrame, names: Sequence[str]) -> dict[str, Row]:
+    """Statistics of the known values of each of these columns that has any."""
+    value, occurrences, mean = F.col("value"), F.col("occurrences"), F.col("group_mean")
+    summaries = quantiles_of_few_groups(
+        value_counts(feature_values(rows, names=names), ["feature_name"], "value"),
+        ["feature_name"],
+        "value",
+        {"least": 0, "median": 0.5, "greatest": 1},
+        F.sum(occurrences).alias("known"),
+        F.sum(F.when(value == 0, occurrences).otherwise(0)).alias("zeros"),
+        F.max(mean).alias("mean"),
+        F.sum(occurrences * (value - mean) ** 2).alias("squared_deviations"),
+    )
+    return {summary.feature_name: summary for summary in summaries.collect()}
+
+
+def _filled_scale(summary: Row, rows: int) -> Scale:
+    """Merge the moments of a feature's known values with those of the medians that fill it up."""
+    # Sums can leave a constant feature a deviation of rounding noise.
+    if summary.least == summary.greatest:
+        return Scale(summary.median, 0.0)
+    filled_share, gap = 1 - summary.known / rows, summary.median - summary.mean
+    squared_deviations = summary.squared_deviations + gap**2 * summary.known * filled_share
+    return Scale(summary.mean + gap * filled_share, math.sqrt(squared_deviations / rows))
 
 
 def feature_values(
@@ -86,9 +131,8 @@ def feature_values(
 
 def training_medians(train: DataFrame, names: Sequence[str] = FEATURES) -> dict[str, float]:
     """The exact median of each feature; 0 for a feature that is always null."""
-    counts = value_counts(feature_values(train, names=names), ["feature_name"], "value")
-    medians = quantiles_of_counts(counts, ["feature_name"], "value", {"median": 0.5})
-    return dict.fromkeys(names, 0.0) | dict(medians.collect())
+    medians = {name: summary.median for name, summary in _summaries(train, names).items()}
+    return dict.fromkeys(names, 0.0) | medians
 
 
 def impute_median(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:

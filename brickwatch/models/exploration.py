@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brickwatch.models.dataset import feature_values
 from brickwatch.models.evaluation import roc_auc
 from brickwatch.operators.features import FEATURES, LABEL
-from brickwatch.operators.quantiles import quantiles_of_counts, value_counts
+from brickwatch.operators.quantiles import quantiles_of_few_groups, value_counts
 from brickwatch.operators.relational import union_all
 from brickwatch.runtime import checkpoint, small_table
 
@@ -50,7 +50,7 @@ def feature_box_stats(features: DataFrame, name: str = "feat_builder_avg_delay_d
     """The box plot of one feature for each outcome: quartiles, whiskers and outlier count."""
     counts = checkpoint(value_counts(feature_values(features, [LABEL], [name]), [LABEL], "value"))
     quartiles = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
-    boxes = quantiles_of_counts(counts, [LABEL], "value", quartiles)
+    boxes = quantiles_of_few_groups(counts, [LABEL], "value", quartiles)
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * WHISKER_REACH
     is_inside = value.between(q1 - reach, q3 + reach)

@@ -82,17 +82,15 @@ def train_logistic(
 ) -> LogisticModel:
     """Minimize the class-weighted log loss plus half the sum of squared coefficients.
 
-    Each class weighs half of the rows in total. ``train`` is read several times, so it should be
+    Each class weighs half of the rows in total. ``train`` is read more than once, so it should be
     stored or checkpointed. With :data:`ONE_HOT_FEATURES` as ``names``, each risk tier gets a
     coefficient of its own.
 
     Raises:
         SingleClassError: Unless both outcomes occur.
     """
-    sizes = dataset.class_sizes(train)
     sources = {name: _TIER if name in TIER_INDICATORS else name for name in names}
-    fills = dataset.training_medians(train, list(dict.fromkeys(sources.values())))
-    measured = dataset.training_scales(dataset.impute_median(train, fills), list(fills))
+    sizes, fills, measured = dataset.training_profile(train, list(dict.fromkeys(sources.values())))
     medians = {name: fills[source] for name, source in sources.items()}
     scales = {name: measured.get(name, Scale(0.0, 1.0)) for name in names}
     class_size = F.when(F.col(LABEL) == 1, sizes.delayed).otherwise(sizes.on_time)

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickwatch.operators.ranking import with_running_totals
 from brickwatch.operators.relational import broadcast_if_small, lookup, union_all
 from brickwatch.runtime import checkpoint
 
@@ -85,6 +86,30 @@ def quantiles_of_counts(
         counts: :func:`value_counts` of non-null values. A value may take several rows.
         fractions: Output column to quantile, such as ``{"median": 0.5}``.
     """
+    running = _with_running_count(counts, keys, value)
+    return running.groupBy(*keys).agg(*_of_running_count(value, fractions), *aggregates)
+
+
+def quantiles_of_few_groups(
+    counts: DataFrame, keys: Sequence[str], value: str, fractions: Fractions, *aggregates: Column
+) -> DataFrame:
+    """Like :func:`quantiles_of_counts`, for a handful of groups with any number of distinct values.
+
+    A group's values are sorted across many tasks. ``aggregates`` may use its ``group_mean``.
+    """
+    weighted = counts.withColumn("mass", F.col(value) * F.col("occurrences"))
+    running = with_running_totals(weighted, ["occurrences", "mass"], [F.col(value)], keys)
+    marks = {
+        "_through": F.col("running_occurrences"),
+        "_size": F.col("total_occurrences"),
+        "group_mean": F.col("total_mass") / F.col("total_occurrences"),
+    }
+    groups = running.withColumns(marks).groupBy(*keys)
+    return groups.agg(*_of_running_count(value, fractions), *aggregates)
+
+
+def _of_running_count(value: str, fractions: Fractions) -> list[Column]:
+    """The quantiles as aggregates over rows that have ``_through`` and ``_size``."""
 
     def quantile(fraction: float) -> Column:
         steps, steps_per_value = _position(F.col("_size"), fraction)
@@ -92,8 +117,7 @@ def quantiles_of_counts(
         above = F.when((F.col("_through") - 1) * steps_per_value >= steps, F.col(value))
         return _interpolate(F.min(below), F.min(above), F.max("_size"), fraction)
 
-    quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return _with_running_count(counts, keys, value).groupBy(*keys).agg(*quantiles, *aggregates)
+    return [quantile(fraction).alias(name) for name, fraction in fractions.items()]
 
 
 def _quantile_of_array(values: Column, fraction: float, value_type: str) -> Column:

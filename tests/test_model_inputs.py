@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,26 @@ def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
     assert scaled == [pytest.approx((-1, 0)), pytest.approx((1, 0))]
 
 
+def test_one_pass_gives_the_sizes_medians_and_scales_of_the_filled_rows():
+    rng = np.random.default_rng(0)
+    wide, skewed = 1e9 + rng.normal(size=400), rng.geometric(0.1, 400).astype(float)
+    skewed[::3] = np.nan
+    rows = [
+        (int(no < 90), wide[no], None if no % 3 == 0 else skewed[no], 0.1, None)
+        for no in range(400)
+    ]
+    train = table("is_delayed int, wide double, skewed double, fixed double, blank int", *rows)
+    profile = dataset.training_profile(train.repartition(5), train.columns[1:])
+
+    medians = {"wide": np.median(wide), "skewed": np.nanmedian(skewed), "fixed": 0.1, "blank": 0}
+    filled = np.nan_to_num(skewed, nan=medians["skewed"])
+    assert profile.sizes == (310, 90)
+    assert profile.medians == pytest.approx(medians, rel=1e-15)
+    assert profile.scales["wide"] == pytest.approx((wide.mean(), wide.std()), rel=1e-9)
+    assert profile.scales["skewed"] == pytest.approx((filled.mean(), filled.std()), rel=1e-12)
+    assert (profile.scales["fixed"], profile.scales["blank"]) == ((0.1, 0), (0, 0))
+
+
 def test_training_needs_both_outcomes(tmp_path):
     with pytest.raises(dataset.SingleClassError):
         train_logistic(outcomes(5, 0, 0), ["size"])
