@@ -13,7 +13,7 @@ equal (Mor and Fraenkel, 1982; Bocek et al., 2007). The steps are:
 Everything is a DataFrame function.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickwatch.llm import corpus
@@ -58,27 +58,13 @@ def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
 
     ``deleted`` is a hash of the positions and ``variant`` one of the remaining text: the XOR of its
     numbered chunks' hashes. A deletion leaves earlier chunks alone and shifts later ones by one, so
-    the last deletion costs one chunk, not the whole line.
+    the last deletion costs one chunk, not the whole line. Each line needs a ``place`` of its own.
     """
     rows = lines.select("place", "line", F.lit(0).alias("deleted"), F.lit(0).alias("first"))
     for _ in range(max_edits - 1):
         rows = _delete_at_most_one(rows)
 
-    line, number, offset = F.col("line"), F.col("number"), F.col("offset")
-    rows = rows.withColumns({"chunks": _chunks(line), "shifted": _chunks(F.substr(line, F.lit(2)))})
-    rows = rows.withColumns(
-        {"before": F.transform("chunks", _chunk_hash), "after": F.transform("shifted", _chunk_hash)}
-    )
-    rows = rows.select("*", F.posexplode("chunks").alias("number", "chunk"))
-    others = F.concat(F.slice("before", 1, number), F.slice("after", number + 2, F.size("after")))
-    rows = rows.withColumns(
-        {
-            "others": _xor(others),
-            "whole": F.when(number == 0, _xor(F.col("before"))),
-            "stretched": F.concat_ws("", F.left("chunk", F.lit(1)), F.get("shifted", number)),
-        }
-    )
-
+    number, offset = F.col("number"), F.col("offset")
     # The offset -1 of the first chunk stands for deleting nothing more.
     offsets = F.sequence(-(number == 0).cast("int"), F.length("chunk") - 1)
     position = number * _CHUNK_CHARS + offset
@@ -89,12 +75,40 @@ def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
         .otherwise(F.col("others").bitwiseXOR(_chunk_hash(chunk, number)))
     )
     return (
-        rows.withColumn("offset", F.explode(offsets))
+        _chunk_rows(rows)
+        .withColumn("offset", F.explode(offsets))
         .where((offset < 0) | (position >= F.col("first")))
         .select("place", F.hash("deleted", position).alias("deleted"), variant.alias("variant"))
     )
 
 
+def _chunk_rows(rows: DataFrame) -> DataFrame:
+    """A row per ``chunk`` of each line, with the hashes that a deletion in it starts from.
+
+    ``others`` covers the earlier chunks as they are and the later ones shifted by one character.
+    Running XORs give it for all chunks in one pass, so the work is linear in the line's length.
+    """
+    line, number, shifted = F.col("line"), F.col("number"), F.col("shifted")
+    both = F.arrays_zip(
+        _chunks(line).alias("chunk"), _chunks(F.substr(line, F.lit(2))).alias("shifted")
+    )
+    chunks = rows.select("place", "deleted", "first", F.posexplode(both).alias("number", "both"))
+    before = _chunk_hash(F.col("chunk"), number)
+    after = F.when(shifted.isNull(), 0).otherwise(_chunk_hash(shifted, number))
+
+    in_order = Window.partitionBy("place", "deleted").orderBy("number")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unshifted = F.bit_xor(before.bitwiseXOR(after)).over(so_far)
+    return chunks.select("place", "deleted", "first", "number", "both.*").withColumns(
+        {
+            "others": F.bit_xor(after).over(whole).bitwiseXOR(unshifted).bitwiseXOR(before),
+            "whole": F.bit_xor(before).over(whole),
+            "stretched": F.concat_ws("", F.left("chunk", F.lit(1)), shifted),
+        }
+    )
+
+
 def _decide(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1")
@@ -196,12 +210,14 @@ def _sharing_a_key(lines: DataFrame, keys: DataFrame) -> DataFrame:
 def _with_line(places: DataFrame, docs: DataFrame) -> DataFrame:
     """``(line_id, place, line)``. A document is split once for all of its wanted lines."""
     numbers = F.collect_list(F.struct("line_id", "place.line_no")).alias("numbers")
-    line = F.col("lines")[F.col("line_no")].alias("line")
+    wanted = corpus.bind(
+        _lines(),
+        lambda lines: F.transform("numbers", lambda n: n.withField("line", lines[n["line_no"]])),
+    )
     return (
         corpus.with_texts(stored(places.groupBy("place.doc").agg(numbers)), docs)
-        .withColumn("lines", _lines())
-        .select("doc", "lines", F.inline("numbers"))
-        .select("line_id", F.struct("doc", "line_no").alias("place"), line)
+        .select("doc", F.inline(wanted))
+        .select("line_id", F.struct("doc", "line_no").alias("place"), "line")
     )
 
 
@@ -244,11 +260,12 @@ def _delete_at_most_one(rows: DataFrame) -> DataFrame:
     first, position = F.col("first"), F.col("position")
     deletes = position >= first
     shortened = F.overlay("line", F.lit(""), position + 1, F.lit(1))
+    deleted = F.when(deletes, F.xxhash64("deleted", position)).otherwise(F.col("deleted"))
     positions = F.sequence(first - 1, F.length("line") - 1)
     return rows.withColumn("position", F.explode(positions)).select(
         "place",
         F.when(deletes, shortened).otherwise(F.col("line")).alias("line"),
-        F.when(deletes, F.hash("deleted", position)).otherwise(F.col("deleted")).alias("deleted"),
+        deleted.alias("deleted"),
         F.greatest(first, position).alias("first"),
     )
 
@@ -267,7 +284,3 @@ def _chunks(text: Column) -> Column:
 
 def _chunk_hash(chunk: Column, number: Column) -> Column:
     return F.xxhash64(number, chunk)
-
-
-def _xor(hashes: Column) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, value: total.bitwiseXOR(value))

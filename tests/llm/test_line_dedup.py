@@ -88,5 +88,11 @@ def test_odd_rows_keep_their_text_unless_it_came_before():
     assert values(kept, "doc_id", "text") == [row for row in result if row[1].strip()]
 
 
+def test_one_edit_is_found_in_a_line_of_a_million_characters():
+    line = prose("unbroken", 170_000)
+    docs = documents([(1, line), (2, f"{line[:500_000]}?{line[500_001:]}")])
+    assert values(line_dedup.dedupe_lines(docs), "doc_id", "near_lines") == [(1, []), (2, [0])]
+
+
 def test_an_empty_table_stays_empty():
     assert line_dedup.remove_duplicate_lines(documents([])).count() == 0
