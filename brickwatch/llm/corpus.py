@@ -96,3 +96,12 @@ def fold(modulus: int) -> Column:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def run_of(values: Column, start: Column, length: Column | int) -> Column:
+    """Up to ``length`` of the non-null ``values`` from the index ``start``, which counts from 0.
+
+    Inside a lambda, ``slice`` copies the whole array for every run. This reads only the run.
+    """
+    places = F.sequence(start, start + length - 1)
+    return F.array_compact(F.transform(places, lambda place: F.get(values, place)))

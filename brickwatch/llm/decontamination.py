@@ -22,8 +22,8 @@ def benchmark_matches(
     """
 
     def windows_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.slice(words, start, window_words))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - window_words, F.lit(0)))
+        return F.transform(starts, lambda start: corpus.run_of(words, start, window_words))
 
     words = F.explode(corpus.bind(words_of(corpus.text_or_empty()), windows_of)).alias("words")
     windows = checkpoint(

@@ -152,15 +152,18 @@ class PositionalIndex:
 
     def _passages(self, candidates: DataFrame) -> DataFrame:
         """The words at each candidate's place. A document is split once for all of its places."""
-        span = F.struct("start", "width")
-        spans = candidates.groupBy("doc").agg(F.collect_set(span).alias("spans"))
-        passage = F.transform(F.slice("spelled", F.col("start") + 1, F.col("width")), _folded)
-        return (
-            corpus.with_texts(spans, self.docs)
-            .withColumn("spelled", _spelled_words(F.col("text")))
-            .select("doc", "spelled", F.inline("spans"))
-            .select("doc", "start", "width", passage.alias("passage"))
+        place = F.struct("start", "width")
+        spans = candidates.groupBy("doc").agg(F.collect_set(place).alias("spans"))
+
+        def passage(spelled: Column, span: Column) -> Column:
+            words = F.transform(corpus.run_of(spelled, span["start"], span["width"]), _folded)
+            return span.withField("passage", words)
+
+        passages = corpus.bind(
+            _spelled_words(F.col("text")),
+            lambda spelled: F.transform("spans", lambda span: passage(spelled, span)),
         )
+        return corpus.with_texts(spans, self.docs).select("doc", F.inline(passages))
 
 
 def _match_length(words: Column, passage: Column) -> Column:

@@ -101,6 +101,13 @@ def test_a_search_finds_words_in_order_within_the_slop(index, slop, rarest_terms
     assert values(found, "phrase_id", "doc.doc_id", "start", "length") == expected
 
 
+def test_a_document_can_be_one_long_leak(spark, tmp_path):
+    leak = prose("leak", 40_000)
+    index = PositionalIndex.build(documents([(1, f"so {leak}")]), str(tmp_path / "postings"))
+    report = decontamination.contamination_report(index, benchmark([(7, leak)]))
+    assert values(report.drop("spans")) == [(1, 40_001, 40_000, [7], True)]
+
+
 def test_empty_tables_give_no_hits(index, tmp_path):
     assert decontamination.drop_contaminated(index, benchmark([])).count() == len(ROWS)
     nothing = PositionalIndex.build(documents([]), str(tmp_path / "postings"))
