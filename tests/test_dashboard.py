@@ -77,7 +77,12 @@ def test_an_overview_filter_reaches_only_the_marts_that_have_its_columns(spark,
     whole, hill = overview(None), overview(F.col("locality") == "Hill")
     priced = [row["locality"] for row in defined_rows("mart_price_fairness", odd_dir)]
     assert hill.total_projects == priced.count("Hill") > 0
-    assert all(hill[name] == whole[name] > 0 for name in ("total_builders", "avg_delay_days"))
+    scorecard = defined_rows("mart_builder_scorecard", odd_dir)
+    builders = {row["builder_key"] for row in scorecard} - {None}
+    delays = [row["avg_delay_days"] for row in scorecard if row["avg_delay_days"] is not None]
+    mean_delay = float(sum(delays)) / len(delays)
+    assert hill.total_builders == whole.total_builders == len(builders) > 0
+    assert hill.avg_delay_days == whole.avg_delay_days == pytest.approx(mean_delay, rel=1e-12)
     with pytest.raises(ValueError, match="No mart"):
         overview(F.col("colour") == "red")
 
