@@ -6,7 +6,7 @@ A *crawl* is one pass over a listing. It ends at its first page without records;
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwatch.functions.headers import header_position, normalize_header_value
@@ -21,6 +21,15 @@ LISTING_ORDER = ("crawl_id", "page_no", "row_no", "page_id")
 
 _PAGE_COLUMNS = ("page_id", "crawl_id", "listing", "page_no")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
+
+def _limit_page_batches(spark: SparkSession) -> None:
+    """Spark's default suits short rows; it would hand each Python worker 10,000 pages at once."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def parse_pages(
     pages: DataFrame,
@@ -30,12 +39,15 @@ def parse_pages(
 ) -> DataFrame:
     """One row per page, with the ``column_names`` and ``records`` of its first table.
 
+    Limits the session's Arrow batches to 4 MB, unless it has a limit of its own.
+
     Args:
         header: Whether a table's first row names its columns. By default it does if it has an
             ASCII letter.
         listings: The known listings. A table without a header has a serial number followed by its
             listing's target columns.
     """
+    _limit_page_batches(pages.sparkSession)
     rows = F.col("rows")
     first_row = F.get(rows, 0)
     has_letter = F.exists(first_row, lambda cell: cell.rlike("[A-Za-z]"))
