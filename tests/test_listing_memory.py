@@ -62,3 +62,8 @@ def test_a_session_keeps_its_own_batch_limit(spark, long_crawl):
 def test_a_long_crawl_is_summarized_a_few_pages_at_a_time(tight_session, long_crawl):
     summary = documents.listing_crawl_summary(tight_session, long_crawl)
     assert values(summary, "pages_used", "record_count", "pages_missed") == [(PAGES, PAGES, 0)]
+
+
+def test_a_long_crawl_is_loaded_a_few_pages_at_a_time(tight_session, long_crawl):
+    loaded = documents.ingest_project_listings(tight_session, long_crawl)
+    assert values(loaded, "project_id") == [(f"P{number + 1:03}",) for number in range(PAGES)]
