@@ -67,3 +67,8 @@ def test_a_long_crawl_is_summarized_a_few_pages_at_a_time(tight_session, long_cr
 def test_a_long_crawl_is_loaded_a_few_pages_at_a_time(tight_session, long_crawl):
     loaded = documents.ingest_project_listings(tight_session, long_crawl)
     assert values(loaded, "project_id") == [(f"P{number + 1:03}",) for number in range(PAGES)]
+
+
+def test_cells_are_extracted_a_few_pages_at_a_time(tight_session, long_crawl):
+    cells = documents.listing_table_cells(tight_session, long_crawl)
+    assert values(cells, "cell_text") == [(f"P{number + 1:03}",) for number in range(PAGES)]
